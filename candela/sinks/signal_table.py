@@ -19,6 +19,7 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from candela.functions import labels as L
 from candela.functions.exprs import time_chunk
 from candela.operators.series import DEFAULT_CHUNK_DAYS
-from candela.sinks.storage import list_children, path_exists, remove_own_folder
+from candela.sinks.storage import list_children, path_exists
 from candela.sources.bars import signal_table_schema
 
 KEY = [L.SYMBOL, L.DATETIME]
@@ -187,16 +188,24 @@ class SignalTable:
         df.write.mode("errorifexists").parquet(self.version_path(nxt))
         return nxt
 
-    def upsert(self, source: DataFrame, staging: str | None = None,
-               id_chunk_days: int = DEFAULT_CHUNK_DAYS["1m"]) -> DataFrame:
-        """Merge ``source`` (the 21 stored columns) into the table; returns the new version.
+    def stage(self, rows: DataFrame, conform: bool = True) -> DataFrame:
+        """Write rows to be merged into a staging folder of the table and read them back.
 
-        Re-applying the same source writes a version equal to the previous one.
+        The pipeline producing ``rows`` then runs once, however many times the
+        staged copy is read (key check, merge, reports).
+        """
+        path = f"{self.path}/_staging/{uuid.uuid4().hex[:12]}"
+        (conform_signals(rows) if conform else rows).write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def upsert_staged(self, staged: DataFrame, id_chunk_days: int = DEFAULT_CHUNK_DAYS["1m"]) -> DataFrame:
+        """Merge staged rows (the 21 stored columns) into the table; returns the new version.
+
+        Re-applying the same rows writes a version equal to the previous one;
+        if anything fails before the new version commits, the previous one
+        stays current.
         """
         self.create_if_absent()
-        stage_path = staging or f"{self.path}/_staging/{len(self.versions()):06d}"
-        conform_signals(source).write.mode("overwrite").parquet(stage_path)
-        staged = self.spark.read.schema(signal_table_schema(with_id=False)).parquet(stage_path)
         check_unique_keys(staged)
         target = self.read()
         base = target.agg(F.max(L.SIGNAL_ID).alias("m")).first()["m"] or 0
@@ -204,10 +213,12 @@ class SignalTable:
         new_rows = assign_new_ids(inserted, int(base), id_chunk_days)
         merged = kept.unionByName(new_rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS))
         self._write_version(merged)
-        if staging is None:
-            remove_own_folder(self.spark, stage_path)
         return self.read()
 
+    def upsert(self, source: DataFrame) -> DataFrame:
+        """Stage ``source`` and merge it into the table; returns the new version."""
+        return self.upsert_staged(self.stage(source))
+
 
 def change_summary(target: DataFrame, source: DataFrame) -> DataFrame:
     """Per symbol: rows an upsert of ``source`` would insert, update, leave unchanged or keep.

@@ -127,36 +127,41 @@ def delivery_order(has_text_time: bool) -> Column:
     return order
 
 
-def current_deliveries(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def current_deliveries(bars: DataFrame, columns: list[str] | None = None,
+                       key: tuple[str, ...] = (L.SYMBOL,)) -> DataFrame:
     """One row per ``(symbol, bar time)``: the current delivery; rows without a time are dropped.
 
     The result keeps ``columns`` (default: every column) as stored, NaN included;
     ``datetime`` holds the bar time as a timestamp, also for text-time tables.
+    ``key`` names the series (``symbol``, plus any column that splits it).
     Rows delivered together for one bar are copies, so each column can be taken
     independently from the row with the largest delivery order.
     """
     has_text = isinstance(bars.schema[L.DATETIME].dataType, T.StringType)
-    wanted = columns or bars.columns
-    keep = [c for c in wanted if c not in (L.SYMBOL, L.DATETIME, BAR_TIME)]
+    k = list(key)
+    wanted = columns if columns is not None else bars.columns
+    keep = [c for c in wanted if c not in (*k, L.DATETIME, BAR_TIME)]
     src = with_bar_time(bars).where(F.col(BAR_TIME).isNotNull()).withColumn("_order", delivery_order(has_text))
-    out = (
-        src.groupBy(L.SYMBOL, BAR_TIME)
-        .agg(*[F.max_by(c, "_order").alias(c) for c in keep])
-        .withColumnRenamed(BAR_TIME, L.DATETIME)
-    )
-    return out.select(*[c for c in wanted if c in out.columns])
+    if keep:
+        out = src.groupBy(*k, BAR_TIME).agg(*[F.max_by(c, "_order").alias(c) for c in keep])
+    else:
+        out = src.select(*k, BAR_TIME).distinct()
+    out = out.withColumnRenamed(BAR_TIME, L.DATETIME)
+    return out.select(*k, *[c for c in wanted if c not in k and c in out.columns])
 
 
-def bar_series(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def bar_series(bars: DataFrame, columns: list[str] | None = None,
+               key: tuple[str, ...] = (L.SYMBOL,)) -> DataFrame:
     """The clean series the rules run on: current deliveries with NaN read as NULL.
 
     ``columns`` picks the value columns to carry (default: the rule inputs),
     so the scan reads only what the job needs. Numeric columns keep the dedup
     a hash aggregate; text columns such as ``market`` are carried on request.
     """
-    wanted = columns or L.RULE_INPUT_COLUMNS
-    wanted = [L.SYMBOL, L.DATETIME] + [c for c in wanted if c not in (L.SYMBOL, L.DATETIME)]
-    cur = current_deliveries(bars, wanted + [L.INGESTED_AT])
+    k = list(key)
+    wanted = columns if columns is not None else L.RULE_INPUT_COLUMNS
+    wanted = [*k, L.DATETIME] + [c for c in wanted if c not in (*k, L.DATETIME)]
+    cur = current_deliveries(bars, wanted, key=tuple(k))
     numeric = set(L.BAR_NUMERIC_COLUMNS)
     return cur.select(*[
         nan_to_null(c).alias(c) if c in numeric else F.col(c) for c in wanted
