@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from candela.functions import labels as L
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-EPOCH_DATE = F.lit("1970-01-01").cast("date")
+
+
+def epoch_date() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 # Bar times written as text: four-digit year, two-digit fields, a space or a 'T'.
 BAR_TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -48,7 +50,7 @@ def epoch_micros(ts: str | Column) -> Column:
     zone (a zone with daylight saving would fold or skip wall-clock hours).
     """
     t = col_(ts)
-    days = F.datediff(F.to_date(t), EPOCH_DATE).cast("long")
+    days = F.datediff(F.to_date(t), epoch_date()).cast("long")
     micros_of_day = (
         F.hour(t).cast("long") * 3_600_000_000
         + F.minute(t).cast("long") * 60_000_000
@@ -59,7 +61,7 @@ def epoch_micros(ts: str | Column) -> Column:
 
 def time_chunk(ts: str | Column, chunk_days: int) -> Column:
     """Index of the fixed calendar slice of ``chunk_days`` days that holds ``ts``."""
-    days = F.datediff(F.to_date(col_(ts)), EPOCH_DATE)
+    days = F.datediff(F.to_date(col_(ts)), epoch_date())
     return F.floor(days / F.lit(chunk_days)).cast("long")
 
 

@@ -17,9 +17,17 @@ from candela.functions import labels as L
 from candela.operators.scoring import trade_class
 from candela.operators.series import CHUNK
 
-HAS_SIGNAL = F.col(L.TRADE_SIGNAL) != F.lit(L.NO_SIGNAL)
-IS_BUY = F.col(L.TRADE_SIGNAL).isin(*L.BUY_CLASSES)
-IS_SELL = F.col(L.TRADE_SIGNAL).isin(*L.SELL_CLASSES)
+
+def has_signal() -> Column:
+    return F.col(L.TRADE_SIGNAL) != F.lit(L.NO_SIGNAL)
+
+
+def is_buy() -> Column:
+    return F.col(L.TRADE_SIGNAL).isin(*L.BUY_CLASSES)
+
+
+def is_sell() -> Column:
+    return F.col(L.TRADE_SIGNAL).isin(*L.SELL_CLASSES)
 
 
 def _pct(part: Column, whole: Column) -> Column:
@@ -31,7 +39,7 @@ def signal_coverage(rows: DataFrame, group: Sequence[str] = (L.SYMBOL,)) -> Data
     g = list(group)
     return rows.groupBy(*g).agg(
         F.count(F.lit(1)).alias("total_bars"),
-        F.count(F.when(HAS_SIGNAL, 1)).alias("signal_bars"),
+        F.count(F.when(has_signal(), 1)).alias("signal_bars"),
     ).withColumn("signal_pct", _pct(F.col("signal_bars"), F.col("total_bars")))
 
 
@@ -43,13 +51,13 @@ def signal_distribution(rows: DataFrame, group: Sequence[str] = (L.SYMBOL,),
     total = F.sum("bars").over(Window.partitionBy(*g)) if g else F.sum("bars").over(Window.partitionBy())
     out = counts.withColumn("pct", _pct(F.col("bars"), total))
     if not include_empty:
-        out = out.where(HAS_SIGNAL)
+        out = out.where(has_signal())
     return out.select(*g, L.TRADE_SIGNAL, "bars", "pct")
 
 
 def _side_score(rows: DataFrame) -> DataFrame:
-    side = F.when(IS_BUY, F.lit("buy")).when(IS_SELL, F.lit("sell"))
-    score = F.when(IS_BUY, F.col(L.BUY_SIGNALS)).when(IS_SELL, F.col(L.SELL_SIGNALS))
+    side = F.when(is_buy(), F.lit("buy")).when(is_sell(), F.lit("sell"))
+    score = F.when(is_buy(), F.col(L.BUY_SIGNALS)).when(is_sell(), F.col(L.SELL_SIGNALS))
     return rows.withColumn("side", side).withColumn("_score", score).where(F.col("side").isNotNull())
 
 
@@ -71,7 +79,7 @@ def latest_signals(rows: DataFrame, n: int = 3, key: Sequence[str] = (L.SYMBOL,)
     rows per slice.
     """
     k = list(key)
-    sig = rows.where(HAS_SIGNAL)
+    sig = rows.where(has_signal())
     if CHUNK in rows.columns:
         w_slice = Window.partitionBy(*k, CHUNK).orderBy(F.col(L.DATETIME).desc())
         sig = sig.withColumn("_r", F.row_number().over(w_slice)).where(F.col("_r") <= n).drop("_r")
@@ -90,13 +98,13 @@ def overall_summary(rows: DataFrame) -> DataFrame:
     """Whole-table coverage and buy and sell strength, one row."""
     return rows.agg(
         F.count(F.lit(1)).alias("total_bars"),
-        F.count(F.when(HAS_SIGNAL, 1)).alias("signal_bars"),
-        F.count(F.when(IS_BUY, 1)).alias("buy_bars"),
-        F.avg(F.when(IS_BUY, F.col(L.BUY_SIGNALS))).alias("buy_mean"),
-        F.max(F.when(IS_BUY, F.col(L.BUY_SIGNALS))).alias("buy_max"),
-        F.count(F.when(IS_SELL, 1)).alias("sell_bars"),
-        F.avg(F.when(IS_SELL, F.col(L.SELL_SIGNALS))).alias("sell_mean"),
-        F.max(F.when(IS_SELL, F.col(L.SELL_SIGNALS))).alias("sell_max"),
+        F.count(F.when(has_signal(), 1)).alias("signal_bars"),
+        F.count(F.when(is_buy(), 1)).alias("buy_bars"),
+        F.avg(F.when(is_buy(), F.col(L.BUY_SIGNALS))).alias("buy_mean"),
+        F.max(F.when(is_buy(), F.col(L.BUY_SIGNALS))).alias("buy_max"),
+        F.count(F.when(is_sell(), 1)).alias("sell_bars"),
+        F.avg(F.when(is_sell(), F.col(L.SELL_SIGNALS))).alias("sell_mean"),
+        F.max(F.when(is_sell(), F.col(L.SELL_SIGNALS))).alias("sell_max"),
     ).withColumn("signal_pct", _pct(F.col("signal_bars"), F.col("total_bars"))).select(
         "total_bars", "signal_bars", "signal_pct", "buy_bars", "buy_mean", "buy_max",
         "sell_bars", "sell_mean", "sell_max")
@@ -183,7 +191,7 @@ def score_percentiles(rows: DataFrame, group: Sequence[str] = (L.MARKET,),
 def distinct_signal_symbols(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate number of distinct symbols with a trade signal, per trade date (HyperLogLog++)."""
     return (
-        rows.where(HAS_SIGNAL)
+        rows.where(has_signal())
         .groupBy(F.to_date(L.DATETIME).alias("trade_date"))
         .agg(F.approx_count_distinct(L.SYMBOL, rsd).alias("signal_symbols"))
     )
@@ -192,7 +200,7 @@ def distinct_signal_symbols(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
 def class_counts_per_day(rows: DataFrame) -> DataFrame:
     """Per trade date and non-empty class, the number of bars."""
     return (
-        rows.where(HAS_SIGNAL)
+        rows.where(has_signal())
         .groupBy(F.to_date(L.DATETIME).alias("trade_date"), L.TRADE_SIGNAL)
         .agg(F.count(F.lit(1)).alias("bars"))
     )

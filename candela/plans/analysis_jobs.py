@@ -176,9 +176,9 @@ def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     runs = watchlist_signal_run(spark, data_dir).groupBy("watchlist_id").agg(
         F.count(F.lit(1)).alias("bars"),
-        F.count(F.when(reports.HAS_SIGNAL, 1)).alias("signal_bars"),
-        F.count(F.when(reports.IS_BUY, 1)).alias("buy_bars"),
-        F.count(F.when(reports.IS_SELL, 1)).alias("sell_bars"),
+        F.count(F.when(reports.has_signal(), 1)).alias("signal_bars"),
+        F.count(F.when(reports.is_buy(), 1)).alias("buy_bars"),
+        F.count(F.when(reports.is_sell(), 1)).alias("sell_bars"),
     )
     out = wl.select("watchlist_id").join(req, "watchlist_id", "left").join(runs, "watchlist_id", "left")
     return out.select("watchlist_id", *[

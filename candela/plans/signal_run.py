@@ -22,11 +22,29 @@ from candela.sources.bars import bar_series
 
 AUTO = "auto"
 
+# Series estimated below this size (Catalyst's size estimate of the deduplicated
+# series, in bytes) are windowed per whole series in one pass: no single task
+# can then hold more than this, whatever the skew, and the slicing machinery
+# (a staged copy and a tail pass) would cost more than it saves. Larger inputs
+# are cut into calendar slices. Tunable per session.
+SLICE_ABOVE_BYTES_CONF = "candela.series.sliceAboveBytes"
+DEFAULT_SLICE_ABOVE_BYTES = 256 * 1024 * 1024
 
-def resolve_chunk_days(period: str, chunk_days: int | str | None) -> int | None:
-    if chunk_days == AUTO:
-        return DEFAULT_CHUNK_DAYS.get(period, DEFAULT_CHUNK_DAYS["1m"])
-    return chunk_days  # an int, or None for whole-series windows
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def resolve_chunk_days(period: str, chunk_days: int | str | None, series: DataFrame | None = None) -> int | None:
+    """Slice length for a series: explicit, or chosen by the checked size of the input."""
+    if chunk_days != AUTO:
+        return chunk_days  # an int, or None for whole-series windows
+    if series is not None:
+        limit = int(series.sparkSession.conf.get(SLICE_ABOVE_BYTES_CONF, str(DEFAULT_SLICE_ABOVE_BYTES)))
+        if estimated_bytes(series) <= limit:
+            return None
+    return DEFAULT_CHUNK_DAYS.get(period, DEFAULT_CHUNK_DAYS["1m"])
 
 
 def label_series(series: DataFrame, period: str = "1d", *, params: RuleParams = DEFAULT_PARAMS,
@@ -34,13 +52,17 @@ def label_series(series: DataFrame, period: str = "1d", *, params: RuleParams =
                  key: Sequence[str] = (L.SYMBOL,)) -> DataFrame:
     """Add label columns (all 14, or ``only``) to a clean series.
 
+    ``chunk_days``: ``"auto"`` slices the series only when its estimated size
+    exceeds ``candela.series.sliceAboveBytes``; an int forces slices of that
+    many days; ``None`` forces whole-series windows.
+
     ``key`` names the series: ``symbol`` alone, or with ``period`` when several
     bar tables are analysed together so that they never mix.
     """
     return windowed_over_chunks(
         series,
         lambda df, w: add_labels(df, w, params, only),
-        chunk_days=resolve_chunk_days(period, chunk_days),
+        chunk_days=resolve_chunk_days(period, chunk_days, series),
         key=key,
         halo=params.lookback_rows,
         fill_cols=("close_price",),
