@@ -121,13 +121,13 @@ def windowed_over_chunks(
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     p1 = sliced.select(
         *k, CHUNK, order, *value_cols,
-        F.row_number().over(w).alias("_rn"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
+        F.row_number().over(w).alias("_slice_rn"),
+        F.count(F.lit(1)).over(whole).alias("_slice_n"),
         *[F.last(c, ignorenulls=True).over(frame_to_now).alias(f"_lf_{c}") for c in fill_cols],
     )
 
     # Tails: each slice's last `halo` rows (at most `halo` rows per slice).
-    tails = p1.where(F.col("_rn") > F.col("_n") - halo)
+    tails = p1.where(F.col("_slice_rn") > F.col("_slice_n") - halo)
     if materialize:
         tails = tails.checkpoint(eager=True)
 
@@ -136,10 +136,10 @@ def windowed_over_chunks(
     wc = Window.partitionBy(*k).orderBy(CHUNK)
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     slices = (
-        tails.where(F.col("_rn") == F.col("_n"))
-        .select(*k, CHUNK, "_n", *[F.col(f"_lf_{c}").alias(f"_last_{c}") for c in fill_cols])
-        .withColumn("_tail_n", F.least(F.col("_n"), F.lit(halo)))
-        .withColumn("_q", F.coalesce(F.sum("_tail_n").over(before), F.lit(0)).cast("long"))
+        tails.where(F.col("_slice_rn") == F.col("_slice_n"))
+        .select(*k, CHUNK, "_slice_n", *[F.col(f"_lf_{c}").alias(f"_last_{c}") for c in fill_cols])
+        .withColumn("_slice_tail_n", F.least(F.col("_slice_n"), F.lit(halo)))
+        .withColumn("_tails_before", F.coalesce(F.sum("_slice_tail_n").over(before), F.lit(0)).cast("long"))
         .withColumns({
             f"_carry_{c}": F.last(f"_last_{c}", ignorenulls=True).over(before) for c in fill_cols
         })
@@ -148,20 +148,20 @@ def windowed_over_chunks(
     # Tail rows numbered along the key's sequence of tail rows, with their
     # carried values completed from earlier slices.
     tails = (
-        tails.join(slices.select(*k, CHUNK, "_q", "_tail_n", *[f"_carry_{c}" for c in fill_cols]), [*k, CHUNK])
+        tails.join(slices.select(*k, CHUNK, "_tails_before", "_slice_tail_n", *[f"_carry_{c}" for c in fill_cols]), [*k, CHUNK])
         .select(
             *k, order, *value_cols,
-            (F.col("_q") + F.col("_tail_n") - F.col("_n") + F.col("_rn")).alias("_pos"),
+            (F.col("_tails_before") + F.col("_slice_tail_n") - F.col("_slice_n") + F.col("_slice_rn")).alias("_tail_pos"),
             *[F.coalesce(F.col(f"_lf_{c}"), F.col(f"_carry_{c}")).alias(f"_fill_{c}") for c in fill_cols],
         )
     )
 
     # Halo requests: slice s needs tail positions q(s)-halo+1 .. q(s).
-    requests = slices.where(F.col("_q") > 0).select(
+    requests = slices.where(F.col("_tails_before") > 0).select(
         *k, F.col(CHUNK),
-        F.explode(F.sequence(F.greatest(F.col("_q") - halo + 1, F.lit(1)).cast("long"), F.col("_q"))).alias("_pos"),
+        F.explode(F.sequence(F.greatest(F.col("_tails_before") - halo + 1, F.lit(1)).cast("long"), F.col("_tails_before"))).alias("_tail_pos"),
     )
-    halo_rows = requests.join(tails, [*k, "_pos"]).select(
+    halo_rows = requests.join(tails, [*k, "_tail_pos"]).select(
         *k, order, *value_cols, CHUNK, F.lit(True).alias(HALO_FLAG),
         *[F.col(f"_fill_{c}").alias(f"_src_{c}") for c in fill_cols],
     )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
-from candela.operators import reports
+from candela.operators import indicators, reports
+from candela.operators.series import DEFAULT_CHUNK_DAYS
 from candela.operators.scoring import ExtraRule, add_scores, score_under_weight_sets
 from candela.plans.signal_run import analyze_bars, label_series, stored_rows
 from candela.sources.bars import (
@@ -190,3 +191,25 @@ def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21 stored columns of every daily series row (no table written)."""
     return stored_rows(daily_signals(spark, data_dir))
+
+
+def ema_from_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12- and 26-bar exponential averages of each daily series, recomputed from its closes."""
+    return indicators.ema_from_close(daily_series(spark, data_dir, columns=["close_price"]), (12, 26))
+
+
+def wilder_rsi_from_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 14-bar Wilder RSI of each daily series, recomputed from its closes."""
+    return indicators.wilder_rsi_from_close(daily_series(spark, data_dir, columns=["close_price"]), 14)
+
+
+def indicators_from_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 14 indicator columns derived from raw bars, for every bar table and symbol."""
+    cols = ["high_price", "low_price", "close_price", "volume"]
+    out = None
+    for period in L.PERIOD_TABLES:
+        series = bar_series(read_bars(spark, data_dir, period), cols)
+        part = indicators.indicators_from_bars(series, DEFAULT_CHUNK_DAYS[period]).select(
+            F.lit(period).alias("period"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
