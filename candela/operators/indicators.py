@@ -145,6 +145,91 @@ def seeded_recurrences(rows: DataFrame, recs: Sequence[Recurrence], start: int,
     )
 
 
+def _sequential_indicators(want: tuple, symbol: str, order: str):
+    """Per-series pass computing the recursive indicators in row order (runs on executors)."""
+    def run(pdf):
+        pdf = pdf.sort_values(order)
+        close = pdf["close_price"].tolist()
+        n_rows = len(close)
+        res = {symbol: pdf[symbol].tolist(), order: pdf[order].tolist()}
+        isnum = [c is not None and not pd.isna(c) for c in close]
+        if "ema" in want or "macd" in want:
+            for span in (12, 26):
+                a = 2 / (span + 1)
+                e, vals = None, []
+                for c, ok in zip(close, isnum):
+                    if ok:
+                        e = c if e is None else a * c + (1 - a) * e
+                        vals.append(e)
+                    else:
+                        vals.append(None)
+                res[f"ema{span}"] = vals
+        if "rsi" in want:
+            prev, k, gains, losses, ag, al, vals = None, 0, [], [], None, None, []
+            for c, ok in zip(close, isnum):
+                if not ok:
+                    vals.append(None)
+                    continue
+                k += 1
+                if prev is not None:
+                    d = c - prev
+                    g, lo = max(d, 0.0), max(-d, 0.0)
+                    if k <= 15:
+                        gains.append(g)
+                        losses.append(lo)
+                    if k == 15:
+                        ag, al = sum(gains) / 14, sum(losses) / 14
+                    elif k > 15:
+                        ag, al = (13 * ag + g) / 14, (13 * al + lo) / 14
+                prev = c
+                if k >= 15:
+                    vals.append(50.0 if ag == 0 and al == 0 else 100.0 if al == 0 else 100 - 100 / (1 + ag / al))
+                else:
+                    vals.append(None)
+            res["rsi"] = vals
+        if "macd" in want:
+            a = 2 / 10
+            e, vals = None, []
+            for e12, e26 in zip(res["ema12"], res["ema26"]):
+                if e12 is None or e26 is None:
+                    vals.append(None)
+                    continue
+                d = e12 - e26
+                e = d if e is None else a * d + (1 - a) * e
+                vals.append(e)
+            res["macd"] = vals
+        if "kd" in want:
+            rsv = pdf["_rsv"].tolist()
+            k_, d_, ks, ds = 50.0, 50.0, [], []
+            for r in rsv:
+                if r is None or pd.isna(r):
+                    ks.append(None)
+                    ds.append(None)
+                    continue
+                k_ = (2 * k_ + r) / 3
+                d_ = (2 * d_ + k_) / 3
+                ks.append(k_)
+                ds.append(d_)
+            res["k_value"], res["d_value"] = ks, ds
+        return pd.DataFrame(res) if n_rows else pd.DataFrame({c: [] for c in res})
+    return run
+
+
+def _whole_series(series: DataFrame, want: tuple, outputs: list[str]) -> DataFrame:
+    """Recursive indicators per whole series, for inputs whose total size is checked small."""
+    cols = [L.SYMBOL, L.DATETIME, "close_price"] + (["_rsv"] if "kd" in want else [])
+    schema = T.StructType([series.schema[L.SYMBOL], series.schema[L.DATETIME]]
+                          + [T.StructField(c, T.DoubleType()) for c in outputs])
+    fn = _sequential_indicators(want, L.SYMBOL, L.DATETIME)
+    keep = [L.SYMBOL, L.DATETIME, *outputs]
+    return series.select(*cols).groupBy(L.SYMBOL).applyInPandas(lambda pdf: fn(pdf)[keep], schema)
+
+
+def _small(series: DataFrame, chunk_days) -> bool:
+    from candela.plans.signal_run import slice_threshold_bytes, estimated_bytes
+    return chunk_days is None or estimated_bytes(series) <= slice_threshold_bytes(series.sparkSession)
+
+
 def _positioned_closes(series: DataFrame, chunk_days: int) -> DataFrame:
     """Rows with a close, numbered 1, 2, ... along each symbol's series of closes."""
     closes = (
@@ -165,6 +250,10 @@ def ema_from_close(series: DataFrame, spans: Sequence[int] = (12, 26),
 
     Rows without a close get NULL and do not advance the recursion.
     """
+    if tuple(spans) == (12, 26) and _small(series, chunk_days):
+        out = _whole_series(series, ("ema",), ["ema12", "ema26"]).select(
+            L.SYMBOL, L.DATETIME, F.col("ema12").alias("ema12_calc"), F.col("ema26").alias("ema26_calc"))
+        return out
     pos = _positioned_closes(series, chunk_days)
     first = pos.where(F.col("_pos") == 1).select(L.SYMBOL, F.col("close_price").alias("_seed"))
     recs = [Recurrence(f"ema{n}_calc", "close_price", 1 - 2 / (n + 1), ema_step(2 / (n + 1)), "_seed")
@@ -186,6 +275,8 @@ def wilder_rsi_from_close(series: DataFrame, n: int = 14,
     losses; then ``avg = ((n-1)*avg + current)/n``. RSI is 100 when only the
     average loss is 0 and 50 when both are.
     """
+    if n == 14 and _small(series, chunk_days):
+        return _whole_series(series, ("rsi",), ["rsi"]).select(L.SYMBOL, L.DATETIME, F.col("rsi").alias("rsi_calc"))
     pos = _positioned_closes(series, chunk_days)
     # The previous close along the series of closes, also across slices.
     prev = windowed_over_chunks(
@@ -263,7 +354,7 @@ def indicators_from_bars(series: DataFrame, chunk_days: int | None = DEFAULT_CHU
 
     base = windowed_over_chunks(
         series.select(L.SYMBOL, L.DATETIME, "high_price", "low_price", "close_price", "volume"),
-        windows, chunk_days=chunk_days, halo=20, fill_cols=())
+        windows, chunk_days=None if _small(series, chunk_days) else chunk_days, halo=20, fill_cols=())
     mean_dev = F.aggregate("_tps", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_tp_ma"))) / 20
     base = base.withColumns({
         "bb_upper": F.col("ma20") + 2 * F.col("_sd20"),
@@ -271,6 +362,17 @@ def indicators_from_bars(series: DataFrame, chunk_days: int | None = DEFAULT_CHU
         "cci": F.when(F.size("_tps") == 20, F.try_divide(F.col("_tp") - F.col("_tp_ma"), F.lit(0.015) * mean_dev)),
     }).drop("_sd20", "_tp", "_tp_ma", "_tps", CHUNK)
 
+    if _small(series, chunk_days):
+        rec = _whole_series(
+            base.select(L.SYMBOL, L.DATETIME, "close_price", "_rsv"), ("ema", "rsi", "macd", "kd"),
+            ["ema12", "ema26", "rsi", "macd", "k_value", "d_value"])
+        out = (
+            base.drop("_rsv").join(rec, [L.SYMBOL, L.DATETIME], "left")
+            .withColumnRenamed("rsi", "rsi_14")
+            .withColumn("dif", F.col("ema12") - F.col("ema26"))
+        )
+        return out.select(L.SYMBOL, L.DATETIME, *L.BAR_INDICATOR_COLUMNS)
+
     cd = chunk_days or DEFAULT_CHUNK_DAYS["1d"]
     emas = ema_from_close(series, (12, 26), cd).select(
         L.SYMBOL, L.DATETIME, F.col("ema12_calc").alias("ema12"), F.col("ema26_calc").alias("ema26"))

@@ -36,13 +36,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def slice_threshold_bytes(spark) -> int:
+    return int(spark.conf.get(SLICE_ABOVE_BYTES_CONF, str(DEFAULT_SLICE_ABOVE_BYTES)))
+
+
 def resolve_chunk_days(period: str, chunk_days: int | str | None, series: DataFrame | None = None) -> int | None:
     """Slice length for a series: explicit, or chosen by the checked size of the input."""
     if chunk_days != AUTO:
         return chunk_days  # an int, or None for whole-series windows
     if series is not None:
-        limit = int(series.sparkSession.conf.get(SLICE_ABOVE_BYTES_CONF, str(DEFAULT_SLICE_ABOVE_BYTES)))
-        if estimated_bytes(series) <= limit:
+        if estimated_bytes(series) <= slice_threshold_bytes(series.sparkSession):
             return None
     return DEFAULT_CHUNK_DAYS.get(period, DEFAULT_CHUNK_DAYS["1m"])
 
