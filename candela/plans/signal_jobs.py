@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from candela.functions import labels as L
 from candela.operators import reports
+from candela.operators.quality import rejected_deliveries
 from candela.operators.series import CHUNK
 from candela.plans.signal_run import analyze_bars, as_of, signal_frame, stored_rows
 from candela.sinks.csv_export import export_csv, export_csv_by_symbol, wide_columns
-from candela.sinks.signal_table import SignalTable, change_summary, conform_signals, signal_table_name
+from candela.sinks.signal_table import SignalTable, change_summary, signal_table_name
 from candela.sinks.storage import new_run_folder
 from candela.sources.bars import (
     bar_series,
@@ -53,18 +54,28 @@ def summary_reports(rows: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_signal_job(spark: SparkSession, bars: DataFrame, period: str, warehouse: str,
-                   table_name: str, **kwargs) -> SignalRun:
+                   table_name: str, write_reports: bool = False, quarantine: bool = False,
+                   **kwargs) -> SignalRun:
     """Analyse ``bars`` and upsert the stored columns into ``warehouse/table_name``.
 
-    The scored rows are staged once (written) and both the upsert and the
-    reports read that copy, so the pipeline runs once.
+    The scored rows are staged once (written) and the upsert and the reports
+    read that copy, so the pipeline runs once. ``write_reports`` also writes
+    the four summary reports to ``warehouse/reports/<table_name>/<report>``;
+    ``quarantine`` writes the rejected deliveries (bad times, superseded and
+    repeated rows) with their reasons to ``warehouse/quarantine/<table_name>``.
     """
     frame = analyze_bars(bars, period, **kwargs)
     table = SignalTable(spark, warehouse, table_name)
     table.create_if_absent()
     staged = table.stage(stored_rows(frame))
     stored = table.upsert_staged(staged)
-    return SignalRun(table=stored, rows=staged, reports=summary_reports(staged))
+    summaries = summary_reports(staged)
+    if write_reports:
+        for name, report in summaries.items():
+            report.write.mode("overwrite").parquet(f"{warehouse}/reports/{table_name}/{name}")
+    if quarantine:
+        rejected_deliveries(bars).write.mode("overwrite").parquet(f"{warehouse}/quarantine/{table_name}")
+    return SignalRun(table=stored, rows=staged, reports=summaries)
 
 
 def _default_warehouse(spark: SparkSession, warehouse: str | None) -> str:
@@ -75,14 +86,20 @@ def daily_signal_run(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Label, score and classify every daily bar and upsert into ``trade_signals_1d``."""
     source = "bars_1d"
     bars = read_bars(spark, data_dir, "1d")
-    run = run_signal_job(spark, bars, "1d", _default_warehouse(spark, warehouse), signal_table_name(source))
+    run = run_signal_job(spark, bars, "1d", _default_warehouse(spark, warehouse), signal_table_name(source),
+                         write_reports=True)
     return run.table
 
 
 def hourly_signal_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The same over hourly bars, whose text times are parsed strictly first."""
+    """The same over hourly bars, whose text times are parsed strictly first.
+
+    Rows whose time text names no real time, and superseded or repeated
+    deliveries, are written to a quarantine table with their reasons.
+    """
     bars = read_bars(spark, data_dir, "1h")
-    run = run_signal_job(spark, bars, "1h", _default_warehouse(spark, warehouse), signal_table_name("bars_1h"))
+    run = run_signal_job(spark, bars, "1h", _default_warehouse(spark, warehouse), signal_table_name("bars_1h"),
+                         quarantine=True)
     return run.table
 
 
