@@ -136,6 +136,16 @@ def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def signal_coverage_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar table and symbol: bars, bars with a trade signal and their share."""
+    out = None
+    for period, table in L.PERIOD_TABLES.items():
+        rows = analyze_bars(read_bars(spark, data_dir, period), period)
+        part = reports.signal_coverage(rows).select(F.lit(table).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def market_signal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each trade class per market over daily bars ('' included)."""
     rows = daily_signals(spark, data_dir, columns=[L.MARKET] + L.RULE_INPUT_COLUMNS)

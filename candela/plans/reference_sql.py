@@ -196,6 +196,13 @@ SIGNAL_COVERAGE = DAILY + """SELECT symbol, count(*)::BIGINT AS total_bars,
   100.0::DOUBLE * count(*) FILTER (WHERE Trade_Signal <> '') / count(*) AS signal_pct
 FROM scored GROUP BY symbol"""
 
+SIGNAL_COVERAGE_BY_PERIOD = "\nUNION ALL\n".join(
+    "SELECT * FROM (" + signals_sql(table, text_time=(table == "bars_1h")) + f"""SELECT '{table}' AS table_name,
+  symbol, count(*)::BIGINT AS total_bars,
+  count(*) FILTER (WHERE Trade_Signal <> '')::BIGINT AS signal_bars,
+  100.0::DOUBLE * count(*) FILTER (WHERE Trade_Signal <> '') / count(*) AS signal_pct
+FROM scored GROUP BY symbol)""" for table in ("bars_1d", "bars_1h", "bars_1m"))
+
 SIGNAL_DISTRIBUTION = DAILY + """, c AS (SELECT symbol, Trade_Signal, count(*)::BIGINT AS bars FROM scored GROUP BY ALL)
 SELECT symbol, Trade_Signal, bars, 100.0::DOUBLE * bars / sum(bars) OVER (PARTITION BY symbol) AS pct
 FROM c QUALIFY Trade_Signal <> ''"""
@@ -290,6 +297,7 @@ STATEMENTS = {
     "label_counts": LABEL_COUNTS,
     "signal_coverage": SIGNAL_COVERAGE,
     "signal_distribution": SIGNAL_DISTRIBUTION,
+    "signal_coverage_by_period": SIGNAL_COVERAGE_BY_PERIOD,
     "market_signal_distribution": MARKET_SIGNAL_DISTRIBUTION,
     "latest_signals": LATEST_SIGNALS,
     "daily_signal_counts": DAILY_SIGNAL_COUNTS,
