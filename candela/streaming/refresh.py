@@ -78,9 +78,11 @@ class StreamTables:
 class SignalRefresh:
     """``foreachBatch`` handler that folds a batch of bar deliveries into the tables."""
 
-    def __init__(self, tables: StreamTables, signals: bool = True):
+    def __init__(self, tables: StreamTables, signals: bool = True, latest: bool = True, counts: bool = True):
         self.tables = tables
         self.signals = signals
+        self.latest = latest
+        self.counts = counts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -130,6 +132,13 @@ class SignalRefresh:
 
         # 5. Derived tables: latest row per touched symbol, counts per touched day.
         signals_now = read_partitioned(spark, t.signals, sig_schema).drop(MONTH)
+        if self.latest:
+            self._refresh_latest(spark, signals_now, since, batch_id)
+        if self.counts:
+            self._refresh_counts(spark, signals_now, fresh, batch_id)
+
+    def _refresh_latest(self, spark: SparkSession, signals_now: DataFrame, since: DataFrame, batch_id: int) -> None:
+        t = self.tables
         latest_new = reports.latest_row_per_key(
             signals_now.join(since.select(L.SYMBOL), L.SYMBOL, "left_semi"), LATEST_COLUMNS)
         latest_old = self._read_small(spark, t.latest)
@@ -137,6 +146,8 @@ class SignalRefresh:
             latest_new = latest_old.join(since.select(L.SYMBOL), L.SYMBOL, "left_anti").unionByName(latest_new)
         replace_table(latest_new.select(*LATEST_COLUMNS), t.latest, t.staging(batch_id, "latest"))
 
+    def _refresh_counts(self, spark: SparkSession, signals_now: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        t = self.tables
         days = fresh.select(F.to_date(L.DATETIME).alias("trade_date")).distinct()
         day_rows = (
             signals_now.withColumn("trade_date", F.to_date(L.DATETIME))
@@ -162,13 +173,15 @@ class SignalRefresh:
 
 
 def start_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str, *, period: str = "1m",
-                  signals: bool = True, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                  signals: bool = True, latest: bool = True, counts: bool = True,
+                  files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start consuming bar files from ``landing`` into the tables below ``root``.
 
     Landed files carry timestamp bar times (the schema of ``bars_1d`` and
     ``bars_1m``); feeds with text times are validated first (``bar_validation``).
 
-    ``available_now`` consumes what has landed (in batches of
+    ``signals``, ``latest`` and ``counts`` choose which tables beyond the
+    current bars are kept. ``available_now`` consumes what has landed (in batches of
     ``files_per_batch`` files, oldest first) and stops; otherwise the stream
     keeps running and picks up new files as they land.
     """
@@ -177,7 +190,7 @@ def start_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str,
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    writer = stream.writeStream.foreachBatch(SignalRefresh(StreamTables(root, period), signals)).option(
+    writer = stream.writeStream.foreachBatch(SignalRefresh(StreamTables(root, period), signals, latest, counts)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
