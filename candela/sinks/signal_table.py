@@ -71,14 +71,15 @@ def conform_signals(df: DataFrame) -> DataFrame:
 
 
 def check_unique_keys(df: DataFrame, key: list[str] = KEY) -> None:
-    """Raise if any key is NULL or occurs twice (an aggregate over the key columns only)."""
-    nulls = F.sum(F.when(F.greatest(*[F.col(c).isNull().cast("int") for c in key]) == 1, 1).otherwise(0))
-    dup = (
-        df.groupBy(*key).count()
-        .agg(F.sum(F.when(F.col("count") > 1, 1).otherwise(0)).alias("dup"))
+    """Raise if any key is NULL or occurs twice (one aggregate over the key columns only)."""
+    any_null = F.greatest(*[F.col(c).isNull().cast("int") for c in key]) == 1
+    found = (
+        df.groupBy(*key).agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum(F.when(any_null, F.col("_c")).otherwise(0)).alias("nulls"),
+             F.sum(F.when(~any_null & (F.col("_c") > 1), 1).otherwise(0)).alias("dups"))
+        .first()
     )
-    null_count = df.select(nulls.alias("n")).first()["n"] or 0
-    dup_count = dup.first()["dup"] or 0
+    null_count, dup_count = found["nulls"] or 0, found["dups"] or 0
     if null_count or dup_count:
         raise ValueError(f"source keys must be unique and non-NULL: {null_count} NULL keys, "
                          f"{dup_count} repeated keys")
@@ -208,10 +209,15 @@ class SignalTable:
         self.create_if_absent()
         check_unique_keys(staged)
         target = self.read()
-        base = target.agg(F.max(L.SIGNAL_ID).alias("m")).first()["m"] or 0
-        kept, inserted = merge_signals(target, staged)
-        new_rows = assign_new_ids(inserted, int(base), id_chunk_days)
-        merged = kept.unionByName(new_rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS))
+        if target.isEmpty():
+            # First load: every row is new; no join against an empty target.
+            merged = assign_new_ids(staged.select(*L.STORED_COLUMNS), 0, id_chunk_days)
+        else:
+            base = target.agg(F.max(L.SIGNAL_ID).alias("m")).first()["m"] or 0
+            kept, inserted = merge_signals(target, staged)
+            new_rows = assign_new_ids(inserted, int(base), id_chunk_days)
+            merged = kept.unionByName(new_rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS))
+        merged = merged.select(L.SIGNAL_ID, *L.STORED_COLUMNS)
         self._write_version(merged)
         return self.read()
 
