@@ -55,6 +55,13 @@ def signal_distribution(rows: DataFrame, group: Sequence[str] = (L.SYMBOL,),
     return out.select(*g, L.TRADE_SIGNAL, "bars", "pct")
 
 
+def class_shares(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``pct`` to per-class ``bars`` counts: the share of all bars of the group."""
+    g = list(group)
+    total = F.sum("bars").over(Window.partitionBy(*g)) if g else F.sum("bars").over(Window.partitionBy())
+    return counts.withColumn("pct", _pct(F.col("bars"), total)).select(*g, L.TRADE_SIGNAL, "bars", "pct")
+
+
 def _side_score(rows: DataFrame) -> DataFrame:
     side = F.when(is_buy(), F.lit("buy")).when(is_sell(), F.lit("sell"))
     score = F.when(is_buy(), F.col(L.BUY_SIGNALS)).when(is_sell(), F.col(L.SELL_SIGNALS))

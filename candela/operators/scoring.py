@@ -132,3 +132,20 @@ def score_under_weight_sets(labelled: DataFrame, weight_sets: DataFrame,
     if out is None:
         raise ValueError("weight_sets holds no weight set")
     return out
+
+
+def class_counts_under_weight_sets(labelled: DataFrame, weight_sets: DataFrame,
+                                   min_score: float = L.DEFAULT_MIN_SCORE) -> DataFrame:
+    """Per (weight set, trade class): how many labelled rows take that class.
+
+    A row's scores depend only on its rule labels, so rows are first counted
+    per distinct combination of the scored label columns (one map-side
+    combined aggregate over the data); only those combinations, a set bounded
+    by the rule vocabularies and not by the row count, are scored under every
+    weight set. Counts equal scoring each row under each set.
+    """
+    rule_columns = sorted({column for column, _, _ in L.BUY_RULES + L.SELL_RULES})
+    combos = labelled.groupBy(*rule_columns).agg(F.count(F.lit(1)).alias("_rows"))
+    scored = score_under_weight_sets(combos, weight_sets, min_score, keep=("_rows",))
+    return scored.groupBy("weight_set", L.TRADE_SIGNAL).agg(F.sum("_rows").alias("bars"))
+

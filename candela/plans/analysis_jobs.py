@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from candela.functions import labels as L
 from candela.operators import indicators, reports
 from candela.operators.series import DEFAULT_CHUNK_DAYS
-from candela.operators.scoring import ExtraRule, add_scores, score_under_weight_sets
+from candela.operators.scoring import (
+    ExtraRule,
+    add_scores,
+    class_counts_under_weight_sets,
+    score_under_weight_sets,
+)
 from candela.plans.signal_run import analyze_bars, label_series, stored_rows
 from candela.sources.bars import (
     WATCHLISTS_SCHEMA,
@@ -87,8 +92,9 @@ def custom_weight_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts and shares of daily bars per named weight set."""
-    scored = custom_weight_scoring(spark, data_dir)
-    return reports.signal_distribution(scored, group=("weight_set",), include_empty=True)
+    labelled = label_series(daily_series(spark, data_dir), "1d")
+    weights = read_table(spark, data_dir, "weight_sets", WEIGHT_SETS_SCHEMA)
+    return reports.class_shares(class_counts_under_weight_sets(labelled, weights), ("weight_set",))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
