@@ -65,6 +65,29 @@ def time_chunk(ts: str | Column, chunk_days: int) -> Column:
     return F.floor(days / F.lit(chunk_days)).cast("long")
 
 
+# Name of the calendar-slice column of a series.
+CHUNK = "_chunk"
+
+
+def slice_column(ts: str | Column, chunk_days: int, num_partitions: int) -> Column:
+    """The ``_chunk`` column of a series that is already hash-partitioned by (key, slice).
+
+    Its metadata records the slice length and partition count, so the windowed
+    pass can tell that the rows sit where it needs them and skip its exchange.
+    """
+    meta = {"candela.sliceDays": int(chunk_days), "candela.slicePartitions": int(num_partitions)}
+    return time_chunk(ts, chunk_days).alias(CHUNK, metadata=meta)
+
+
+def is_presliced(df, chunk_days: int, num_partitions: int) -> bool:
+    """Whether ``df`` carries a ``_chunk`` made by ``slice_column`` with these settings."""
+    if CHUNK not in df.columns:
+        return False
+    meta = df.schema[CHUNK].metadata or {}
+    return (meta.get("candela.sliceDays") == int(chunk_days)
+            and meta.get("candela.slicePartitions") == int(num_partitions))
+
+
 def crossed_up(a: str | Column, b: str | Column | float, w: WindowSpec) -> Column:
     """``a > b`` now and ``a <= b`` on the previous row; NULL (no match) on a first row."""
     a = col_(a)

@@ -39,10 +39,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
-from candela.functions.exprs import time_chunk
+from candela.functions.exprs import CHUNK, is_presliced, time_chunk
 from candela.sinks.storage import append_bucketed, new_run_folder, stage_bucketed
 
-CHUNK = "_chunk"
 HALO_FLAG = "_halo"
 
 # The deepest look-back of the signal rules: a z-score over the last 20
@@ -90,6 +89,8 @@ def windowed_over_chunks(
     each branch).
     ``num_partitions`` (default ``spark.sql.shuffle.partitions``) is fixed for
     both the bars and the halo rows, so their union stays hash-partitioned.
+    A ``series`` from ``bar_series(slice_days=chunk_days)`` with the same
+    partition count is used as it is partitioned, without another exchange.
     """
     k = list(key)
     w = chunk_window(k, order)
@@ -103,15 +104,21 @@ def windowed_over_chunks(
         return compute(df, w)
 
     cols = series.columns
-    value_cols = [c for c in cols if c not in k and c != order]
+    value_cols = [c for c in cols if c not in k and c not in (order, CHUNK)]
     spark = series.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (
-        series.withColumn(CHUNK, time_chunk(order, chunk_days))
-        .select(*k, order, *value_cols, CHUNK, F.lit(False).alias(HALO_FLAG),
-                *[F.col(c).alias(f"_src_{c}") for c in fill_cols])
-        .repartition(n_parts, *k, CHUNK)
-    )
+    if is_presliced(series, chunk_days, n_parts):
+        # Built by ``bar_series(slice_days=...)``: the dedup already ran on the
+        # (key, slice) partitioning, so the bars are not shuffled again.
+        sliced = series.select(*k, order, *value_cols, CHUNK, F.lit(False).alias(HALO_FLAG),
+                               *[F.col(c).alias(f"_src_{c}") for c in fill_cols])
+    else:
+        sliced = (
+            series.withColumn(CHUNK, time_chunk(order, chunk_days))
+            .select(*k, order, *value_cols, CHUNK, F.lit(False).alias(HALO_FLAG),
+                    *[F.col(c).alias(f"_src_{c}") for c in fill_cols])
+            .repartition(n_parts, *k, CHUNK)
+        )
     stage_name = None
     if materialize:
         stage_name = stage_bucketed(sliced, [*k, CHUNK], n_parts, new_run_folder(spark, "series"))

@@ -19,7 +19,7 @@ from candela.operators.scoring import (
     class_counts_under_weight_sets,
     score_under_weight_sets,
 )
-from candela.plans.signal_run import analyze_bars, label_series, stored_rows
+from candela.plans.signal_run import analyze_bars, clean_series, label_series, stored_rows
 from candela.sources.bars import (
     WATCHLISTS_SCHEMA,
     WEIGHT_SETS_SCHEMA,
@@ -35,6 +35,11 @@ def daily_series(spark: SparkSession, data_dir: str, columns: list[str] | None =
     return bar_series(read_bars(spark, data_dir, "1d"), columns)
 
 
+def daily_rule_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series prepared for the rules' windows (see ``clean_series``)."""
+    return clean_series(read_bars(spark, data_dir, "1d"), "1d")
+
+
 def daily_signals(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Labels, scores and classes of every daily series row, default parameters."""
     return analyze_bars(read_bars(spark, data_dir, "1d"), "1d", columns=columns)
@@ -42,7 +47,7 @@ def daily_signals(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 def _rule_job(label: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        labelled = label_series(daily_series(spark, data_dir), "1d", only=[label])
+        labelled = label_series(daily_rule_series(spark, data_dir), "1d", only=[label])
         return labelled.select(L.SYMBOL, L.DATETIME, label)
 
     job.__name__ = label.lower()
@@ -78,21 +83,21 @@ def custom_rule_scoring(spark: SparkSession, data_dir: str, min_score: float = 2
                             ExtraRule("sell", L.SR_SIGNAL, L.SR_NEAR_RESISTANCE, 0.5),
                         )) -> DataFrame:
     """Scores with user rules appended to each side's sum and a chosen minimum score."""
-    labelled = label_series(daily_series(spark, data_dir), "1d")
+    labelled = label_series(daily_rule_series(spark, data_dir), "1d")
     return add_scores(labelled, None, min_score, extra).select(
         L.SYMBOL, L.DATETIME, L.BUY_SIGNALS, L.SELL_SIGNALS, L.TRADE_SIGNAL, L.SIGNAL_STRENGTH)
 
 
 def custom_weight_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores, class and strength of every daily bar under each named weight set."""
-    labelled = label_series(daily_series(spark, data_dir), "1d")
+    labelled = label_series(daily_rule_series(spark, data_dir), "1d")
     weights = read_table(spark, data_dir, "weight_sets", WEIGHT_SETS_SCHEMA)
     return score_under_weight_sets(labelled, weights)
 
 
 def weight_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts and shares of daily bars per named weight set."""
-    labelled = label_series(daily_series(spark, data_dir), "1d")
+    labelled = label_series(daily_rule_series(spark, data_dir), "1d")
     weights = read_table(spark, data_dir, "weight_sets", WEIGHT_SETS_SCHEMA)
     return reports.class_shares(class_counts_under_weight_sets(labelled, weights), ("weight_set",))
 

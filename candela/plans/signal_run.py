@@ -1,8 +1,9 @@
 """The signal pipeline: bars -> clean series -> 14 labels -> scores and classes.
 
 The whole pipeline is one lazy plan: a scan reading only the needed columns,
-a pre-aggregated dedup of deliveries, one exchange by ``(symbol, slice)``, one
-sort, the window operators of the rules and a projection for the scores. It
+one exchange by ``(symbol, slice)`` feeding both the dedup of deliveries and
+the windows (small series: a map-side combined dedup, then one pass per
+symbol), one sort, the window operators of the rules and a projection for the scores. It
 can feed several sinks and reports; callers that do so write it once (a
 staged table) instead of recomputing it.
 """
@@ -41,15 +42,36 @@ def slice_threshold_bytes(spark) -> int:
 
 
 def resolve_chunk_days(period: str, chunk_days: int | str | None, series: DataFrame | None = None) -> int | None:
-    """Slice length for a series: explicit, or chosen by the checked size of the input."""
+    """Slice length for a series: explicit, the one it was built with, or chosen by its checked size."""
     if chunk_days != AUTO:
         return chunk_days  # an int, or None for whole-series windows
     if series is not None:
+        if CHUNK in series.columns:
+            built = (series.schema[CHUNK].metadata or {}).get("candela.sliceDays")
+            if built:
+                return int(built)
         if estimated_bytes(series) <= slice_threshold_bytes(series.sparkSession):
             return None
     return DEFAULT_CHUNK_DAYS.get(period, DEFAULT_CHUNK_DAYS["1m"])
 
 
+def clean_series(bars: DataFrame, period: str = "1d", columns: list[str] | None = None, *,
+                 key: Sequence[str] = (L.SYMBOL,), chunk_days: int | str | None = AUTO) -> DataFrame:
+    """The clean series of ``bars``, deduplicated where its windows will need it.
+
+    When the windows will run over calendar slices (by size, or asked for),
+    the dedup is planned on the ``(key, slice)`` partitioning, so the bars
+    are shuffled once for dedup and windows together; small series keep the
+    map-side combined dedup and one pass per whole series.
+    """
+    k = tuple(key)
+    series = bar_series(bars, columns, key=k)
+    days = resolve_chunk_days(period, chunk_days, series)
+    if days is None:
+        return series
+    return bar_series(bars, columns, key=k, slice_days=days)
+
+
 def label_series(series: DataFrame, period: str = "1d", *, params: RuleParams = DEFAULT_PARAMS,
                  only: list[str] | None = None, chunk_days: int | str | None = AUTO,
                  key: Sequence[str] = (L.SYMBOL,)) -> DataFrame:
@@ -88,7 +110,9 @@ def analyze_bars(bars: DataFrame, period: str = "1d", *, columns: list[str] | No
     ``columns`` chooses the bar columns carried through (default: market and
     the rule inputs); pass ``BAR_COLUMNS`` to keep every input column.
     """
-    return signal_frame(bar_series(bars, columns), period, **kwargs)
+    series = clean_series(bars, period, columns, key=kwargs.get("key", (L.SYMBOL,)),
+                          chunk_days=kwargs.get("chunk_days", AUTO))
+    return signal_frame(series, period, **kwargs)
 
 
 def stored_rows(frame: DataFrame) -> DataFrame:

@@ -7,6 +7,13 @@ The signal rules need one row per ``(symbol, bar time)``: the latest delivery.
 Deduplication is a grouped aggregate on the bar key, so Spark pre-aggregates on
 the map side: a bar delivered a million times is collapsed inside each input
 split before anything is shuffled.
+
+A series that will be cut into calendar slices for its windows is instead
+deduplicated on the slice partitioning itself: the deliveries are shuffled
+once by ``(symbol, slice)`` and the aggregate runs inside those partitions,
+which the windowed pass and its staged copy then reuse. That saves a whole
+shuffle of the bars; what it gives up is only the collapsing of repeats that
+happen to share an input split (revisions and late deliveries rarely do).
 """
 
 from __future__ import annotations
@@ -16,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.functions import labels as L
-from candela.functions.exprs import epoch_micros, nan_to_null, parse_bar_time
+from candela.functions.exprs import CHUNK, epoch_micros, nan_to_null, parse_bar_time, slice_column
 
 BAR_TIME = "bar_time"
 
@@ -128,7 +135,8 @@ def delivery_order(has_text_time: bool) -> Column:
 
 
 def current_deliveries(bars: DataFrame, columns: list[str] | None = None,
-                       key: tuple[str, ...] = (L.SYMBOL,)) -> DataFrame:
+                       key: tuple[str, ...] = (L.SYMBOL,), slice_days: int | None = None,
+                       num_partitions: int | None = None) -> DataFrame:
     """One row per ``(symbol, bar time)``: the current delivery; rows without a time are dropped.
 
     The result keeps ``columns`` (default: every column) as stored, NaN included;
@@ -136,36 +144,50 @@ def current_deliveries(bars: DataFrame, columns: list[str] | None = None,
     ``key`` names the series (``symbol``, plus any column that splits it).
     Rows delivered together for one bar are copies, so each column can be taken
     independently from the row with the largest delivery order.
+
+    With ``slice_days`` the rows are hash-partitioned by ``(key, slice)`` into
+    ``num_partitions`` (default ``spark.sql.shuffle.partitions``) partitions
+    before the aggregate, and the result carries the slice as ``_chunk``.
     """
     has_text = isinstance(bars.schema[L.DATETIME].dataType, T.StringType)
     k = list(key)
     wanted = columns if columns is not None else bars.columns
-    keep = [c for c in wanted if c not in (*k, L.DATETIME, BAR_TIME)]
+    keep = [c for c in wanted if c not in (*k, L.DATETIME, BAR_TIME, CHUNK)]
     src = with_bar_time(bars).where(F.col(BAR_TIME).isNotNull()).withColumn("_order", delivery_order(has_text))
+    group = [*k, BAR_TIME]
+    if slice_days is not None:
+        n = num_partitions or int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        src = src.withColumn(CHUNK, slice_column(BAR_TIME, slice_days, n)).repartition(n, *k, CHUNK)
+        group = [*k, CHUNK, BAR_TIME]
     if keep:
-        out = src.groupBy(*k, BAR_TIME).agg(*[F.max_by(c, "_order").alias(c) for c in keep])
+        out = src.groupBy(*group).agg(*[F.max_by(c, "_order").alias(c) for c in keep])
     else:
-        out = src.select(*k, BAR_TIME).distinct()
+        out = src.select(*group).distinct()
     out = out.withColumnRenamed(BAR_TIME, L.DATETIME)
-    return out.select(*k, *[c for c in wanted if c not in k and c in out.columns])
+    tail = [CHUNK] if slice_days is not None else []
+    return out.select(*k, *[c for c in wanted if c not in k and c in out.columns], *tail)
 
 
 def bar_series(bars: DataFrame, columns: list[str] | None = None,
-               key: tuple[str, ...] = (L.SYMBOL,)) -> DataFrame:
+               key: tuple[str, ...] = (L.SYMBOL,), slice_days: int | None = None,
+               num_partitions: int | None = None) -> DataFrame:
     """The clean series the rules run on: current deliveries with NaN read as NULL.
 
     ``columns`` picks the value columns to carry (default: the rule inputs),
     so the scan reads only what the job needs. Numeric columns keep the dedup
     a hash aggregate; text columns such as ``market`` are carried on request.
+    ``slice_days`` plans the dedup on the ``(key, slice)`` partitioning the
+    sliced windows use (see ``current_deliveries``); ``_chunk`` is then kept.
     """
     k = list(key)
     wanted = columns if columns is not None else L.RULE_INPUT_COLUMNS
-    wanted = [*k, L.DATETIME] + [c for c in wanted if c not in (*k, L.DATETIME)]
-    cur = current_deliveries(bars, wanted, key=tuple(k))
+    wanted = [*k, L.DATETIME] + [c for c in wanted if c not in (*k, L.DATETIME, CHUNK)]
+    cur = current_deliveries(bars, wanted, key=tuple(k), slice_days=slice_days, num_partitions=num_partitions)
     numeric = set(L.BAR_NUMERIC_COLUMNS)
+    tail = [CHUNK] if slice_days is not None else []
     return cur.select(*[
         nan_to_null(c).alias(c) if c in numeric else F.col(c) for c in wanted
-    ])
+    ], *tail)
 
 
 def time_range(bars: DataFrame, lo: str, hi: str) -> DataFrame:
