@@ -99,7 +99,8 @@ def weight_set_batches(weight_sets: DataFrame) -> list[dict[str, dict[str, float
         rows = current.where(F.col("weight_set").isin(chunk)).collect()
         sets: dict[str, dict[str, float]] = {n: {} for n in chunk}
         for r in rows:
-            sets[r["weight_set"]][r["weight_key"]] = float(r["weight"])
+            # A NULL weight counts like a missing key: 0.0.
+            sets[r["weight_set"]][r["weight_key"]] = float(r["weight"]) if r["weight"] is not None else 0.0
         batches.append(sets)
     return batches
 

@@ -274,6 +274,61 @@ SELECT s.symbol, coalesce(i.n, 0)::BIGINT AS instrument_rows, coalesce(d.n, 0)::
 FROM s LEFT JOIN i USING (symbol) LEFT JOIN d USING (symbol) LEFT JOIN h USING (symbol)
 LEFT JOIN m USING (symbol)"""
 
+STRENGTH_STATS = DAILY + f"""SELECT symbol, side, count(*)::BIGINT AS bars, avg(score) AS mean_score,
+  max(score) AS max_score FROM (
+  SELECT symbol, 'buy' AS side, Buy_Signals AS score FROM scored WHERE Trade_Signal IN ('{L.BUY}', '{L.STRONG_BUY}')
+  UNION ALL
+  SELECT symbol, 'sell' AS side, Sell_Signals AS score FROM scored WHERE Trade_Signal IN ('{L.SELL}', '{L.STRONG_SELL}')
+) GROUP BY ALL"""
+
+OVERALL_SUMMARY = "\nUNION ALL\n".join(
+    "SELECT * FROM (" + signals_sql(table, text_time=(table == "bars_1h")) + f"""SELECT '{table}' AS table_name,
+  count(*)::BIGINT AS total_bars,
+  count(*) FILTER (WHERE Trade_Signal <> '')::BIGINT AS signal_bars,
+  100.0::DOUBLE * count(*) FILTER (WHERE Trade_Signal <> '') / count(*) AS signal_pct,
+  count(*) FILTER (WHERE Trade_Signal IN ('{L.BUY}', '{L.STRONG_BUY}'))::BIGINT AS buy_bars,
+  avg(Buy_Signals) FILTER (WHERE Trade_Signal IN ('{L.BUY}', '{L.STRONG_BUY}')) AS buy_mean,
+  max(Buy_Signals) FILTER (WHERE Trade_Signal IN ('{L.BUY}', '{L.STRONG_BUY}')) AS buy_max,
+  count(*) FILTER (WHERE Trade_Signal IN ('{L.SELL}', '{L.STRONG_SELL}'))::BIGINT AS sell_bars,
+  avg(Sell_Signals) FILTER (WHERE Trade_Signal IN ('{L.SELL}', '{L.STRONG_SELL}')) AS sell_mean,
+  max(Sell_Signals) FILTER (WHERE Trade_Signal IN ('{L.SELL}', '{L.STRONG_SELL}')) AS sell_max
+FROM scored)"""
+    for table in ("bars_1d", "bars_1h", "bars_1m"))
+
+
+def _score_by_set(rules) -> str:
+    """Score text whose weights come from the columns of the joined weight-set row ``ws``."""
+    expr = "0.0::DOUBLE"
+    for column, label, key in rules:
+        expr = f'({expr} + CASE WHEN scored.{column} = \'{label}\' THEN ws."{key}" ELSE 0.0::DOUBLE END)'
+    return expr
+
+
+_WEIGHT_KEYS = sorted({key for _, _, key in L.BUY_RULES + L.SELL_RULES})
+
+# Every daily series row scored under each named weight set: per (set, key)
+# the latest weight, pivoted to one row per set (missing keys weigh 0.0).
+WEIGHTED = DAILY + """, current_weights AS (
+  SELECT weight_set, weight_key, arg_max(weight, updated_at) AS weight FROM weight_sets GROUP BY ALL),
+ws AS (SELECT weight_set, """ + ", ".join(
+    f"coalesce(max(weight) FILTER (WHERE weight_key = '{k}'), 0.0)::DOUBLE AS \"{k}\"" for k in _WEIGHT_KEYS
+) + f""" FROM current_weights GROUP BY weight_set),
+wscored AS (
+  SELECT ws.weight_set, scored.symbol, scored.datetime,
+         {_score_by_set(L.BUY_RULES)} AS Buy_Signals, {_score_by_set(L.SELL_RULES)} AS Sell_Signals
+  FROM scored CROSS JOIN ws),
+wclassed AS (SELECT *, {_class(L.DEFAULT_MIN_SCORE)} AS Trade_Signal FROM wscored),
+wstrength AS (SELECT *, {_STRENGTH} AS Signal_Strength FROM wclassed)
+"""
+
+CUSTOM_WEIGHT_SCORING = WEIGHTED + """SELECT weight_set, symbol, datetime, Buy_Signals, Sell_Signals,
+  Trade_Signal, Signal_Strength FROM wstrength"""
+
+WEIGHT_SET_COMPARISON = WEIGHTED + """, c AS (
+  SELECT weight_set, Trade_Signal, count(*)::BIGINT AS bars FROM wstrength GROUP BY ALL)
+SELECT weight_set, Trade_Signal, bars, 100.0::DOUBLE * bars / sum(bars) OVER (PARTITION BY weight_set) AS pct
+FROM c"""
+
 # Name of each query -> its reference statement.
 STATEMENTS = {
     "ma_cross": MA_CROSS,
@@ -314,4 +369,8 @@ STATEMENTS = {
     "bar_order": BAR_ORDER,
     "export_name_collisions": EXPORT_NAME_COLLISIONS,
     "instrument_coverage": INSTRUMENT_COVERAGE,
+    "strength_stats": STRENGTH_STATS,
+    "overall_summary": OVERALL_SUMMARY,
+    "custom_weight_scoring": CUSTOM_WEIGHT_SCORING,
+    "weight_set_comparison": WEIGHT_SET_COMPARISON,
 }

@@ -27,6 +27,10 @@ CASES = {
     "bar_order": (feed_jobs.bar_order, reference_sql.BAR_ORDER),
     "instrument_coverage": (feed_jobs.instrument_coverage, reference_sql.INSTRUMENT_COVERAGE),
     "table_profile": (feed_jobs.table_profile, reference_sql.TABLE_PROFILE),
+    "strength_stats": (analysis_jobs.strength_stats, reference_sql.STRENGTH_STATS),
+    "overall_summary": (analysis_jobs.overall_summary, reference_sql.OVERALL_SUMMARY),
+    "custom_weight_scoring": (analysis_jobs.custom_weight_scoring, reference_sql.CUSTOM_WEIGHT_SCORING),
+    "weight_set_comparison": (analysis_jobs.weight_set_comparison, reference_sql.WEIGHT_SET_COMPARISON),
 }
 
 
