@@ -329,6 +329,39 @@ WEIGHT_SET_COMPARISON = WEIGHTED + """, c AS (
 SELECT weight_set, Trade_Signal, bars, 100.0::DOUBLE * bars / sum(bars) OVER (PARTITION BY weight_set) AS pct
 FROM c"""
 
+# Per symbol, what merging the daily run into signal_history would do; rows
+# with a NULL key never match.
+UPSERT_CHANGE_SUMMARY = DAILY + """, t AS (SELECT *, TRUE AS _t FROM signal_history),
+s AS (SELECT *, TRUE AS _s FROM scored),
+j AS (
+  SELECT coalesce(t.symbol, s.symbol) AS symbol, t._t, s._s,
+         (""" + " AND ".join(f"t.{c} IS NOT DISTINCT FROM s.{c}" for c in L.REPLACED_COLUMNS) + """) AS same
+  FROM t FULL OUTER JOIN s ON t.symbol = s.symbol AND t.datetime = s.datetime)
+SELECT symbol,
+  count(*) FILTER (WHERE _t IS NULL)::BIGINT AS inserted,
+  count(*) FILTER (WHERE _t AND _s AND NOT same)::BIGINT AS updated,
+  count(*) FILTER (WHERE _t AND _s AND same)::BIGINT AS unchanged,
+  count(*) FILTER (WHERE _s IS NULL)::BIGINT AS kept
+FROM j GROUP BY symbol"""
+
+# Audit of signal_history against the daily series keys; repeats are counted
+# among non-NULL times only.
+SIGNAL_HISTORY_AUDIT = f"""WITH keys AS (SELECT DISTINCT symbol, datetime FROM bars_1d WHERE datetime IS NOT NULL),
+h AS (SELECT *, {_STRENGTH} AS expected FROM signal_history),
+d AS (SELECT symbol, sum(n - 1)::BIGINT AS duplicate_rows FROM (
+  SELECT symbol, datetime, count(*) AS n FROM signal_history WHERE datetime IS NOT NULL GROUP BY ALL)
+  GROUP BY symbol),
+p AS (
+  SELECT h.symbol, count(*)::BIGINT AS rows,
+    count(*) FILTER (WHERE k.symbol IS NULL)::BIGINT AS orphan_rows,
+    count(*) FILTER (WHERE h.datetime IS NULL)::BIGINT AS null_time_rows,
+    count(*) FILTER (WHERE h.Signal_Strength IS DISTINCT FROM h.expected)::BIGINT AS strength_mismatch
+  FROM h LEFT JOIN keys k ON h.symbol = k.symbol AND h.datetime = k.datetime
+  GROUP BY h.symbol)
+SELECT p.symbol, rows, coalesce(duplicate_rows, 0)::BIGINT AS duplicate_rows, orphan_rows, null_time_rows,
+  strength_mismatch
+FROM p LEFT JOIN d ON p.symbol IS NOT DISTINCT FROM d.symbol"""
+
 # Name of each query -> its reference statement.
 STATEMENTS = {
     "ma_cross": MA_CROSS,
@@ -373,4 +406,6 @@ STATEMENTS = {
     "overall_summary": OVERALL_SUMMARY,
     "custom_weight_scoring": CUSTOM_WEIGHT_SCORING,
     "weight_set_comparison": WEIGHT_SET_COMPARISON,
+    "upsert_change_summary": UPSERT_CHANGE_SUMMARY,
+    "signal_history_audit": SIGNAL_HISTORY_AUDIT,
 }

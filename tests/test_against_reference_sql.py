@@ -31,6 +31,8 @@ CASES = {
     "overall_summary": (analysis_jobs.overall_summary, reference_sql.OVERALL_SUMMARY),
     "custom_weight_scoring": (analysis_jobs.custom_weight_scoring, reference_sql.CUSTOM_WEIGHT_SCORING),
     "weight_set_comparison": (analysis_jobs.weight_set_comparison, reference_sql.WEIGHT_SET_COMPARISON),
+    "upsert_change_summary": (signal_jobs.upsert_change_summary, reference_sql.UPSERT_CHANGE_SUMMARY),
+    "signal_history_audit": (feed_jobs.signal_history_audit, reference_sql.SIGNAL_HISTORY_AUDIT),
 }
 
 
