@@ -362,6 +362,36 @@ SELECT p.symbol, rows, coalesce(duplicate_rows, 0)::BIGINT AS duplicate_rows, or
   strength_mismatch
 FROM p LEFT JOIN d ON p.symbol IS NOT DISTINCT FROM d.symbol"""
 
+
+def _bar_time(text_time: bool) -> str:
+    if not text_time:
+        return "datetime"
+    return ("CASE WHEN regexp_full_match(datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}') "
+            "THEN try_strptime(replace(datetime, 'T', ' '), '%Y-%m-%d %H:%M:%S') END")
+
+
+_ALL_BAR_COLUMNS = ", ".join(L.BAR_COLUMNS)
+_NAN_CELLS = " + ".join(f"CASE WHEN isnan({c}) THEN 1 ELSE 0 END" for c in L.BAR_NUMERIC_COLUMNS)
+
+# Feed dirtiness per bar table and symbol: exact repeats are whole-row copies;
+# superseded rows are the distinct timed rows beyond one per (symbol, bar time).
+BAR_QUALITY_PROFILE = "\nUNION ALL\n".join(f"""SELECT * FROM (WITH b AS (
+  SELECT *, {_bar_time(table == 'bars_1h')} AS bt FROM {table}),
+base AS (
+  SELECT symbol, count(*)::BIGINT AS rows, count(*) FILTER (WHERE bt IS NULL)::BIGINT AS null_time_rows,
+    coalesce(sum({_NAN_CELLS}), 0)::BIGINT AS nan_cells,
+    count(*) FILTER (WHERE close_price IS NULL)::BIGINT AS null_close_rows
+  FROM b GROUP BY symbol),
+rep AS (SELECT symbol, sum(n - 1) AS repeated_rows FROM (
+  SELECT {_ALL_BAR_COLUMNS}, count(*) AS n FROM b GROUP BY {_ALL_BAR_COLUMNS}) GROUP BY symbol),
+dr AS (SELECT DISTINCT {_ALL_BAR_COLUMNS}, bt FROM b WHERE bt IS NOT NULL),
+sup AS (SELECT symbol, count(*) - count(DISTINCT bt) AS superseded_rows FROM dr GROUP BY symbol)
+SELECT '{table}' AS table_name, base.symbol, rows, coalesce(repeated_rows, 0)::BIGINT AS repeated_rows,
+  null_time_rows, coalesce(superseded_rows, 0)::BIGINT AS superseded_rows, nan_cells, null_close_rows
+FROM base LEFT JOIN rep ON base.symbol IS NOT DISTINCT FROM rep.symbol
+LEFT JOIN sup ON base.symbol IS NOT DISTINCT FROM sup.symbol)"""
+    for table in ("bars_1d", "bars_1h", "bars_1m"))
+
 # Name of each query -> its reference statement.
 STATEMENTS = {
     "ma_cross": MA_CROSS,
@@ -408,4 +438,5 @@ STATEMENTS = {
     "weight_set_comparison": WEIGHT_SET_COMPARISON,
     "upsert_change_summary": UPSERT_CHANGE_SUMMARY,
     "signal_history_audit": SIGNAL_HISTORY_AUDIT,
+    "bar_quality_profile": BAR_QUALITY_PROFILE,
 }
