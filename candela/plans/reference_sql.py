@@ -392,6 +392,22 @@ FROM base LEFT JOIN rep ON base.symbol IS NOT DISTINCT FROM rep.symbol
 LEFT JOIN sup ON base.symbol IS NOT DISTINCT FROM sup.symbol)"""
     for table in ("bars_1d", "bars_1h", "bars_1m"))
 
+# Rejected hourly rows with the first reason that applies: no bar time; not the
+# current delivery (newest ingestion, then smallest time text); extra copies
+# of the current delivery.
+BAR_VALIDATION = f"""WITH b AS (SELECT *, {_bar_time(True)} AS bt FROM bars_1h),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bt ORDER BY ingested_at DESC, datetime ASC) AS rn,
+         first_value(ingested_at) OVER (PARTITION BY symbol, bt ORDER BY ingested_at DESC, datetime ASC) AS top_ingested,
+         first_value(datetime) OVER (PARTITION BY symbol, bt ORDER BY ingested_at DESC, datetime ASC) AS top_text
+  FROM b WHERE bt IS NOT NULL)
+SELECT symbol, datetime, ingested_at, 'bad_time' AS reason FROM b WHERE bt IS NULL
+UNION ALL
+SELECT symbol, datetime, ingested_at,
+  CASE WHEN ingested_at IS NOT DISTINCT FROM top_ingested AND datetime IS NOT DISTINCT FROM top_text
+       THEN 'repeated' ELSE 'superseded' END AS reason
+FROM r WHERE rn > 1"""
+
 # Name of each query -> its reference statement.
 STATEMENTS = {
     "ma_cross": MA_CROSS,
@@ -439,4 +455,5 @@ STATEMENTS = {
     "upsert_change_summary": UPSERT_CHANGE_SUMMARY,
     "signal_history_audit": SIGNAL_HISTORY_AUDIT,
     "bar_quality_profile": BAR_QUALITY_PROFILE,
+    "bar_validation": BAR_VALIDATION,
 }

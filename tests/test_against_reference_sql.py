@@ -34,6 +34,7 @@ CASES = {
     "upsert_change_summary": (signal_jobs.upsert_change_summary, reference_sql.UPSERT_CHANGE_SUMMARY),
     "signal_history_audit": (feed_jobs.signal_history_audit, reference_sql.SIGNAL_HISTORY_AUDIT),
     "bar_quality_profile": (feed_jobs.bar_quality_profile, reference_sql.BAR_QUALITY_PROFILE),
+    "bar_validation": (feed_jobs.bar_validation, reference_sql.BAR_VALIDATION),
 }
 
 
