@@ -408,6 +408,20 @@ SELECT symbol, datetime, ingested_at,
        THEN 'repeated' ELSE 'superseded' END AS reason
 FROM r WHERE rn > 1"""
 
+# The three periods' signal runs side by side, each period its own series.
+ALL_PERIOD_SIGNAL_RUN = "\nUNION ALL\n".join(
+    "SELECT * FROM (" + signals_sql(table, text_time=(table == "bars_1h"))
+    + f"SELECT '{period}' AS period, {STORED} FROM scored)"
+    for period, table in (("1d", "bars_1d"), ("1h", "bars_1h"), ("1m", "bars_1m")))
+
+# Rows of the full daily run that differ from (or are missing in) the run over
+# rows ingested before the cut-off.
+LATE_BAR_CUTOFF = "2026-12-01 00:00:00"
+LATE_BAR_RECOMPUTE = (
+    "SELECT * FROM (" + DAILY + f"SELECT {STORED} FROM scored)\nEXCEPT\nSELECT * FROM ("
+    + signals_sql(f"(SELECT * FROM bars_1d WHERE ingested_at < TIMESTAMP '{LATE_BAR_CUTOFF}')")
+    + f"SELECT {STORED} FROM scored)")
+
 # Name of each query -> its reference statement.
 STATEMENTS = {
     "ma_cross": MA_CROSS,
@@ -456,4 +470,6 @@ STATEMENTS = {
     "signal_history_audit": SIGNAL_HISTORY_AUDIT,
     "bar_quality_profile": BAR_QUALITY_PROFILE,
     "bar_validation": BAR_VALIDATION,
+    "all_period_signal_run": ALL_PERIOD_SIGNAL_RUN,
+    "late_bar_recompute": LATE_BAR_RECOMPUTE,
 }

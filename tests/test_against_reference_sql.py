@@ -35,6 +35,8 @@ CASES = {
     "signal_history_audit": (feed_jobs.signal_history_audit, reference_sql.SIGNAL_HISTORY_AUDIT),
     "bar_quality_profile": (feed_jobs.bar_quality_profile, reference_sql.BAR_QUALITY_PROFILE),
     "bar_validation": (feed_jobs.bar_validation, reference_sql.BAR_VALIDATION),
+    "all_period_signal_run": (signal_jobs.all_period_signal_run, reference_sql.ALL_PERIOD_SIGNAL_RUN),
+    "late_bar_recompute": (signal_jobs.late_bar_recompute, reference_sql.LATE_BAR_RECOMPUTE),
 }
 
 
