@@ -422,6 +422,20 @@ LATE_BAR_RECOMPUTE = (
     + signals_sql(f"(SELECT * FROM bars_1d WHERE ingested_at < TIMESTAMP '{LATE_BAR_CUTOFF}')")
     + f"SELECT {STORED} FROM scored)")
 
+# The characters with the Unicode White_Space property: tab, line feed, line
+# tabulation, form feed, carriage return, space, next line, no-break space,
+# ogham space mark, en quad through hair space, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic space.
+_WHITE_SPACE = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Items of each watchlist's text: split at commas, stripped at both ends, empty ones dropped.
+WATCHLIST_PARSE = f"""WITH p AS (
+  SELECT watchlist_id, list_filter(list_transform(string_split(entries, ','),
+           lambda x: regexp_replace(x, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')), lambda x: x <> '') AS items
+  FROM watchlists WHERE entries IS NOT NULL)
+SELECT watchlist_id, unnest(generate_series(1, len(items)))::INTEGER AS position, unnest(items) AS symbol
+FROM p WHERE len(items) > 0"""
+
 # Name of each query -> its reference statement.
 STATEMENTS = {
     "ma_cross": MA_CROSS,
@@ -472,4 +486,5 @@ STATEMENTS = {
     "bar_validation": BAR_VALIDATION,
     "all_period_signal_run": ALL_PERIOD_SIGNAL_RUN,
     "late_bar_recompute": LATE_BAR_RECOMPUTE,
+    "watchlist_parse": WATCHLIST_PARSE,
 }

@@ -37,6 +37,7 @@ CASES = {
     "bar_validation": (feed_jobs.bar_validation, reference_sql.BAR_VALIDATION),
     "all_period_signal_run": (signal_jobs.all_period_signal_run, reference_sql.ALL_PERIOD_SIGNAL_RUN),
     "late_bar_recompute": (signal_jobs.late_bar_recompute, reference_sql.LATE_BAR_RECOMPUTE),
+    "watchlist_parse": (feed_jobs.watchlist_parse, reference_sql.WATCHLIST_PARSE),
 }
 
 
