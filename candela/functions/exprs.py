@@ -6,7 +6,7 @@ whole-stage code generation; nothing calls back into Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
@@ -17,7 +17,7 @@ def epoch_date() -> Column:
     return F.lit("1970-01-01").cast("date")
 
 # Bar times written as text: four-digit year, two-digit fields, a space or a 'T'.
-BAR_TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+BAR_TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -137,7 +137,3 @@ def strength_text(trade_signal: str | Column, buy: str | Column, sell: str | Col
 def export_file_stem(symbol: str | Column) -> Column:
     """A symbol with each run of characters other than ASCII letters and digits made one '_'."""
     return F.regexp_replace(col_(symbol), "[^A-Za-z0-9]+", "_")
-
-
-def series_window(key: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*key).orderBy(order)

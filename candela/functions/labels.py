@@ -140,7 +140,6 @@ DEFAULT_WEIGHTS = {
     "Trend": 0.5,
     "RSI_Near": 0.4,
 }
-WEIGHT_KEYS = list(DEFAULT_WEIGHTS)
 
 # Buy-side scoring rules in addition order: (label column, label text, weight key).
 BUY_RULES = [
@@ -182,4 +181,6 @@ DEFAULT_MIN_SCORE = 3.0
 
 # Periods and their bar tables.
 PERIOD_TABLES = {"1d": "bars_1d", "1h": "bars_1h", "1m": "bars_1m"}
-MARKETS = ["stock_tw", "stock_us", "etf", "index", "forex", "crypto", "futures"]
+
+# The series name of rows that name no symbol.
+UNKNOWN_SYMBOL = "Unknown"

@@ -216,7 +216,7 @@ def _sequential_indicators(want: tuple, symbol: str, order: str):
 
 
 def _whole_series(series: DataFrame, want: tuple, outputs: list[str]) -> DataFrame:
-    """Recursive indicators per whole series, for inputs whose total size is checked small."""
+    """Recursive indicators per whole series, in one task for each series."""
     cols = [L.SYMBOL, L.DATETIME, "close_price"] + (["_rsv"] if "kd" in want else [])
     schema = T.StructType([series.schema[L.SYMBOL], series.schema[L.DATETIME]]
                           + [T.StructField(c, T.DoubleType()) for c in outputs])
@@ -225,11 +225,6 @@ def _whole_series(series: DataFrame, want: tuple, outputs: list[str]) -> DataFra
     return series.select(*cols).groupBy(L.SYMBOL).applyInPandas(lambda pdf: fn(pdf)[keep], schema)
 
 
-def _small(series: DataFrame, chunk_days) -> bool:
-    from candela.plans.signal_run import slice_threshold_bytes, estimated_bytes
-    return chunk_days is None or estimated_bytes(series) <= slice_threshold_bytes(series.sparkSession)
-
-
 def _positioned_closes(series: DataFrame, chunk_days: int) -> DataFrame:
     """Rows with a close, numbered 1, 2, ... along each symbol's series of closes."""
     closes = (
@@ -250,7 +245,7 @@ def ema_from_close(series: DataFrame, spans: Sequence[int] = (12, 26),
 
     Rows without a close get NULL and do not advance the recursion.
     """
-    if tuple(spans) == (12, 26) and _small(series, chunk_days):
+    if tuple(spans) == (12, 26) and chunk_days is None:
         out = _whole_series(series, ("ema",), ["ema12", "ema26"]).select(
             L.SYMBOL, L.DATETIME, F.col("ema12").alias("ema12_calc"), F.col("ema26").alias("ema26_calc"))
         return out
@@ -275,7 +270,7 @@ def wilder_rsi_from_close(series: DataFrame, n: int = 14,
     losses; then ``avg = ((n-1)*avg + current)/n``. RSI is 100 when only the
     average loss is 0 and 50 when both are.
     """
-    if n == 14 and _small(series, chunk_days):
+    if n == 14 and chunk_days is None:
         return _whole_series(series, ("rsi",), ["rsi"]).select(L.SYMBOL, L.DATETIME, F.col("rsi").alias("rsi_calc"))
     pos = _positioned_closes(series, chunk_days)
     # The previous close along the series of closes, also across slices.
@@ -354,7 +349,7 @@ def indicators_from_bars(series: DataFrame, chunk_days: int | None = DEFAULT_CHU
 
     base = windowed_over_chunks(
         series.select(L.SYMBOL, L.DATETIME, "high_price", "low_price", "close_price", "volume"),
-        windows, chunk_days=None if _small(series, chunk_days) else chunk_days, halo=20, fill_cols=())
+        windows, chunk_days=chunk_days, halo=20, fill_cols=())
     mean_dev = F.aggregate("_tps", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_tp_ma"))) / 20
     base = base.withColumns({
         "bb_upper": F.col("ma20") + 2 * F.col("_sd20"),
@@ -362,7 +357,7 @@ def indicators_from_bars(series: DataFrame, chunk_days: int | None = DEFAULT_CHU
         "cci": F.when(F.size("_tps") == 20, F.try_divide(F.col("_tp") - F.col("_tp_ma"), F.lit(0.015) * mean_dev)),
     }).drop("_sd20", "_tp", "_tp_ma", "_tps", CHUNK)
 
-    if _small(series, chunk_days):
+    if chunk_days is None:
         rec = _whole_series(
             base.select(L.SYMBOL, L.DATETIME, "close_price", "_rsv"), ("ema", "rsi", "macd", "kd"),
             ["ema12", "ema26", "rsi", "macd", "k_value", "d_value"])

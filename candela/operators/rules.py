@@ -26,7 +26,7 @@ from candela.operators.series import filled_name
 
 @dataclass(frozen=True)
 class RuleParams:
-    """Tunable thresholds of the rules; the defaults are the standard rule set."""
+    """Tunable thresholds and input columns of the rules; the defaults are the standard rule set."""
 
     divergence_lookback: int = 10
     anomaly_window: int = 20
@@ -45,6 +45,13 @@ class RuleParams:
     cci_oversold: float = -100.0
     willr_overbought: float = -20.0
     willr_oversold: float = -80.0
+    # Columns that hold the indicators.
+    rsi_column: str = "rsi_14"
+    k_column: str = "k_value"
+    d_column: str = "d_value"
+    cci_column: str = "cci"
+    willr_column: str = "willr"
+    momentum_column: str = "mom"
 
     @property
     def lookback_rows(self) -> int:
@@ -98,7 +105,7 @@ def return_anomaly(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
 
     Closes are carried forward first (``close_price_filled``); a return is NULL
     on the first bar or after a NULL or zero close. Windows short of returns,
-    zero deviation and infinite scores all count as z = 0.
+    zero deviation and undefined or infinite scores all count as z = 0.
     """
     n = p.anomaly_window
     close = F.col(filled_name("close_price")) if p.fill_closes else F.col("close_price")
@@ -108,12 +115,12 @@ def return_anomaly(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
     # ret is evaluated once per window function; Spark shares the common input projection.
     z = F.try_divide(ret - F.avg(ret).over(last_n), F.stddev_samp(ret).over(last_n))
     z = F.when(F.count(ret).over(last_n) == n, z)
-    z = F.when(F.abs(z) == F.lit(float("inf")), None).otherwise(z)
+    z = F.when(F.abs(z) < F.lit(float("inf")), z)  # NaN sorts above infinity
     return first_match([(F.abs(F.coalesce(z, F.lit(0.0))) > F.lit(p.anomaly_threshold), L.ANOMALY_LABEL)])
 
 
 def rsi_zone(w: WindowSpec | None = None, p: RuleParams = DEFAULT_PARAMS) -> Column:
-    r = F.col("rsi_14")
+    r = F.col(p.rsi_column)
     ob, os_, near = p.rsi_overbought, p.rsi_oversold, p.rsi_near
     return first_match([
         ((r > os_) & (r <= os_ + near), L.RSI_NEAR_OVERSOLD),
@@ -124,13 +131,13 @@ def rsi_zone(w: WindowSpec | None = None, p: RuleParams = DEFAULT_PARAMS) -> Col
 
 
 def kd_signal(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
-    k, d = F.col("k_value"), F.col("d_value")
+    k, d = F.col(p.k_column), F.col(p.d_column)
     # Zones come first: inside a zone a cross is not reported.
     return first_match([
         ((k < p.kd_oversold) & (d < p.kd_oversold), L.KD_OVERSOLD),
         ((k > p.kd_overbought) & (d > p.kd_overbought), L.KD_OVERBOUGHT),
-        (crossed_down("k_value", "d_value", w), L.KD_CROSS_DOWN),
-        (crossed_up("k_value", "d_value", w), L.KD_CROSS_UP),
+        (crossed_down(p.k_column, p.d_column, w), L.KD_CROSS_DOWN),
+        (crossed_up(p.k_column, p.d_column, w), L.KD_CROSS_UP),
     ])
 
 
@@ -157,28 +164,28 @@ def ema_cross(w: WindowSpec) -> Column:
 
 
 def cci_signal(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
-    c = F.col("cci")
+    c = F.col(p.cci_column)
     # Zero-line crosses come first: a cross hides the zone on that bar.
     return first_match([
-        (crossed_down("cci", 0.0, w), L.CCI_CROSS_DOWN),
-        (crossed_up("cci", 0.0, w), L.CCI_CROSS_UP),
+        (crossed_down(p.cci_column, 0.0, w), L.CCI_CROSS_DOWN),
+        (crossed_up(p.cci_column, 0.0, w), L.CCI_CROSS_UP),
         (c <= p.cci_oversold, L.CCI_OVERSOLD),
         (c >= p.cci_overbought, L.CCI_OVERBOUGHT),
     ])
 
 
 def willr_zone(w: WindowSpec | None = None, p: RuleParams = DEFAULT_PARAMS) -> Column:
-    r = F.col("willr")
+    r = F.col(p.willr_column)
     return first_match([
         (r <= p.willr_oversold, L.WILLR_OVERSOLD),
         (r >= p.willr_overbought, L.WILLR_OVERBOUGHT),
     ])
 
 
-def momentum_turn(w: WindowSpec) -> Column:
+def momentum_turn(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
     return first_match([
-        (crossed_down("mom", 0.0, w), L.MOM_TURN_NEGATIVE),
-        (crossed_up("mom", 0.0, w), L.MOM_TURN_POSITIVE),
+        (crossed_down(p.momentum_column, 0.0, w), L.MOM_TURN_NEGATIVE),
+        (crossed_up(p.momentum_column, 0.0, w), L.MOM_TURN_POSITIVE),
     ])
 
 
@@ -198,7 +205,7 @@ def rule_columns(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> dict[str, Col
         L.EMA_CROSS: ema_cross(w),
         L.CCI_SIGNAL: cci_signal(w, p),
         L.WILLR_SIGNAL: willr_zone(w, p),
-        L.MOM_SIGNAL: momentum_turn(w),
+        L.MOM_SIGNAL: momentum_turn(w, p),
     }
 
 
@@ -209,8 +216,3 @@ def add_labels(df: DataFrame, w: WindowSpec, p: RuleParams = DEFAULT_PARAMS,
     if only is not None:
         cols = {name: cols[name] for name in only}
     return df.withColumns(cols)
-
-
-def plain_window(key: list[str] | None = None, order: str = L.DATETIME) -> WindowSpec:
-    """A whole-series window, for inputs that are small per series."""
-    return Window.partitionBy(*(key or [L.SYMBOL])).orderBy(order)

@@ -209,10 +209,6 @@ def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def stored_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 21 stored columns of every daily series row (no table written)."""
-    return stored_rows(daily_signals(spark, data_dir))
-
 
 def ema_from_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12- and 26-bar exponential averages of each daily series, recomputed from its closes."""

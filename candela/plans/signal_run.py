@@ -2,8 +2,7 @@
 
 The whole pipeline is one lazy plan: a scan reading only the needed columns,
 one exchange by ``(symbol, slice)`` feeding both the dedup of deliveries and
-the windows (small series: a map-side combined dedup, then one pass per
-symbol), one sort, the window operators of the rules and a projection for the scores. It
+the windows, one sort, the window operators of the rules and a projection for the scores. It
 can feed several sinks and reports; callers that do so write it once (a
 staged table) instead of recomputing it.
 """
@@ -23,63 +22,29 @@ from candela.sources.bars import bar_series
 
 AUTO = "auto"
 
-# Series estimated below this size (Catalyst's size estimate of the deduplicated
-# series, in bytes) are windowed per whole series in one pass: no single task
-# can then hold more than this, whatever the skew, and the slicing machinery
-# (a staged copy and a tail pass) would cost more than it saves. Larger inputs
-# are cut into calendar slices. Tunable per session.
-SLICE_ABOVE_BYTES_CONF = "candela.series.sliceAboveBytes"
-DEFAULT_SLICE_ABOVE_BYTES = 256 * 1024 * 1024
 
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def slice_threshold_bytes(spark) -> int:
-    return int(spark.conf.get(SLICE_ABOVE_BYTES_CONF, str(DEFAULT_SLICE_ABOVE_BYTES)))
-
-
-def resolve_chunk_days(period: str, chunk_days: int | str | None, series: DataFrame | None = None) -> int | None:
-    """Slice length for a series: explicit, the one it was built with, or chosen by its checked size."""
-    if chunk_days != AUTO:
-        return chunk_days  # an int, or None for whole-series windows
-    if series is not None:
-        if CHUNK in series.columns:
-            built = (series.schema[CHUNK].metadata or {}).get("candela.sliceDays")
-            if built:
-                return int(built)
-        if estimated_bytes(series) <= slice_threshold_bytes(series.sparkSession):
-            return None
-    return DEFAULT_CHUNK_DAYS.get(period, DEFAULT_CHUNK_DAYS["1m"])
+def resolve_chunk_days(period: str, chunk_days: int | str | None) -> int | None:
+    """Slice length for a series: the one asked for, or the period's usual one."""
+    return DEFAULT_CHUNK_DAYS.get(period, DEFAULT_CHUNK_DAYS["1m"]) if chunk_days == AUTO else chunk_days
 
 
 def clean_series(bars: DataFrame, period: str = "1d", columns: list[str] | None = None, *,
                  key: Sequence[str] = (L.SYMBOL,), chunk_days: int | str | None = AUTO) -> DataFrame:
     """The clean series of ``bars``, deduplicated where its windows will need it.
 
-    When the windows will run over calendar slices (by size, or asked for),
-    the dedup is planned on the ``(key, slice)`` partitioning, so the bars
-    are shuffled once for dedup and windows together; small series keep the
-    map-side combined dedup and one pass per whole series.
+    The dedup is planned on the ``(key, slice)`` partitioning of the windows, so the bars
+    are shuffled once for both. ``chunk_days=None`` plans whole series instead.
     """
-    k = tuple(key)
-    series = bar_series(bars, columns, key=k)
-    days = resolve_chunk_days(period, chunk_days, series)
-    if days is None:
-        return series
-    return bar_series(bars, columns, key=k, slice_days=days)
+    return bar_series(bars, columns, key=tuple(key), slice_days=resolve_chunk_days(period, chunk_days))
 
 
 def label_series(series: DataFrame, period: str = "1d", *, params: RuleParams = DEFAULT_PARAMS,
                  only: list[str] | None = None, chunk_days: int | str | None = AUTO,
-                 key: Sequence[str] = (L.SYMBOL,)) -> DataFrame:
+                 key: Sequence[str] = (L.SYMBOL,), materialize: bool = False) -> DataFrame:
     """Add label columns (all 14, or ``only``) to a clean series.
 
-    ``chunk_days``: ``"auto"`` slices the series only when its estimated size
-    exceeds ``candela.series.sliceAboveBytes``; an int forces slices of that
-    many days; ``None`` forces whole-series windows.
+    ``chunk_days``: ``"auto"`` cuts series into slices of the period's usual
+    length, an int into slices of that many days; ``None`` uses whole-series windows.
 
     ``key`` names the series: ``symbol`` alone, or with ``period`` when several
     bar tables are analysed together so that they never mix.
@@ -87,7 +52,8 @@ def label_series(series: DataFrame, period: str = "1d", *, params: RuleParams =
     return windowed_over_chunks(
         series,
         lambda df, w: add_labels(df, w, params, only),
-        chunk_days=resolve_chunk_days(period, chunk_days, series),
+        chunk_days=resolve_chunk_days(period, chunk_days),
+        materialize=materialize,
         key=key,
         halo=params.lookback_rows,
         fill_cols=("close_price",),
@@ -120,10 +86,6 @@ def stored_rows(frame: DataFrame) -> DataFrame:
     return frame.select(*L.STORED_COLUMNS)
 
 
-def drop_internal(frame: DataFrame) -> DataFrame:
-    return frame.drop(CHUNK)
-
-
 def as_of(bars: DataFrame, ingested_before: str) -> DataFrame:
     """The bar table as it stood before ``ingested_before`` (rows ingested earlier)."""
     return bars.where(F.col(L.INGESTED_AT) < F.lit(ingested_before).cast("timestamp_ntz"))

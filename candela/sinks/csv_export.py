@@ -39,6 +39,8 @@ def _writer(df: DataFrame):
         .write.option("header", True)
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIME_FORMAT)
         .option("timestampFormat", TIME_FORMAT)
         .option("encoding", "UTF-8")
@@ -84,7 +86,7 @@ def export_csv_by_symbol(wide: DataFrame, path: str, num_partitions: int | None
     ordered = (
         wide.withColumn(SYMBOL_DIR, F.col(L.SYMBOL))
         .repartitionByRange(n, L.SYMBOL, L.DATETIME)
-        .sortWithinPartitions(L.SYMBOL, L.DATETIME)
+        .sortWithinPartitions(SYMBOL_DIR, L.DATETIME)  # the order a write partitioned by folder needs
     )
     _writer(ordered).partitionBy(SYMBOL_DIR).mode("errorifexists").csv(path)
     back = (

@@ -62,7 +62,7 @@ def conform_signals(df: DataFrame) -> DataFrame:
         if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         elif f.name == L.SYMBOL:
-            cols.append(F.lit("Unknown").alias(f.name))
+            cols.append(F.lit(L.UNKNOWN_SYMBOL).alias(f.name))
         elif f.dataType.simpleString() == "string":
             cols.append(F.lit(L.NO_SIGNAL).alias(f.name))
         else:

@@ -48,13 +48,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run (e.g. a staging copy)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def stage_bucketed(df: DataFrame, key: list[str], num_buckets: int, folder: str) -> str:
     """Write ``df`` once as a bucketed Parquet table in ``folder``; returns the table name.
 

@@ -119,6 +119,11 @@ def with_bar_time(bars: DataFrame) -> DataFrame:
     return bars.withColumn(BAR_TIME, F.col(L.DATETIME).cast("timestamp_ntz"))
 
 
+def with_symbol(bars: DataFrame) -> DataFrame:
+    """A table without a symbol column holds one instrument: its series is called ``Unknown``."""
+    return bars if L.SYMBOL in bars.columns else bars.withColumn(L.SYMBOL, F.lit(L.UNKNOWN_SYMBOL))
+
+
 def delivery_order(has_text_time: bool) -> Column:
     """A number that is largest for the current delivery of a bar.
 
@@ -149,6 +154,7 @@ def current_deliveries(bars: DataFrame, columns: list[str] | None = None,
     ``num_partitions`` (default ``spark.sql.shuffle.partitions``) partitions
     before the aggregate, and the result carries the slice as ``_chunk``.
     """
+    bars = with_symbol(bars)
     has_text = isinstance(bars.schema[L.DATETIME].dataType, T.StringType)
     k = list(key)
     wanted = columns if columns is not None else bars.columns
@@ -199,28 +205,3 @@ def time_range(bars: DataFrame, lo: str, hi: str) -> DataFrame:
     lo_c = F.lit(lo).cast("timestamp_ntz")
     hi_c = F.lit(hi).cast("timestamp_ntz")
     return bars.where((F.col(L.DATETIME) >= lo_c) & (F.col(L.DATETIME) < hi_c))
-
-
-def slice_bounds(first: str, last: str, months: int = 3) -> list[tuple[str, str]]:
-    """Consecutive half-open slices of ``months`` months from ``first`` covering ``last``.
-
-    Used to read very large tables slice by slice; the union of the slices is
-    exactly the rows with a non-NULL time.
-    """
-    import calendar
-    import datetime as _dt
-
-    start = _dt.datetime.fromisoformat(str(first))
-    end = _dt.datetime.fromisoformat(str(last))
-    out = []
-    k = 0
-    lo = start
-    while lo <= end:
-        k += 1
-        y, m = divmod(start.month - 1 + months * k, 12)
-        year, month = start.year + y, m + 1
-        day = min(start.day, calendar.monthrange(year, month)[1])
-        hi = start.replace(year=year, month=month, day=day)
-        out.append((lo.isoformat(sep=" "), hi.isoformat(sep=" ")))
-        lo = hi
-    return out

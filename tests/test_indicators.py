@@ -7,7 +7,6 @@ import math
 import pytest
 
 from candela.operators import indicators as I
-from candela.plans.signal_run import SLICE_ABOVE_BYTES_CONF
 from candela.sources.bars import bar_series, read_bars
 
 
@@ -50,21 +49,12 @@ def close_enough(got, want):
     return abs(got - want) <= 1e-12 * max(1.0, abs(want))
 
 
-@pytest.mark.parametrize("threshold,chunk_days", [(None, 3650), ("0", 30)])
-def test_ema_and_rsi_match_sequential(spark, sf001, threshold, chunk_days):
-    old = spark.conf.get(SLICE_ABOVE_BYTES_CONF, None)
-    if threshold is not None:
-        spark.conf.set(SLICE_ABOVE_BYTES_CONF, threshold)
-    try:
-        series = bar_series(read_bars(spark, sf001, "1d"), ["close_price"])
-        expected = brute_force(series.toPandas())
-        ema = I.ema_from_close(series, (12, 26), chunk_days).collect()
-        rsi = I.wilder_rsi_from_close(series, 14, chunk_days).collect()
-    finally:
-        if old is None:
-            spark.conf.unset(SLICE_ABOVE_BYTES_CONF)
-        else:
-            spark.conf.set(SLICE_ABOVE_BYTES_CONF, old)
+@pytest.mark.parametrize("chunk_days", [None, 3650, 30])
+def test_ema_and_rsi_match_sequential(spark, sf001, chunk_days):
+    series = bar_series(read_bars(spark, sf001, "1d"), ["close_price"])
+    expected = brute_force(series.toPandas())
+    ema = I.ema_from_close(series, (12, 26), chunk_days).collect()
+    rsi = I.wilder_rsi_from_close(series, 14, chunk_days).collect()
     assert len(ema) == len(rsi) == len(expected)
     for r in ema:
         e = expected[(r.symbol, r.datetime)]
@@ -76,11 +66,7 @@ def test_ema_and_rsi_match_sequential(spark, sf001, threshold, chunk_days):
 def test_indicator_paths_agree(spark, sf0001):
     series = bar_series(read_bars(spark, sf0001, "1d"), ["high_price", "low_price", "close_price", "volume"])
     whole = I.indicators_from_bars(series, None).toPandas().sort_values(["symbol", "datetime"])
-    spark.conf.set(SLICE_ABOVE_BYTES_CONF, "0")
-    try:
-        sliced = I.indicators_from_bars(series, 30).toPandas().sort_values(["symbol", "datetime"])
-    finally:
-        spark.conf.unset(SLICE_ABOVE_BYTES_CONF)
+    sliced = I.indicators_from_bars(series, 30).toPandas().sort_values(["symbol", "datetime"])
     assert len(whole) == len(sliced) == series.count()
     for col in ["ma5", "ma20", "bb_upper", "ema12", "ema26", "dif", "macd", "rsi_14", "k_value", "d_value",
                 "cci", "willr", "mom"]:
