@@ -155,6 +155,13 @@ def all_period_signal_run(spark: SparkSession, data_dir: str, warehouse: str | N
     return out.select("period", *L.STORED_COLUMNS)
 
 
+def one_series_per_symbol(rows: DataFrame, market_filter: str) -> DataFrame:
+    """One row per (symbol, datetime): that of the series without a market filter, else of the first filter by name."""
+    values = [c for c in L.STORED_COLUMNS if c not in (L.SYMBOL, L.DATETIME)]
+    chosen = rows.groupBy(L.SYMBOL, L.DATETIME).agg(F.min_by(F.struct(*values), market_filter).alias("_row"))
+    return chosen.select(L.SYMBOL, L.DATETIME, "_row.*").select(*L.STORED_COLUMNS)
+
+
 def watchlist_signal_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Analyse the symbols each watchlist names, on the period table and market it selects.
 
@@ -180,7 +187,7 @@ def watchlist_signal_run(spark: SparkSession, data_dir: str, warehouse: str | No
         table = SignalTable(spark, f"{root}/watchlists", signal_table_name(source))
         table.create_if_absent()
         staged = table.stage(frame.select("_mf", *L.STORED_COLUMNS), conform=False)
-        table.upsert_staged(staged.drop("_mf").dropDuplicates([L.SYMBOL, L.DATETIME]))
+        table.upsert_staged(one_series_per_symbol(staged, "_mf"))
         per_wl = req.where(F.col("period") == F.lit(period)).select("watchlist_id", L.SYMBOL, "_mf")
         part = per_wl.join(staged, [L.SYMBOL, "_mf"]).select("watchlist_id", *L.STORED_COLUMNS)
         out = part if out is None else out.unionByName(part)

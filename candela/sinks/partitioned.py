@@ -3,8 +3,9 @@
 Incremental jobs change a few months of a large table per batch. Each batch
 writes the full new content of the touched month partitions to a staging
 folder, then replaces exactly those partitions (dynamic partition overwrite);
-untouched months are never read or written. Re-running a batch writes the
-same partitions again, so a replay after a failure is harmless.
+untouched months are never read or written. A batch that is replayed after a
+failure goes on with the staged copies its first attempt completed, so months
+that were being replaced at that moment are written whole again.
 """
 
 from __future__ import annotations
@@ -37,22 +38,30 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def touched(table: DataFrame, months: DataFrame) -> DataFrame:
-    """Rows of ``table`` in the months listed in ``months`` (partition-pruned at run time)."""
-    return table.join(months.select(MONTH).distinct(), MONTH, "left_semi")
+    """Rows of ``table`` in the months listed in ``months``; only their folders are read."""
+    names = [row[0] for row in months.select(MONTH).distinct().collect()]
+    return table.where(F.col(MONTH).isin(names))
+
+
+def staged_once(content: DataFrame, staging: str) -> DataFrame:
+    """``content`` written to ``staging`` and read back; a copy that an earlier attempt completed is kept.
+
+    An attempt that stops while it replaces a table leaves that table incomplete. The next one
+    must not derive the content from it again, but finish with the copy made before.
+    """
+    spark = content.sparkSession
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        content.write.mode("overwrite").parquet(staging)
+    return spark.read.schema(content.schema).parquet(staging)
 
 
 def replace_partitions(content: DataFrame, path: str, staging: str) -> None:
     """Replace the month partitions present in ``content`` with it; others stay."""
-    spark = content.sparkSession
-    content.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(content.schema).parquet(staging)
-    (staged.repartition(MONTH).write.mode("overwrite")
+    (staged_once(content, staging).repartition(MONTH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
 
 
 def replace_table(content: DataFrame, path: str, staging: str) -> None:
     """Replace a small unpartitioned table with ``content`` (staged first)."""
-    spark = content.sparkSession
-    content.write.mode("overwrite").parquet(staging)
-    spark.read.schema(content.schema).parquet(staging).write.mode("overwrite").parquet(path)
+    staged_once(content, staging).write.mode("overwrite").parquet(path)

@@ -22,12 +22,10 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
-from candela.functions.exprs import time_chunk
-from candela.operators.series import DEFAULT_CHUNK_DAYS
 from candela.sinks.storage import list_children, path_exists
 from candela.sources.bars import signal_table_schema
 
@@ -85,36 +83,13 @@ def check_unique_keys(df: DataFrame, key: list[str] = KEY) -> None:
                          f"{dup_count} repeated keys")
 
 
-def assign_new_ids(rows: DataFrame, base_id: int, chunk_days: int = DEFAULT_CHUNK_DAYS["1m"],
-                   id_col: str = L.SIGNAL_ID) -> DataFrame:
-    """Give ``rows`` ids ``base_id + 1, base_id + 2, ...`` in (symbol, datetime) order.
+def assign_new_ids(rows: DataFrame, base_id: int, id_col: str = L.SIGNAL_ID) -> DataFrame:
+    """Give ``rows`` unique ids above ``base_id``.
 
-    Positions are built per (symbol, calendar slice): per-slice counts, then
-    running sums per symbol and over symbol totals. Only those small tables
-    are ordered globally; the rows are numbered inside their slice, so a large
-    symbol is spread over many tasks.
+    Each partition numbers its own rows, so nothing is shuffled or ordered. The
+    ids hold once the result is written; until then a rerun may deal them anew.
     """
-    with_chunk = rows.withColumn("_id_chunk", time_chunk(L.DATETIME, chunk_days))
-    counts = with_chunk.groupBy(L.SYMBOL, "_id_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    per_symbol = counts.groupBy(L.SYMBOL).agg(F.sum("_n").alias("_sym_n"))
-    # One row per symbol: a global running sum over symbol totals.
-    sym_offsets = per_symbol.withColumn(
-        "_sym_before",
-        F.coalesce(F.sum("_sym_n").over(Window.orderBy(L.SYMBOL).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
-    ).select(L.SYMBOL, "_sym_before")
-    chunk_offsets = counts.withColumn(
-        "_chunk_before",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(L.SYMBOL).orderBy("_id_chunk")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).join(sym_offsets, L.SYMBOL).select(
-        L.SYMBOL, "_id_chunk", (F.col("_sym_before") + F.col("_chunk_before")).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy(L.SYMBOL, "_id_chunk").orderBy(L.DATETIME))
-    return (
-        with_chunk.join(chunk_offsets, [L.SYMBOL, "_id_chunk"])
-        .withColumn(id_col, (F.lit(base_id) + F.col("_offset") + local).cast("long"))
-        .drop("_id_chunk", "_offset")
-    )
+    return rows.withColumn(id_col, F.lit(base_id + 1).cast("long") + F.monotonically_increasing_id())
 
 
 def merge_signals(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -199,7 +174,7 @@ class SignalTable:
         (conform_signals(rows) if conform else rows).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def upsert_staged(self, staged: DataFrame, id_chunk_days: int = DEFAULT_CHUNK_DAYS["1m"]) -> DataFrame:
+    def upsert_staged(self, staged: DataFrame) -> DataFrame:
         """Merge staged rows (the 21 stored columns) into the table; returns the new version.
 
         Re-applying the same rows writes a version equal to the previous one;
@@ -211,11 +186,11 @@ class SignalTable:
         target = self.read()
         if target.isEmpty():
             # First load: every row is new; no join against an empty target.
-            merged = assign_new_ids(staged.select(*L.STORED_COLUMNS), 0, id_chunk_days)
+            merged = assign_new_ids(staged.select(*L.STORED_COLUMNS), 0)
         else:
             base = target.agg(F.max(L.SIGNAL_ID).alias("m")).first()["m"] or 0
             kept, inserted = merge_signals(target, staged)
-            new_rows = assign_new_ids(inserted, int(base), id_chunk_days)
+            new_rows = assign_new_ids(inserted, int(base))
             merged = kept.unionByName(new_rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS))
         merged = merged.select(L.SIGNAL_ID, *L.STORED_COLUMNS)
         self._write_version(merged)

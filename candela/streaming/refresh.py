@@ -15,9 +15,9 @@ Streaming reads them in micro-batches and hands each batch to
 4. refreshes two small derived tables: each symbol's latest row and per-day
    counts of each trade class (only the touched symbols and days).
 
-The streaming checkpoint records which files were consumed. Every step is
-idempotent (a replayed batch merges the same rows again), so after a stop the
-stream resumes without lost or repeated rows. No watermark is used: a late
+The streaming checkpoint records which files were consumed. A batch that stopped
+halfway is replayed from the staged copies it had completed, so the stream
+resumes without lost or repeated rows, wherever it stopped. No watermark is used: a late
 bar is never dropped.
 """
 
@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from candela.functions import labels as L
 from candela.operators import reports
@@ -38,6 +39,7 @@ from candela.sinks.partitioned import (
     read_partitioned,
     replace_partitions,
     replace_table,
+    staged_once,
     touched,
 )
 from candela.sinks.signal_table import assign_new_ids, merge_signals
@@ -71,15 +73,18 @@ class StreamTables:
     def counts(self) -> str:
         return f"{self.root}/signal_counts_{self.period}"
 
-    def staging(self, batch_id: int, what: str) -> str:
-        return f"{self.root}/_staging/{batch_id:09d}/{what}"
-
 
 class SignalRefresh:
-    """``foreachBatch`` handler that folds a batch of bar deliveries into the tables."""
+    """``foreachBatch`` handler that folds a batch of bar deliveries into the tables.
+
+    ``staging`` holds each batch's staged copies and must live and end with the stream's
+    checkpoint, since both go by batch numbers.
+    """
 
-    def __init__(self, tables: StreamTables, signals: bool = True, latest: bool = True, counts: bool = True):
+    def __init__(self, tables: StreamTables, staging: str, signals: bool = True, latest: bool = True,
+                 counts: bool = True):
         self.tables = tables
+        self.staging = staging
         self.signals = signals
         self.latest = latest
         self.counts = counts
@@ -102,7 +107,7 @@ class SignalRefresh:
         existing = touched(read_partitioned(spark, t.bars, schema), months)
         incoming_raw = batch.where(F.col(L.DATETIME).isNotNull())
         merged = current_deliveries(existing.drop(MONTH).unionByName(incoming_raw)).withColumn(MONTH, bar_month())
-        replace_partitions(merged, t.bars, t.staging(batch_id, "bars"))
+        replace_partitions(merged, t.bars, self._staged(batch_id, "bars"))
         if not self.signals:
             return
 
@@ -128,7 +133,7 @@ class SignalRefresh:
         kept, inserted = merge_signals(touched(table, fresh_months).drop(MONTH), fresh)
         new_rows = assign_new_ids(inserted, int(base))
         content = kept.unionByName(new_rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS)).withColumn(MONTH, bar_month())
-        replace_partitions(content, t.signals, t.staging(batch_id, "signals"))
+        replace_partitions(content, t.signals, self._staged(batch_id, "signals"))
 
         # 5. Derived tables: latest row per touched symbol, counts per touched day.
         signals_now = read_partitioned(spark, t.signals, sig_schema).drop(MONTH)
@@ -141,10 +146,10 @@ class SignalRefresh:
         t = self.tables
         latest_new = reports.latest_row_per_key(
             signals_now.join(since.select(L.SYMBOL), L.SYMBOL, "left_semi"), LATEST_COLUMNS)
-        latest_old = self._read_small(spark, t.latest)
+        latest_old = self._read_small(spark, t.latest, latest_new.schema)
         if latest_old is not None:
             latest_new = latest_old.join(since.select(L.SYMBOL), L.SYMBOL, "left_anti").unionByName(latest_new)
-        replace_table(latest_new.select(*LATEST_COLUMNS), t.latest, t.staging(batch_id, "latest"))
+        replace_table(latest_new.select(*LATEST_COLUMNS), t.latest, self._staged(batch_id, "latest"))
 
     def _refresh_counts(self, spark: SparkSession, signals_now: DataFrame, fresh: DataFrame, batch_id: int) -> None:
         t = self.tables
@@ -154,22 +159,23 @@ class SignalRefresh:
             .join(days, "trade_date", "left_semi")
         )
         counts_new = reports.class_counts_per_day(day_rows)
-        counts_old = self._read_small(spark, t.counts)
+        counts_old = self._read_small(spark, t.counts, counts_new.schema)
         if counts_old is not None:
             counts_new = counts_old.join(days, "trade_date", "left_anti").unionByName(counts_new)
         replace_table(counts_new.select("trade_date", L.TRADE_SIGNAL, "bars"), t.counts,
-                      t.staging(batch_id, "counts"))
+                      self._staged(batch_id, "counts"))
 
     def _stage(self, df: DataFrame, batch_id: int, what: str) -> DataFrame:
-        path = self.tables.staging(batch_id, what)
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        return staged_once(df, self._staged(batch_id, what))
+
+    def _staged(self, batch_id: int, what: str) -> str:
+        return f"{self.staging}/{batch_id:09d}/{what}"
 
     @staticmethod
-    def _read_small(spark: SparkSession, path: str) -> DataFrame | None:
+    def _read_small(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
         if not path_exists(spark, path):
             return None
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
 
 
 def start_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str, *, period: str = "1m",
@@ -190,8 +196,8 @@ def start_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str,
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    writer = stream.writeStream.foreachBatch(SignalRefresh(StreamTables(root, period), signals, latest, counts)).option(
-        "checkpointLocation", checkpoint)
+    refresh = SignalRefresh(StreamTables(root, period), f"{checkpoint}/staged", signals, latest, counts)
+    writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

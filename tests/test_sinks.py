@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
+from candela.plans.signal_jobs import one_series_per_symbol
 from candela.plans.signal_run import analyze_bars, stored_rows
 from candela.sinks.csv_export import export_csv, export_csv_by_symbol
 from candela.sinks.signal_table import SignalTable, change_summary, signal_table_name
@@ -102,3 +103,14 @@ def test_csv_round_trip_and_symbol_outputs(spark):
     part = sorted(glob.glob(f"{out}/all/part-*.csv"))[0]
     with open(part, encoding="utf-8") as fh:
         assert fh.readline().startswith("\ufeffsymbol,datetime,")
+
+
+def test_watchlist_series_without_a_market_filter_is_stored_first(spark):
+    t1, t2 = (dt.datetime(2024, 1, d) for d in (1, 2))
+    rows = [("us", t1, 1.0), ("", t1, 2.0), ("tw", t1, 3.0), ("us", t2, 4.0), ("tw", t2, 5.0)]
+    series = None
+    for market, when, close in rows:
+        part = frame(spark, [stored_row("A", when, close)]).withColumn("market_filter", F.lit(market))
+        series = part if series is None else series.unionByName(part)
+    stored = one_series_per_symbol(series, "market_filter").collect()
+    assert {r[L.DATETIME]: r["close_price"] for r in stored} == {t1: 2.0, t2: 5.0} and len(stored) == 2
