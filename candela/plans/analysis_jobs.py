@@ -19,7 +19,7 @@ from candela.operators.scoring import (
     class_counts_under_weight_sets,
     score_under_weight_sets,
 )
-from candela.plans.signal_run import analyze_bars, clean_series, label_series, stored_rows
+from candela.plans.signal_run import analyze_bars, clean_series, label_series
 from candela.sources.bars import (
     WATCHLISTS_SCHEMA,
     WEIGHT_SETS_SCHEMA,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candela.functions import labels as L
 from candela.operators.rules import DEFAULT_PARAMS, RuleParams, add_labels
 from candela.operators.scoring import ExtraRule, add_scores
-from candela.operators.series import CHUNK, DEFAULT_CHUNK_DAYS, windowed_over_chunks
+from candela.operators.series import DEFAULT_CHUNK_DAYS, windowed_over_chunks
 from candela.sources.bars import bar_series
 
 AUTO = "auto"
