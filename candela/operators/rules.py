@@ -46,6 +46,14 @@ class RuleParams:
     willr_overbought: float = -20.0
     willr_oversold: float = -80.0
     # Columns that hold the indicators.
+    ma_short_column: str = "ma5"
+    ma_long_column: str = "ma20"
+    upper_band_column: str = "bb_upper"
+    lower_band_column: str = "bb_lower"
+    dif_column: str = "dif"
+    macd_column: str = "macd"
+    ema_short_column: str = "ema12"
+    ema_long_column: str = "ema26"
     rsi_column: str = "rsi_14"
     k_column: str = "k_value"
     d_column: str = "d_value"
@@ -62,37 +70,38 @@ class RuleParams:
 DEFAULT_PARAMS = RuleParams()
 
 
-def ma_cross(w: WindowSpec) -> Column:
+def ma_cross(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
     return first_match([
-        (crossed_down("ma5", "ma20", w), L.MA_BREAK_BELOW),
-        (crossed_up("ma5", "ma20", w), L.MA_BREAK_ABOVE),
+        (crossed_down(p.ma_short_column, p.ma_long_column, w), L.MA_BREAK_BELOW),
+        (crossed_up(p.ma_short_column, p.ma_long_column, w), L.MA_BREAK_ABOVE),
     ])
 
 
-def bollinger_break(w: WindowSpec | None = None) -> Column:
+def bollinger_break(w: WindowSpec | None = None, p: RuleParams = DEFAULT_PARAMS) -> Column:
     close = F.col("close_price")
     return first_match([
-        (close < F.col("bb_lower"), L.BB_BELOW_LOWER),
-        (close > F.col("bb_upper"), L.BB_ABOVE_UPPER),
+        (close < F.col(p.lower_band_column), L.BB_BELOW_LOWER),
+        (close > F.col(p.upper_band_column), L.BB_ABOVE_UPPER),
     ])
 
 
-def macd_cross(w: WindowSpec) -> Column:
+def macd_cross(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
     return first_match([
-        (crossed_down("dif", "macd", w), L.MACD_DEATH_CROSS),
-        (crossed_up("dif", "macd", w), L.MACD_GOLDEN_CROSS),
+        (crossed_down(p.dif_column, p.macd_column, w), L.MACD_DEATH_CROSS),
+        (crossed_up(p.dif_column, p.macd_column, w), L.MACD_GOLDEN_CROSS),
     ])
 
 
-def trend(w: WindowSpec | None = None) -> Column:
+def trend(w: WindowSpec | None = None, p: RuleParams = DEFAULT_PARAMS) -> Column:
     # Equal, NULL or NaN inputs all count as bearish: this label is never ''.
-    return first_match([(F.col("close_price") > F.col("ma20"), L.TREND_BULLISH)], default=L.TREND_BEARISH)
+    above = F.col("close_price") > F.col(p.ma_long_column)
+    return first_match([(above, L.TREND_BULLISH)], default=L.TREND_BEARISH)
 
 
 def macd_divergence(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
     n = p.divergence_lookback
     prior = w.rowsBetween(-n, -1)
-    close, dif = F.col("close_price"), F.col("dif")
+    close, dif = F.col("close_price"), F.col(p.dif_column)
     full = (F.count(close).over(prior) == n) & (F.count(dif).over(prior) == n)
     return first_match([
         (full & (close > F.max(close).over(prior)) & (dif < F.max(dif).over(prior)), L.DIV_TOP),
@@ -145,8 +154,8 @@ def support_resistance(w: WindowSpec | None = None, p: RuleParams = DEFAULT_PARA
     close = F.col("close_price")
     # Support is tested first, so it wins when narrow bands make both true.
     return first_match([
-        (close <= F.col("bb_lower") * p.sr_support_factor, L.SR_NEAR_SUPPORT),
-        (close >= F.col("bb_upper") * p.sr_resistance_factor, L.SR_NEAR_RESISTANCE),
+        (close <= F.col(p.lower_band_column) * p.sr_support_factor, L.SR_NEAR_SUPPORT),
+        (close >= F.col(p.upper_band_column) * p.sr_resistance_factor, L.SR_NEAR_RESISTANCE),
     ])
 
 
@@ -156,10 +165,10 @@ def volume_spike(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
     return first_match([(vol > mean * p.volume_threshold, L.VOLUME_SPIKE)])
 
 
-def ema_cross(w: WindowSpec) -> Column:
+def ema_cross(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
     return first_match([
-        (crossed_down("ema12", "ema26", w), L.EMA_DEATH_CROSS),
-        (crossed_up("ema12", "ema26", w), L.EMA_GOLDEN_CROSS),
+        (crossed_down(p.ema_short_column, p.ema_long_column, w), L.EMA_DEATH_CROSS),
+        (crossed_up(p.ema_short_column, p.ema_long_column, w), L.EMA_GOLDEN_CROSS),
     ])
 
 
@@ -192,17 +201,17 @@ def momentum_turn(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> Column:
 def rule_columns(w: WindowSpec, p: RuleParams = DEFAULT_PARAMS) -> dict[str, Column]:
     """All 14 label columns, in rule order."""
     return {
-        L.MA_CROSS: ma_cross(w),
-        L.BB_SIGNAL: bollinger_break(w),
-        L.MACD_CROSS: macd_cross(w),
-        L.TREND: trend(w),
+        L.MA_CROSS: ma_cross(w, p),
+        L.BB_SIGNAL: bollinger_break(w, p),
+        L.MACD_CROSS: macd_cross(w, p),
+        L.TREND: trend(w, p),
         L.MACD_DIV: macd_divergence(w, p),
         L.ANOMALY: return_anomaly(w, p),
         L.RSI_SIGNAL: rsi_zone(w, p),
         L.KD_SIGNAL: kd_signal(w, p),
         L.SR_SIGNAL: support_resistance(w, p),
         L.VOLUME_ANOMALY: volume_spike(w, p),
-        L.EMA_CROSS: ema_cross(w),
+        L.EMA_CROSS: ema_cross(w, p),
         L.CCI_SIGNAL: cci_signal(w, p),
         L.WILLR_SIGNAL: willr_zone(w, p),
         L.MOM_SIGNAL: momentum_turn(w, p),

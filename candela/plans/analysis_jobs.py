@@ -19,6 +19,7 @@ from candela.operators.scoring import (
     class_counts_under_weight_sets,
     score_under_weight_sets,
 )
+from candela.plans.signal_jobs import for_watchlists, requested_signals
 from candela.plans.signal_run import analyze_bars, clean_series, label_series
 from candela.sources.bars import (
     WATCHLISTS_SCHEMA,
@@ -27,7 +28,7 @@ from candela.sources.bars import (
     read_bars,
     read_table,
 )
-from candela.sources.watchlists import symbol_presence
+from candela.sources.watchlists import requested_symbols, symbol_presence
 
 
 def daily_series(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -187,29 +188,35 @@ def distinct_signal_symbols_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per watchlist: symbols requested and found, and how many of their bars signal."""
-    from candela.plans.signal_jobs import watchlist_signal_run
+    """Per watchlist: symbols requested and found, and how many of their bars signal.
 
+    Bars are counted per symbol and market first; only those counts meet the requests.
+    """
     wl = read_table(spark, data_dir, "watchlists", WATCHLISTS_SCHEMA)
     presence = symbol_presence(wl, {p: read_bars(spark, data_dir, p) for p in L.PERIOD_TABLES})
-    req = presence.groupBy("watchlist_id").agg(
+    found = presence.groupBy("watchlist_id").agg(
         F.count(F.lit(1)).alias("requested"),
         F.count(F.when(F.col("present"), 1)).alias("found"),
     )
-    runs = watchlist_signal_run(spark, data_dir).groupBy("watchlist_id").agg(
-        F.count(F.lit(1)).alias("bars"),
-        F.count(F.when(reports.has_signal(), 1)).alias("signal_bars"),
-        F.count(F.when(reports.is_buy(), 1)).alias("buy_bars"),
-        F.count(F.when(reports.is_sell(), 1)).alias("sell_bars"),
-    )
-    out = wl.select("watchlist_id").join(req, "watchlist_id", "left").join(runs, "watchlist_id", "left")
+    requests = requested_symbols(wl)
+    runs = None
+    for period in L.PERIOD_TABLES:
+        counts = requested_signals(spark, data_dir, requests, period).groupBy(L.SYMBOL, L.MARKET).agg(
+            F.count(F.lit(1)).alias("bars"),
+            F.count(F.when(reports.has_signal(), 1)).alias("signal_bars"),
+            F.count(F.when(reports.is_buy(), 1)).alias("buy_bars"),
+            F.count(F.when(reports.is_sell(), 1)).alias("sell_bars"),
+        )
+        part = for_watchlists(requests, counts, period)
+        runs = part if runs is None else runs.unionByName(part)
+    counted = ["bars", "signal_bars", "buy_bars", "sell_bars"]
+    runs = runs.groupBy("watchlist_id").agg(*[F.sum(c).alias(c) for c in counted])
+    out = wl.select("watchlist_id").join(found, "watchlist_id", "left").join(runs, "watchlist_id", "left")
     return out.select("watchlist_id", *[
-        F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-        for c in ["requested", "found", "bars", "signal_bars", "buy_bars", "sell_bars"]
+        F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["requested", "found", *counted]
     ])
 
 
-
 def ema_from_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12- and 26-bar exponential averages of each daily series, recomputed from its closes."""
     return indicators.ema_from_close(daily_series(spark, data_dir, columns=["close_price"]), (12, 26))

@@ -436,55 +436,11 @@ WATCHLIST_PARSE = f"""WITH p AS (
 SELECT watchlist_id, unnest(generate_series(1, len(items)))::INTEGER AS position, unnest(items) AS symbol
 FROM p WHERE len(items) > 0"""
 
-# Name of each query -> its reference statement.
-STATEMENTS = {
-    "ma_cross": MA_CROSS,
-    "bollinger_break": BOLLINGER_BREAK,
-    "macd_cross": MACD_CROSS,
-    "trend": TREND,
-    "macd_divergence": MACD_DIVERGENCE,
-    "return_anomaly": RETURN_ANOMALY,
-    "rsi_zone": RSI_ZONE,
-    "kd_signal": KD_SIGNAL,
-    "support_resistance": SUPPORT_RESISTANCE,
-    "volume_spike": VOLUME_SPIKE,
-    "ema_cross": EMA_CROSS,
-    "cci_signal": CCI_SIGNAL,
-    "willr_zone": WILLR_ZONE,
-    "momentum_turn": MOMENTUM_TURN,
-    "trade_scoring": TRADE_SCORING,
-    "custom_rule_scoring": CUSTOM_RULE_SCORING,
-    "threshold_sweep": THRESHOLD_SWEEP,
-    "conflicting_scores": CONFLICTING_SCORES,
-    "label_counts": LABEL_COUNTS,
-    "signal_coverage": SIGNAL_COVERAGE,
-    "signal_distribution": SIGNAL_DISTRIBUTION,
-    "signal_coverage_by_period": SIGNAL_COVERAGE_BY_PERIOD,
-    "market_signal_distribution": MARKET_SIGNAL_DISTRIBUTION,
-    "latest_signals": LATEST_SIGNALS,
-    "daily_signal_counts": DAILY_SIGNAL_COUNTS,
-    "latest_signal_per_symbol": LATEST_SIGNAL_PER_SYMBOL,
-    "daily_signal_run": DAILY_SIGNAL_RUN,
-    "hourly_signal_run": HOURLY_SIGNAL_RUN,
-    "minute_signal_run": MINUTE_SIGNAL_RUN,
-    "market_signal_run": MARKET_SIGNAL_RUN,
-    "range_signals": RANGE_SIGNALS,
-    "hourly_time_parse": HOURLY_TIME_PARSE,
-    "table_profile": TABLE_PROFILE,
-    "time_range_scan": TIME_RANGE_SCAN,
-    "bar_dedup": BAR_DEDUP,
-    "bar_order": BAR_ORDER,
-    "export_name_collisions": EXPORT_NAME_COLLISIONS,
-    "instrument_coverage": INSTRUMENT_COVERAGE,
-    "strength_stats": STRENGTH_STATS,
-    "overall_summary": OVERALL_SUMMARY,
-    "custom_weight_scoring": CUSTOM_WEIGHT_SCORING,
-    "weight_set_comparison": WEIGHT_SET_COMPARISON,
-    "upsert_change_summary": UPSERT_CHANGE_SUMMARY,
-    "signal_history_audit": SIGNAL_HISTORY_AUDIT,
-    "bar_quality_profile": BAR_QUALITY_PROFILE,
-    "bar_validation": BAR_VALIDATION,
-    "all_period_signal_run": ALL_PERIOD_SIGNAL_RUN,
-    "late_bar_recompute": LATE_BAR_RECOMPUTE,
-    "watchlist_parse": WATCHLIST_PARSE,
-}
+# Signals of the symbols each watchlist names, in its market.
+_REQUESTS = "SELECT DISTINCT watchlist_id, symbol FROM (" + WATCHLIST_PARSE + ")"
+WATCHLIST_SIGNAL_RUN = "\nUNION ALL\n".join(
+    "SELECT * FROM (" + signals_sql(table, text_time=(table == "bars_1h"))
+    + f"SELECT r.watchlist_id, {', '.join('s.' + c for c in L.STORED_COLUMNS)} FROM scored s "
+    f"JOIN ({_REQUESTS}) r ON r.symbol = s.symbol JOIN watchlists w ON w.watchlist_id = r.watchlist_id "
+    f"WHERE w.period = '{period}' AND (w.market IS NULL OR w.market = s.market))"
+    for period, table in (("1d", "bars_1d"), ("1h", "bars_1h"), ("1m", "bars_1m")))

@@ -18,12 +18,11 @@ from candela.functions import labels as L
 from candela.operators import reports
 from candela.operators.quality import rejected_deliveries
 from candela.operators.series import CHUNK
-from candela.plans.signal_run import analyze_bars, as_of, signal_frame, stored_rows
+from candela.plans.signal_run import analyze_bars, as_of, stored_rows
 from candela.sinks.csv_export import export_csv, export_csv_by_symbol, wide_columns
 from candela.sinks.signal_table import SignalTable, change_summary, signal_table_name
 from candela.sinks.storage import new_run_folder
 from candela.sources.bars import (
-    bar_series,
     read_bars,
     read_table,
     signal_table_schema,
@@ -155,41 +154,43 @@ def all_period_signal_run(spark: SparkSession, data_dir: str, warehouse: str | N
     return out.select("period", *L.STORED_COLUMNS)
 
 
-def one_series_per_symbol(rows: DataFrame, market_filter: str) -> DataFrame:
-    """One row per (symbol, datetime): that of the series without a market filter, else of the first filter by name."""
-    values = [c for c in L.STORED_COLUMNS if c not in (L.SYMBOL, L.DATETIME)]
-    chosen = rows.groupBy(L.SYMBOL, L.DATETIME).agg(F.min_by(F.struct(*values), market_filter).alias("_row"))
-    return chosen.select(L.SYMBOL, L.DATETIME, "_row.*").select(*L.STORED_COLUMNS)
+def requested_signals(spark: SparkSession, data_dir: str, requests: DataFrame, period: str) -> DataFrame:
+    """Signal rows, with their market, of every symbol that a watchlist of ``period`` names.
+
+    Each symbol is analysed once, over its full history, however many watchlists ask for it.
+    """
+    wanted = requests.where(F.col("period") == F.lit(period)).select(L.SYMBOL).distinct()
+    bars = read_bars(spark, data_dir, period).join(wanted, L.SYMBOL, "left_semi")
+    return analyze_bars(bars, period, columns=[L.MARKET] + L.RULE_INPUT_COLUMNS)
+
+
+def for_watchlists(requests: DataFrame, rows: DataFrame, period: str) -> DataFrame:
+    """``rows`` (with symbol and market) once for each watchlist of ``period`` that asks for them.
+
+    A watchlist's market selects rows; one without a market takes every row of its symbols.
+    """
+    asked = requests.where(F.col("period") == F.lit(period)).select("watchlist_id", L.SYMBOL, "wl_market")
+    return asked.join(rows, L.SYMBOL).where(
+        F.col("wl_market").isNull() | (F.col("wl_market") == F.col(L.MARKET)))
 
 
 def watchlist_signal_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Analyse the symbols each watchlist names, on the period table and market it selects.
 
-    Requests are resolved once per (period, symbol, market filter): that is the
-    series key, so a symbol asked for by many watchlists is analysed once, and
-    the results are joined back to every watchlist that asked. Symbols without
-    bars give no rows (see ``symbol_presence``). Results are upserted into each
-    period's table.
+    A bar has the same labels and scores in every watchlist of a period, and the
+    period's signal table holds it once. Symbols without bars give no rows (see
+    ``symbol_presence``).
     """
     root = _default_warehouse(spark, warehouse)
-    wl = read_table(spark, data_dir, "watchlists", WATCHLISTS_SCHEMA)
-    req = requested_symbols(wl).withColumn("_mf", F.coalesce(F.col("wl_market"), F.lit("")))
+    requests = requested_symbols(read_table(spark, data_dir, "watchlists", WATCHLISTS_SCHEMA))
     out = None
     for period, source in L.PERIOD_TABLES.items():
-        wanted = req.where(F.col("period") == F.lit(period)).select(L.SYMBOL, "wl_market", "_mf").distinct()
-        bars = read_bars(spark, data_dir, period)
-        scoped = bars.join(
-            wanted,
-            (bars[L.SYMBOL] == wanted[L.SYMBOL])
-            & (wanted["wl_market"].isNull() | (wanted["wl_market"] == bars[L.MARKET])),
-        ).select(bars["*"], wanted["_mf"])
-        frame = signal_frame(bar_series(scoped, key=(L.SYMBOL, "_mf")), period, key=(L.SYMBOL, "_mf"))
         table = SignalTable(spark, f"{root}/watchlists", signal_table_name(source))
         table.create_if_absent()
-        staged = table.stage(frame.select("_mf", *L.STORED_COLUMNS), conform=False)
-        table.upsert_staged(one_series_per_symbol(staged, "_mf"))
-        per_wl = req.where(F.col("period") == F.lit(period)).select("watchlist_id", L.SYMBOL, "_mf")
-        part = per_wl.join(staged, [L.SYMBOL, "_mf"]).select("watchlist_id", *L.STORED_COLUMNS)
+        rows = requested_signals(spark, data_dir, requests, period)
+        staged = table.stage(rows.select(L.MARKET, *L.STORED_COLUMNS), conform=False)
+        table.upsert_staged(staged)
+        part = for_watchlists(requests, staged, period).select("watchlist_id", *L.STORED_COLUMNS)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -4,7 +4,8 @@ The wide layout is every bar column in table order, the 14 labels in rule
 order, then both scores, the class and the strength text. Files carry one
 header row whose first name is preceded by a UTF-8 byte-order mark, so
 spreadsheet tools detect the encoding; empty labels are written as empty
-fields and timestamps as ``yyyy-MM-dd HH:mm:ss``.
+fields and timestamps as ``yyyy-MM-dd HH:mm:ss``, plus the fraction of a
+second where there is one.
 
 Results are read back with an explicit schema: symbol codes stay text
 (``0050`` keeps its zeros) and empty label fields become ``''`` again.
@@ -19,7 +20,6 @@ from pyspark.sql import types as T
 from candela.functions import labels as L
 
 BOM = "\ufeff"  # UTF-8 byte-order mark, written before the first header name
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SYMBOL_DIR = "symbol_dir"
 SCORE_COLUMNS = [L.BUY_SIGNALS, L.SELL_SIGNALS, L.TRADE_SIGNAL, L.SIGNAL_STRENGTH]
 
@@ -34,26 +34,22 @@ def wide_schema(df: DataFrame) -> T.StructType:
 
 def _writer(df: DataFrame):
     first = df.columns[0]
+    # A timestamp as text ends at its seconds, or at the last non-zero digit of their fraction.
+    times = {f.name: F.col(f.name).cast("string") for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
     return (
-        df.withColumnRenamed(first, BOM + first)
+        df.withColumns(times).withColumnRenamed(first, BOM + first)
         .write.option("header", True)
         .option("emptyValue", "")
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", TIME_FORMAT)
-        .option("timestampFormat", TIME_FORMAT)
         .option("encoding", "UTF-8")
     )
 
 
-def read_back(spark, path: str, schema: T.StructType, string_columns: list[str]) -> DataFrame:
+def read_back(spark, path: str, schema: T.StructType, string_columns: list[str], **options: str) -> DataFrame:
     """Read exported CSV with ``schema``; empty text fields come back as ``''``."""
-    df = (
-        spark.read.schema(schema).option("header", True)
-        .option("timestampNTZFormat", TIME_FORMAT).option("timestampFormat", TIME_FORMAT)
-        .option("enforceSchema", True).csv(path)
-    )
+    df = spark.read.schema(schema).options(header=True, enforceSchema=True, **options).csv(path)
     text = set(string_columns)
     return df.select(*[
         F.coalesce(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in schema.fieldNames()
@@ -89,12 +85,4 @@ def export_csv_by_symbol(wide: DataFrame, path: str, num_partitions: int | None
         .sortWithinPartitions(SYMBOL_DIR, L.DATETIME)  # the order a write partitioned by folder needs
     )
     _writer(ordered).partitionBy(SYMBOL_DIR).mode("errorifexists").csv(path)
-    back = (
-        spark.read.schema(schema).option("header", True).option("basePath", path)
-        .option("timestampNTZFormat", TIME_FORMAT).option("timestampFormat", TIME_FORMAT)
-        .csv(f"{path}/{SYMBOL_DIR}=*")
-    )
-    text = set(_restored_text_columns())
-    return back.select(*[
-        F.coalesce(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in schema.fieldNames()
-    ])
+    return read_back(spark, f"{path}/{SYMBOL_DIR}=*", schema, _restored_text_columns(), basePath=path)

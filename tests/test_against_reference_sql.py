@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from candela.plans import analysis_jobs, feed_jobs, reference_sql, signal_jobs
+from candela.plans import analysis_jobs, feed_jobs, outcome_jobs, outcome_sql, reference_sql, signal_jobs
 from tests.conftest import data_root, normalise
 
 TABLES = ["bars_1d", "bars_1h", "bars_1m", "instruments", "watchlists", "signal_history", "weight_sets"]
@@ -38,6 +38,10 @@ CASES = {
     "all_period_signal_run": (signal_jobs.all_period_signal_run, reference_sql.ALL_PERIOD_SIGNAL_RUN),
     "late_bar_recompute": (signal_jobs.late_bar_recompute, reference_sql.LATE_BAR_RECOMPUTE),
     "watchlist_parse": (feed_jobs.watchlist_parse, reference_sql.WATCHLIST_PARSE),
+    "label_forward_returns": (outcome_jobs.label_forward_returns, outcome_sql.LABEL_FORWARD_RETURNS),
+    "signal_backtest": (outcome_jobs.signal_backtest, outcome_sql.SIGNAL_BACKTEST),
+    "daily_trend_confirmation": (outcome_jobs.daily_trend_confirmation, outcome_sql.DAILY_TREND_CONFIRMATION),
+    "minute_bar_rollup": (outcome_jobs.minute_bar_rollup, outcome_sql.MINUTE_BAR_ROLLUP),
 }
 
 

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
-from candela.plans.signal_jobs import one_series_per_symbol
 from candela.plans.signal_run import analyze_bars, stored_rows
 from candela.sinks.csv_export import export_csv, export_csv_by_symbol
 from candela.sinks.signal_table import SignalTable, change_summary, signal_table_name
@@ -105,12 +104,14 @@ def test_csv_round_trip_and_symbol_outputs(spark):
         assert fh.readline().startswith("\ufeffsymbol,datetime,")
 
 
-def test_watchlist_series_without_a_market_filter_is_stored_first(spark):
-    t1, t2 = (dt.datetime(2024, 1, d) for d in (1, 2))
-    rows = [("us", t1, 1.0), ("", t1, 2.0), ("tw", t1, 3.0), ("us", t2, 4.0), ("tw", t2, 5.0)]
-    series = None
-    for market, when, close in rows:
-        part = frame(spark, [stored_row("A", when, close)]).withColumn("market_filter", F.lit(market))
-        series = part if series is None else series.unionByName(part)
-    stored = one_series_per_symbol(series, "market_filter").collect()
-    assert {r[L.DATETIME]: r["close_price"] for r in stored} == {t1: 2.0, t2: 5.0} and len(stored) == 2
+def test_csv_keeps_fractions_of_a_second_and_outer_white_space(spark):
+    # Made-up symbols with outer white space.
+    rows = [(" AB ", dt.datetime(2024, 1, 1, 9, 0, 0, 250000), 1.0, ""),
+            ("CD\t", dt.datetime(2024, 1, 1, 9, 0, 0, 1), 2.0, ""),
+            ("EF", dt.datetime(2024, 1, 1, 9, 0), 3.0, "")]
+    df = spark.createDataFrame(rows, "symbol string, datetime timestamp_ntz, close_price double, MA_Cross string")
+    out = tempfile.mkdtemp(prefix="candela-csv-")
+    assert sorted(map(tuple, export_csv(df, f"{out}/all").collect())) == sorted(rows)
+    assert sorted(map(tuple, export_csv_by_symbol(df, f"{out}/by_symbol").collect())) == sorted(rows)
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{out}/all/part-*.csv"))
+    assert "2024-01-01 09:00:00.25," in text and "2024-01-01 09:00:00," in text
