@@ -3,25 +3,25 @@
 Window indicators (moving averages, bands, channels, momentum) are built-in
 window aggregates. Exponential averages, Wilder smoothing and KD smoothing are
 recursive: each value depends on the previous one, which no built-in window
-expresses exactly. They are computed as *seeded affine recurrences*
+expresses exactly. They all have the form
 
-    e[seed] = seed value,  e[t] = step(e[t-1], x[t]) = p * e[t-1] + q * x[t]
+    e[seed] = seed value,  e[t] = (1 - alpha) * e[t-1] + alpha * x[t]
 
-without ever putting a whole series in one task:
+and are computed without ever putting a whole series in one task:
 
-1. per (symbol, slice) ``applyInPandas`` summarises the slice as the affine
-   map ``e_out = A * e_in + B`` (``A = p**m``; ``B`` runs the step from 0);
-2. per symbol, a scan over the small per-slice table composes the maps to
-   find the value entering each slice;
-3. per (symbol, slice), the exact step runs again from that entering value.
+1. per (symbol, slice) ``applyInPandas`` gives the slice's response to entering
+   at 0, and the weight ``(1 - alpha) ** rows`` an entering value keeps;
+2. per symbol, a scan over the small per-slice table finds the value entering
+   each slice;
+3. per (symbol, slice), the recurrence runs from that value on.
 
-Each group holds one slice (bounded by its calendar length); only the
-per-slice summaries are gathered per symbol.
+Each group holds one slice (bounded by its calendar length) and is computed by
+pandas' exponential weighting; only the per-slice summaries are gathered per symbol.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -36,31 +36,28 @@ from candela.operators.series import CHUNK, DEFAULT_CHUNK_DAYS, series_position,
 
 @dataclass(frozen=True)
 class Recurrence:
-    """``out[t] = step(out[t-1], x[t])`` from position ``start`` on, seeded by ``seed``."""
+    """``out[t] = (1 - alpha) * out[t-1] + alpha * source[t]`` after position ``start``, seeded by ``seed``.
+
+    Infinite source values are passed over, like missing ones.
+    """
 
     out: str
     source: str
-    decay: float
-    step: Callable[[float, float], float]
+    alpha: float
     seed: str  # column holding the per-series seed (value at position ``start``)
 
 
-# The three functions below run on executors inside applyInPandas. They build
-# closures over plain values only (names, numbers, step lambdas) and pandas,
-# so executors need nothing of this package installed to run them.
+# The functions below run on executors inside applyInPandas. They close over
+# plain values only, so executors need nothing of this package installed.
 
-def _affine_summary(specs: list[tuple], start: int, symbol: str, chunk: str):
+def _slice_response(specs: list[tuple], start: int, symbol: str, chunk: str):
     def summarise(pdf):
-        pdf = pdf.sort_values("_pos")
-        tail = pdf[pdf["_pos"] > start]
-        row = {symbol: pdf[symbol].iloc[0], chunk: int(pdf[chunk].iloc[0]), "_m": len(tail)}
-        for out, source, decay, step, _seed in specs:
-            a, b = 1.0, 0.0
-            for x in tail[source].tolist():
-                a = a * decay
-                b = step(b, x)
-            row[f"_A_{out}"] = a
-            row[f"_B_{out}"] = b
+        tail = pdf[pdf["_pos"] > start].sort_values("_pos")
+        row = {symbol: pdf[symbol].iloc[0], chunk: int(pdf[chunk].iloc[0])}
+        for out, source, alpha, _seed in specs:
+            from_zero = pd.concat([pd.Series([0.0]), tail[source]]).ewm(alpha=alpha, adjust=False).mean()
+            row[f"_A_{out}"] = (1 - alpha) ** len(tail)
+            row[f"_B_{out}"] = from_zero.iloc[-1]
         return pd.DataFrame([row])
     return summarise
 
@@ -68,39 +65,28 @@ def _affine_summary(specs: list[tuple], start: int, symbol: str, chunk: str):
 def _entering_values(specs: list[tuple], symbol: str, chunk: str):
     def scan(pdf):
         pdf = pdf.sort_values(chunk)
-        result = {symbol: pdf[symbol].tolist(), chunk: pdf[chunk].tolist()}
-        for out, _source, _decay, _step, seed in specs:
-            state = pdf[seed].iloc[0]
-            entering = []
-            for a, b in zip(pdf[f"_A_{out}"].tolist(), pdf[f"_B_{out}"].tolist()):
+        result = {symbol: pdf[symbol], chunk: pdf[chunk]}
+        for out, _source, _alpha, seed in specs:
+            state, entering = pdf[seed].iloc[0], []
+            for kept, response in zip(pdf[f"_A_{out}"], pdf[f"_B_{out}"]):  # one step a slice
                 entering.append(state)
-                if state is not None and not pd.isna(state):
-                    state = a * state + b
+                state = kept * state + response
             result[f"_in_{out}"] = entering
         return pd.DataFrame(result)
     return scan
 
 
-def _run_exact(specs: list[tuple], start: int, key_cols: list[str]):
+def _run_slice(specs: list[tuple], start: int, key_cols: list[str]):
     def run(pdf):
-        pdf = pdf.sort_values("_pos")
-        result = {c: pdf[c].tolist() for c in key_cols}
-        pos = pdf["_pos"].tolist()
-        for out, source, _decay, step, seed_col in specs:
-            state = pdf[f"_in_{out}"].iloc[0]
-            seed = pdf[seed_col].iloc[0]
-            vals = []
-            for p_, x in zip(pos, pdf[source].tolist()):
-                if p_ < start:
-                    vals.append(None)
-                    continue
-                if p_ == start:
-                    state = seed
-                elif state is not None and not pd.isna(state):
-                    state = step(state, x)
-                vals.append(None if state is None or pd.isna(state) else float(state))
-            result[out] = vals
-        return pd.DataFrame(result)
+        pdf = pdf.sort_values("_pos", ignore_index=True)
+        result = pdf[key_cols].copy()
+        pos = pdf["_pos"]
+        for out, source, alpha, _seed in specs:
+            entering = pdf[f"_in_{out}"].iloc[0]
+            steps = pdf[source].where(pos > start, entering)  # up to the seed's position the value stays
+            values = pd.concat([pd.Series([entering]), steps]).ewm(alpha=alpha, adjust=False).mean().iloc[1:]
+            result[out] = values.reset_index(drop=True).where(pos >= start)
+        return result
     return run
 
 
@@ -121,13 +107,12 @@ def seeded_recurrences(rows: DataFrame, recs: Sequence[Recurrence], start: int,
     seed_cols = sorted({r.seed for r in recs})
 
     summary_schema = T.StructType(
-        [T.StructField(L.SYMBOL, T.StringType()), T.StructField(CHUNK, T.LongType()),
-         T.StructField("_m", T.LongType())]
+        [T.StructField(L.SYMBOL, T.StringType()), T.StructField(CHUNK, T.LongType())]
         + [T.StructField(f"_{w}_{r.out}", T.DoubleType()) for r in recs for w in ("A", "B")])
-    specs = [(r.out, r.source, r.decay, r.step, r.seed) for r in recs]
+    specs = [(r.out, r.source, r.alpha, r.seed) for r in recs]
     summaries = (
         src.select(L.SYMBOL, CHUNK, "_pos", *value_cols)
-        .groupBy(L.SYMBOL, CHUNK).applyInPandas(_affine_summary(specs, start, L.SYMBOL, CHUNK), summary_schema)
+        .groupBy(L.SYMBOL, CHUNK).applyInPandas(_slice_response(specs, start, L.SYMBOL, CHUNK), summary_schema)
     )
     seeds = rows.select(L.SYMBOL, *seed_cols).distinct()
     entering_schema = T.StructType(
@@ -141,90 +126,10 @@ def seeded_recurrences(rows: DataFrame, recs: Sequence[Recurrence], start: int,
         [rows.schema[c] for c in key_cols] + [T.StructField(r.out, T.DoubleType()) for r in recs])
     return (
         src.join(entering, [L.SYMBOL, CHUNK])
-        .groupBy(L.SYMBOL, CHUNK).applyInPandas(_run_exact(specs, start, key_cols), out_schema)
+        .groupBy(L.SYMBOL, CHUNK).applyInPandas(_run_slice(specs, start, key_cols), out_schema)
     )
 
 
-def _sequential_indicators(want: tuple, symbol: str, order: str):
-    """Per-series pass computing the recursive indicators in row order (runs on executors)."""
-    def run(pdf):
-        pdf = pdf.sort_values(order)
-        close = pdf["close_price"].tolist()
-        n_rows = len(close)
-        res = {symbol: pdf[symbol].tolist(), order: pdf[order].tolist()}
-        isnum = [c is not None and not pd.isna(c) for c in close]
-        if "ema" in want or "macd" in want:
-            for span in (12, 26):
-                a = 2 / (span + 1)
-                e, vals = None, []
-                for c, ok in zip(close, isnum):
-                    if ok:
-                        e = c if e is None else a * c + (1 - a) * e
-                        vals.append(e)
-                    else:
-                        vals.append(None)
-                res[f"ema{span}"] = vals
-        if "rsi" in want:
-            prev, k, gains, losses, ag, al, vals = None, 0, [], [], None, None, []
-            for c, ok in zip(close, isnum):
-                if not ok:
-                    vals.append(None)
-                    continue
-                k += 1
-                if prev is not None:
-                    d = c - prev
-                    g, lo = max(d, 0.0), max(-d, 0.0)
-                    if k <= 15:
-                        gains.append(g)
-                        losses.append(lo)
-                    if k == 15:
-                        ag, al = sum(gains) / 14, sum(losses) / 14
-                    elif k > 15:
-                        ag, al = (13 * ag + g) / 14, (13 * al + lo) / 14
-                prev = c
-                if k >= 15:
-                    vals.append(50.0 if ag == 0 and al == 0 else 100.0 if al == 0 else 100 - 100 / (1 + ag / al))
-                else:
-                    vals.append(None)
-            res["rsi"] = vals
-        if "macd" in want:
-            a = 2 / 10
-            e, vals = None, []
-            for e12, e26 in zip(res["ema12"], res["ema26"]):
-                if e12 is None or e26 is None:
-                    vals.append(None)
-                    continue
-                d = e12 - e26
-                e = d if e is None else a * d + (1 - a) * e
-                vals.append(e)
-            res["macd"] = vals
-        if "kd" in want:
-            rsv = pdf["_rsv"].tolist()
-            k_, d_, ks, ds = 50.0, 50.0, [], []
-            for r in rsv:
-                if r is None or pd.isna(r):
-                    ks.append(None)
-                    ds.append(None)
-                    continue
-                k_ = (2 * k_ + r) / 3
-                d_ = (2 * d_ + k_) / 3
-                ks.append(k_)
-                ds.append(d_)
-            res["k_value"], res["d_value"] = ks, ds
-        return pd.DataFrame(res) if n_rows else pd.DataFrame({c: [] for c in res})
-    return run
-
-
-def _whole_series(series: DataFrame, want: tuple, outputs: list[str]) -> DataFrame:
-    """Recursive indicators per whole series, in one task for each series."""
-    cols = [L.SYMBOL, L.DATETIME, "close_price"] + (["_rsv"] if "kd" in want else [])
-    schema = T.StructType([series.schema[L.SYMBOL], series.schema[L.DATETIME]]
-                          + [T.StructField(c, T.DoubleType()) for c in outputs])
-    fn = _sequential_indicators(want, L.SYMBOL, L.DATETIME)
-    keep = [L.SYMBOL, L.DATETIME, *outputs]
-    return series.select(*cols).groupBy(L.SYMBOL).applyInPandas(lambda pdf: fn(pdf)[keep], schema)
-
-
 def _positioned_closes(series: DataFrame, chunk_days: int) -> DataFrame:
     """Rows with a close, numbered 1, 2, ... along each symbol's series of closes."""
     closes = (
@@ -235,32 +140,19 @@ def _positioned_closes(series: DataFrame, chunk_days: int) -> DataFrame:
     return series_position(closes, name="_idx").withColumn("_pos", F.col("_idx") + 1).drop("_idx", CHUNK)
 
 
-def ema_step(alpha: float) -> Callable[[float, float], float]:
-    return lambda prev, x: alpha * x + (1 - alpha) * prev
-
-
 def ema_from_close(series: DataFrame, spans: Sequence[int] = (12, 26),
                    chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]) -> DataFrame:
     """``ema<n>_calc`` for each span: the first close, then ``a*close + (1-a)*previous``, ``a = 2/(n+1)``.
 
     Rows without a close get NULL and do not advance the recursion.
     """
-    if tuple(spans) == (12, 26) and chunk_days is None:
-        out = _whole_series(series, ("ema",), ["ema12", "ema26"]).select(
-            L.SYMBOL, L.DATETIME, F.col("ema12").alias("ema12_calc"), F.col("ema26").alias("ema26_calc"))
-        return out
     pos = _positioned_closes(series, chunk_days)
     first = pos.where(F.col("_pos") == 1).select(L.SYMBOL, F.col("close_price").alias("_seed"))
-    recs = [Recurrence(f"ema{n}_calc", "close_price", 1 - 2 / (n + 1), ema_step(2 / (n + 1)), "_seed")
-            for n in spans]
+    recs = [Recurrence(f"ema{n}_calc", "close_price", 2 / (n + 1), "_seed") for n in spans]
     out = seeded_recurrences(pos.join(first, L.SYMBOL), recs, start=1, chunk_days=chunk_days)
     return series.select(L.SYMBOL, L.DATETIME).join(out, [L.SYMBOL, L.DATETIME], "left")
 
 
-def wilder_step(n: int) -> Callable[[float, float], float]:
-    return lambda prev, x: ((n - 1) * prev + x) / n
-
-
 def wilder_rsi_from_close(series: DataFrame, n: int = 14,
                           chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]) -> DataFrame:
     """``rsi_calc``: Wilder's RSI of the closes, from the (n+1)-th close on.
@@ -270,8 +162,6 @@ def wilder_rsi_from_close(series: DataFrame, n: int = 14,
     losses; then ``avg = ((n-1)*avg + current)/n``. RSI is 100 when only the
     average loss is 0 and 50 when both are.
     """
-    if n == 14 and chunk_days is None:
-        return _whole_series(series, ("rsi",), ["rsi"]).select(L.SYMBOL, L.DATETIME, F.col("rsi").alias("rsi_calc"))
     pos = _positioned_closes(series, chunk_days)
     # The previous close along the series of closes, also across slices.
     prev = windowed_over_chunks(
@@ -292,8 +182,8 @@ def wilder_rsi_from_close(series: DataFrame, n: int = 14,
         (F.aggregate("_first", F.lit(0.0), lambda acc, s: acc + s["_gain"]) / n).alias("_seed_gain"),
         (F.aggregate("_first", F.lit(0.0), lambda acc, s: acc + s["_loss"]) / n).alias("_seed_loss"),
     )
-    recs = [Recurrence("_avg_gain", "_gain", (n - 1) / n, wilder_step(n), "_seed_gain"),
-            Recurrence("_avg_loss", "_loss", (n - 1) / n, wilder_step(n), "_seed_loss")]
+    recs = [Recurrence("_avg_gain", "_gain", 1 / n, "_seed_gain"),
+            Recurrence("_avg_loss", "_loss", 1 / n, "_seed_loss")]
     avgs = seeded_recurrences(moves.join(seeds, L.SYMBOL), recs, start=n + 1, chunk_days=chunk_days)
     g, lo = F.col("_avg_gain"), F.col("_avg_loss")
     rsi = (
@@ -311,7 +201,7 @@ def _full_window_avg(c, n: int, w):
     return F.when(F.count(c).over(frame) == n, F.avg(c).over(frame))
 
 
-def indicators_from_bars(series: DataFrame, chunk_days: int | None = DEFAULT_CHUNK_DAYS["1d"]) -> DataFrame:
+def indicators_from_bars(series: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]) -> DataFrame:
     """The 14 indicator columns derived from open, high, low, close and volume.
 
     Textbook definitions: ma5/ma20 simple averages of closes; Bollinger bands
@@ -357,45 +247,33 @@ def indicators_from_bars(series: DataFrame, chunk_days: int | None = DEFAULT_CHU
         "cci": F.when(F.size("_tps") == 20, F.try_divide(F.col("_tp") - F.col("_tp_ma"), F.lit(0.015) * mean_dev)),
     }).drop("_sd20", "_tp", "_tp_ma", "_tps", CHUNK)
 
-    if chunk_days is None:
-        rec = _whole_series(
-            base.select(L.SYMBOL, L.DATETIME, "close_price", "_rsv"), ("ema", "rsi", "macd", "kd"),
-            ["ema12", "ema26", "rsi", "macd", "k_value", "d_value"])
-        out = (
-            base.drop("_rsv").join(rec, [L.SYMBOL, L.DATETIME], "left")
-            .withColumnRenamed("rsi", "rsi_14")
-            .withColumn("dif", F.col("ema12") - F.col("ema26"))
-        )
-        return out.select(L.SYMBOL, L.DATETIME, *L.BAR_INDICATOR_COLUMNS)
-
-    cd = chunk_days or DEFAULT_CHUNK_DAYS["1d"]
-    emas = ema_from_close(series, (12, 26), cd).select(
+    emas = ema_from_close(series, (12, 26), chunk_days).select(
         L.SYMBOL, L.DATETIME, F.col("ema12_calc").alias("ema12"), F.col("ema26_calc").alias("ema26"))
-    rsi = wilder_rsi_from_close(series, 14, cd).select(L.SYMBOL, L.DATETIME, F.col("rsi_calc").alias("rsi_14"))
+    rsi = wilder_rsi_from_close(series, 14, chunk_days).select(L.SYMBOL, L.DATETIME, F.col("rsi_calc").alias("rsi_14"))
     out = base.join(emas, [L.SYMBOL, L.DATETIME], "left").join(rsi, [L.SYMBOL, L.DATETIME], "left")
     out = out.withColumn("dif", F.col("ema12") - F.col("ema26")).checkpoint(eager=True)
 
     # MACD signal line: 9-bar EMA of dif along rows that have a dif.
     difs = out.where(F.col("dif").isNotNull()).select(L.SYMBOL, L.DATETIME, "dif").withColumn(
-        CHUNK, time_chunk(L.DATETIME, cd))
+        CHUNK, time_chunk(L.DATETIME, chunk_days))
     difs = series_position(difs, name="_idx").withColumn("_pos", F.col("_idx") + 1).drop("_idx", CHUNK)
     dif_seed = difs.where(F.col("_pos") == 1).select(L.SYMBOL, F.col("dif").alias("_seed"))
     macd = seeded_recurrences(difs.join(dif_seed, L.SYMBOL),
-                              [Recurrence("macd", "dif", 1 - 2 / 10, ema_step(2 / 10), "_seed")],
-                              start=1, chunk_days=cd)
+                              [Recurrence("macd", "dif", 2 / 10, "_seed")],
+                              start=1, chunk_days=chunk_days)
 
     # Stochastic K and D: K = (2*K' + RSV)/3 and D = (2*D' + K)/3 from 50, along rows with an RSV.
     rsvs = out.where(F.col("_rsv").isNotNull()).select(L.SYMBOL, L.DATETIME, "_rsv").withColumn(
-        CHUNK, time_chunk(L.DATETIME, cd))
+        CHUNK, time_chunk(L.DATETIME, chunk_days))
     rsvs = series_position(rsvs, name="_idx").withColumn("_pos", F.col("_idx") + 2).drop("_idx", CHUNK)
     rsvs = rsvs.withColumn("_fifty", F.lit(50.0))
-    k_rows = seeded_recurrences(rsvs, [Recurrence("k_value", "_rsv", 2 / 3, wilder_step(3), "_fifty")],
-                                start=1, keep=(L.DATETIME,), chunk_days=cd)
+    k_rows = seeded_recurrences(rsvs, [Recurrence("k_value", "_rsv", 1 / 3, "_fifty")],
+                                start=1, keep=(L.DATETIME,), chunk_days=chunk_days)
     # Position 1 is a virtual seed row; with start=1 the seed is taken at the
     # (absent) position 1, so the first real row (position 2) already steps.
     ks = rsvs.join(k_rows, [L.SYMBOL, L.DATETIME]).select(L.SYMBOL, L.DATETIME, "_pos", "k_value", "_fifty")
-    d_rows = seeded_recurrences(ks, [Recurrence("d_value", "k_value", 2 / 3, wilder_step(3), "_fifty")],
-                                start=1, keep=(L.DATETIME,), chunk_days=cd)
+    d_rows = seeded_recurrences(ks, [Recurrence("d_value", "k_value", 1 / 3, "_fifty")],
+                                start=1, keep=(L.DATETIME,), chunk_days=chunk_days)
     kd = k_rows.join(d_rows, [L.SYMBOL, L.DATETIME])
 
     out = (

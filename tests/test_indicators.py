@@ -1,9 +1,10 @@
-"""Recursive indicators against a brute-force sequential computation, on both plan paths."""
+"""Derived indicators against a brute-force computation along each whole series, for several slice lengths."""
 
 from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
 
 from candela.operators import indicators as I
@@ -49,7 +50,7 @@ def close_enough(got, want):
     return abs(got - want) <= 1e-12 * max(1.0, abs(want))
 
 
-@pytest.mark.parametrize("chunk_days", [None, 3650, 30])
+@pytest.mark.parametrize("chunk_days", [3650, 30])
 def test_ema_and_rsi_match_sequential(spark, sf001, chunk_days):
     series = bar_series(read_bars(spark, sf001, "1d"), ["close_price"])
     expected = brute_force(series.toPandas())
@@ -63,14 +64,50 @@ def test_ema_and_rsi_match_sequential(spark, sf001, chunk_days):
         assert close_enough(r.rsi_calc, expected[(r.symbol, r.datetime)][2])
 
 
-def test_indicator_paths_agree(spark, sf0001):
+def smoothed(values, alpha, state=None):
+    """Exponential smoothing one value at a time; missing values stay missing and change nothing."""
+    out = []
+    for x in values:
+        if math.isnan(x):
+            out.append(math.nan)
+            continue
+        state = x if state is None else (1 - alpha) * state + alpha * x
+        out.append(state)
+    return pd.Series(out)
+
+
+def all_indicators(g):
+    """The indicators of one symbol's rows, except the RSI, from whole-series windows."""
+    g = g.sort_values("datetime", ignore_index=True)
+    high, low, close = g.high_price, g.low_price, g.close_price
+    ranges = {n: (high.rolling(n).max(), low.rolling(n).min()) for n in (9, 14)}
+    typical = (high + low + close) / 3
+    mean = typical.rolling(20).mean()
+    deviation = typical.rolling(20).apply(lambda v: abs(v - v.mean()).mean())
+    g["ma5"], g["ma20"] = close.rolling(5).mean(), close.rolling(20).mean()
+    spread = 2 * close.rolling(20).apply(lambda v: v.std(), raw=True)
+    g["bb_upper"], g["bb_lower"] = g.ma20 + spread, g.ma20 - spread
+    g["ema12"], g["ema26"] = smoothed(close, 2 / 13), smoothed(close, 2 / 27)
+    g["dif"] = g.ema12 - g.ema26
+    g["macd"] = smoothed(g.dif, 0.2)
+    (hh, ll), (hh14, ll14) = ranges[9], ranges[14]
+    g["k_value"] = smoothed((100 * (close - ll) / (hh - ll)).where(hh != ll), 1 / 3, 50.0)
+    g["d_value"] = smoothed(g.k_value, 1 / 3, 50.0)
+    g["cci"] = ((typical - mean) / (0.015 * deviation)).where(deviation > 1e-12)
+    g["willr"] = (-100 * (hh14 - close) / (hh14 - ll14)).where(hh14 != ll14)
+    g["mom"] = close - close.shift(10)
+    return g
+
+
+@pytest.mark.parametrize("chunk_days", [3650, 30])
+def test_all_indicators_match_whole_series(spark, sf0001, chunk_days):
     series = bar_series(read_bars(spark, sf0001, "1d"), ["high_price", "low_price", "close_price", "volume"])
-    whole = I.indicators_from_bars(series, None).toPandas().sort_values(["symbol", "datetime"])
-    sliced = I.indicators_from_bars(series, 30).toPandas().sort_values(["symbol", "datetime"])
-    assert len(whole) == len(sliced) == series.count()
-    for col in ["ma5", "ma20", "bb_upper", "ema12", "ema26", "dif", "macd", "rsi_14", "k_value", "d_value",
+    expected = pd.concat([all_indicators(g) for _, g in series.toPandas().groupby("symbol")])
+    got = I.indicators_from_bars(series, chunk_days).toPandas()
+    assert len(got) == len(expected)
+    both = got.merge(expected, on=["symbol", "datetime"], suffixes=("", "_expected"))
+    assert len(both) == len(expected)
+    for col in ["ma5", "ma20", "bb_upper", "bb_lower", "ema12", "ema26", "dif", "macd", "k_value", "d_value",
                 "cci", "willr", "mom"]:
-        for a, b in zip(whole[col].tolist(), sliced[col].tolist()):
-            a = None if a is None or (isinstance(a, float) and math.isnan(a)) else a
-            b = None if b is None or (isinstance(b, float) and math.isnan(b)) else b
-            assert close_enough(b, a), col
+        pd.testing.assert_series_equal(both[col].astype(float), both[f"{col}_expected"], check_names=False,
+                                       rtol=1e-8, atol=1e-8, obj=col)
