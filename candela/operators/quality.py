@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,57 +46,47 @@ def rejected_deliveries(bars: DataFrame) -> DataFrame:
     current delivery (``current_deliveries``); accepted plus rejected rows are
     the input rows.
     """
-    rows = with_bar_time(bars).withColumn("_order", delivery_order(_has_text_time(bars)))
-    best = (
-        rows.where(F.col(BAR_TIME).isNotNull())
-        .groupBy(L.SYMBOL, BAR_TIME).agg(F.max("_order").alias("_best"))
-    )
-    j = rows.select(L.SYMBOL, L.DATETIME, L.INGESTED_AT, BAR_TIME, "_order").join(
-        best, [L.SYMBOL, BAR_TIME], "left")
-    is_current = F.col("_order") == F.col("_best")
-    not_current = (
-        j.where(F.col("_best").isNull() | ~is_current)
-        .select(L.SYMBOL, L.DATETIME, L.INGESTED_AT,
-                F.when(F.col(BAR_TIME).isNull(), F.lit(BAD_TIME)).otherwise(F.lit(SUPERSEDED)).alias("reason"))
-    )
-    # Copies of the current delivery are identical rows: count them (combined
-    # map-side) and reject all but one.
-    copies = (
-        j.where(is_current)
-        .groupBy(L.SYMBOL, L.DATETIME, L.INGESTED_AT).agg(F.count(F.lit(1)).alias("_c"))
-        .where(F.col("_c") > 1)
-        .select(L.SYMBOL, L.DATETIME, L.INGESTED_AT,
-                F.explode(F.sequence(F.lit(2).cast("long"), F.col("_c"))).alias("_i"))
-        .select(L.SYMBOL, L.DATETIME, L.INGESTED_AT, F.lit(REPEATED).alias("reason"))
+    ordered = with_bar_time(bars).withColumn("_order", delivery_order(_has_text_time(bars)))
+    deliveries = ordered.groupBy(L.SYMBOL, L.DATETIME, L.INGESTED_AT, BAR_TIME, "_order").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    # Rows without a time compete with nothing, so they are spread by their ingestion time.
+    bar = Window.partitionBy(L.SYMBOL, BAR_TIME, F.when(F.col(BAR_TIME).isNull(), F.col(L.INGESTED_AT)))
+    current = F.col("_order") == F.max("_order").over(bar)
+    reason = (
+        F.when(F.col(BAR_TIME).isNull(), F.lit(BAD_TIME)).when(current, F.lit(REPEATED)).otherwise(F.lit(SUPERSEDED)))
+    judged = deliveries.select(L.SYMBOL, L.DATETIME, L.INGESTED_AT, "_copies", reason.alias("reason"))
+    rejected = judged.withColumn("_copies", F.col("_copies") - (F.col("reason") == REPEATED).cast("long"))
+    return (
+        rejected.where(F.col("_copies") > 0)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        .select(L.SYMBOL, L.DATETIME, L.INGESTED_AT, "reason")
     )
-    return not_current.unionByName(copies)
 
 
 def bar_quality_profile(bars: DataFrame) -> DataFrame:
-    """Per symbol: rows, exact repeats, NULL times, superseded deliveries, NaN cells, NULL closes."""
-    rows = with_bar_time(bars)
-    nan_cells = sum((F.isnan(F.col(c)).cast("long") for c in L.BAR_NUMERIC_COLUMNS), F.lit(0).cast("long"))
-    base = rows.groupBy(L.SYMBOL).agg(
+    """Per symbol: rows, exact repeats, NULL times, superseded deliveries, NaN cells, NULL closes.
+
+    Copies are counted per delivery, deliveries per bar and bars per symbol, so the table is read once.
+    """
+    nan_cells = sum((F.coalesce(F.isnan(F.col(c)), F.lit(False)).cast("long") for c in L.BAR_NUMERIC_COLUMNS),
+                    F.lit(0).cast("long"))
+    totals = ["rows", "nan_cells", "null_close_rows"]
+    # Rows equal in symbol, time text and ingestion time are copies of one delivery.
+    deliveries = with_bar_time(bars).groupBy(L.SYMBOL, L.DATETIME, L.INGESTED_AT, BAR_TIME).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col(BAR_TIME).isNull(), 1)).alias("null_time_rows"),
         F.sum(nan_cells).alias("nan_cells"),
         F.count(F.when(F.col("close_price").isNull(), 1)).alias("null_close_rows"),
     )
-    # Rows equal in symbol, time text and ingestion time are copies of one delivery.
-    deliveries = rows.groupBy(L.SYMBOL, L.DATETIME, L.INGESTED_AT, BAR_TIME).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    repeated = deliveries.groupBy(L.SYMBOL).agg(F.sum(F.col("_copies") - 1).alias("repeated_rows"))
-    superseded = (
-        deliveries.where(F.col(BAR_TIME).isNotNull())
-        .groupBy(L.SYMBOL, BAR_TIME).agg(F.count(F.lit(1)).alias("_d"))
-        .groupBy(L.SYMBOL).agg(F.sum(F.col("_d") - 1).alias("superseded_rows"))
-    )
-    return (
-        base.join(repeated, L.SYMBOL, "left").join(superseded, L.SYMBOL, "left")
-        .select(L.SYMBOL, "rows", F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"),
-                "null_time_rows",
-                F.coalesce("superseded_rows", F.lit(0)).cast("long").alias("superseded_rows"),
-                F.coalesce("nan_cells", F.lit(0)).cast("long").alias("nan_cells"), "null_close_rows")
+    per_bar = deliveries.groupBy(L.SYMBOL, BAR_TIME).agg(
+        *[F.sum(c).alias(c) for c in totals], F.count(F.lit(1)).alias("_deliveries"))
+    timed = F.col(BAR_TIME).isNotNull()
+    return per_bar.groupBy(L.SYMBOL).agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") - F.col("_deliveries")).alias("repeated_rows"),
+        F.sum(F.when(timed, 0).otherwise(F.col("rows"))).alias("null_time_rows"),
+        F.sum(F.when(timed, F.col("_deliveries") - 1).otherwise(0)).alias("superseded_rows"),
+        F.sum("nan_cells").alias("nan_cells"),
+        F.sum("null_close_rows").alias("null_close_rows"),
     )
 
 

@@ -230,11 +230,10 @@ LATEST_SIGNAL_PER_SYMBOL = DAILY + """SELECT symbol, datetime, close_price, Trad
   Buy_Signals, Sell_Signals FROM scored
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY datetime DESC) = 1"""
 
-DAILY_SIGNAL_RUN = DAILY + f"SELECT row_number() OVER (ORDER BY symbol, datetime)::BIGINT AS id, {STORED} FROM scored"
-HOURLY_SIGNAL_RUN = signals_sql("bars_1h", text_time=True) + (
-    f"SELECT row_number() OVER (ORDER BY symbol, datetime)::BIGINT AS id, {STORED} FROM scored")
-MINUTE_SIGNAL_RUN = signals_sql("bars_1m") + (
-    f"SELECT row_number() OVER (ORDER BY symbol, datetime)::BIGINT AS id, {STORED} FROM scored")
+# The stored rows of each run without their ids, which may be any unique positive numbers.
+DAILY_SIGNAL_RUN = DAILY + f"SELECT {STORED} FROM scored"
+HOURLY_SIGNAL_RUN = signals_sql("bars_1h", text_time=True) + f"SELECT {STORED} FROM scored"
+MINUTE_SIGNAL_RUN = signals_sql("bars_1m") + f"SELECT {STORED} FROM scored"
 MARKET_SIGNAL_RUN = signals_sql(market="stock_tw") + f"SELECT {STORED} FROM scored"
 RANGE_SIGNALS = DAILY + f"""SELECT {STORED} FROM scored
 WHERE datetime >= TIMESTAMP '2025-01-01 00:00:00' AND datetime < TIMESTAMP '2025-07-01 00:00:00'"""

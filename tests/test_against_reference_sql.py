@@ -10,6 +10,17 @@ from tests.conftest import data_root, normalise
 
 TABLES = ["bars_1d", "bars_1h", "bars_1m", "instruments", "watchlists", "signal_history", "weight_sets"]
 
+
+def without_ids(job):
+    """The job's rows without their ids, after checking that these are unique positive numbers."""
+    def run(spark, path):
+        rows = job(spark, path)
+        ids = [r.id for r in rows.select("id").collect()]
+        assert len(set(ids)) == len(ids) and min(ids) > 0
+        return rows.drop("id")
+    return run
+
+
 CASES = {
     "trade_scoring": (analysis_jobs.trade_scoring, reference_sql.TRADE_SCORING),
     "label_counts": (analysis_jobs.label_counts, reference_sql.LABEL_COUNTS),
@@ -18,9 +29,9 @@ CASES = {
     "signal_distribution": (analysis_jobs.signal_distribution, reference_sql.SIGNAL_DISTRIBUTION),
     "market_signal_distribution": (analysis_jobs.market_signal_distribution,
                                    reference_sql.MARKET_SIGNAL_DISTRIBUTION),
-    "daily_signal_run": (signal_jobs.daily_signal_run, reference_sql.DAILY_SIGNAL_RUN),
-    "hourly_signal_run": (signal_jobs.hourly_signal_run, reference_sql.HOURLY_SIGNAL_RUN),
-    "minute_signal_run": (signal_jobs.minute_signal_run, reference_sql.MINUTE_SIGNAL_RUN),
+    "daily_signal_run": (without_ids(signal_jobs.daily_signal_run), reference_sql.DAILY_SIGNAL_RUN),
+    "hourly_signal_run": (without_ids(signal_jobs.hourly_signal_run), reference_sql.HOURLY_SIGNAL_RUN),
+    "minute_signal_run": (without_ids(signal_jobs.minute_signal_run), reference_sql.MINUTE_SIGNAL_RUN),
     "range_signals": (signal_jobs.range_signals, reference_sql.RANGE_SIGNALS),
     "hourly_time_parse": (feed_jobs.hourly_time_parse, reference_sql.HOURLY_TIME_PARSE),
     "bar_dedup": (feed_jobs.bar_dedup, reference_sql.BAR_DEDUP),
