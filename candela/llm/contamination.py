@@ -1,4 +1,4 @@
-"""Benchmark items in training text: rare word runs as seeds, then Smith-Waterman alignment."""
+"""Benchmark items in training text: shared word runs as seeds, then Smith-Waterman alignment."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from candela.llm.tables import stored
+from candela.llm.tables import run_starts, stored
 from candela.llm.words import ALPHANUMERIC, WordTable, word_tables
 
 SEED_WORDS = 3
@@ -41,14 +41,6 @@ class Items:
         runs, run = np.unique(np.concatenate([*hashes, np.empty(0, np.uint64)]), return_inverse=True)
         return Items(np.array(ids, np.int64), words, runs, np.concatenate(items), np.concatenate(places), run)
 
-    def seeds(self, frequency: np.ndarray, every: int) -> Items:
-        """Keep, of every ``every`` runs that follow each other in an item, the one that is rarest in the corpus."""
-        order = np.lexsort((self.place, frequency[self.run], self.place // every, self.item))
-        segment = self.item[order] * (1 << 32) + self.place[order] // every
-        kept = order[np.unique(segment, return_index=True)[1]]
-        runs, run = np.unique(self.runs[self.run[kept]], return_inverse=True)
-        return Items(self.ids, self.words, runs, self.item[kept], self.place[kept], run)
-
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(index in hashes, run) of the hashes that are runs of this block."""
         if not len(self.runs):
@@ -72,63 +64,57 @@ def align(passages: np.ndarray, item: np.ndarray) -> np.ndarray:
     return best / (MATCH * len(item))
 
 
-def _copies(table: WordTable, items: Items, seeds: Items) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(item, documents, their best scores) for the passages around the seeds in one slice."""
+def _copies(table: WordTable, items: Items, min_score: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(item, documents, their best scores) for the passages around shared runs in one slice, where a score reaches ``min_score``."""
     owner, words = table.document_of_word(), table.hashes
     at, hashes = table.grams(SEED_WORDS)
-    hit, run = seeds.find(hashes)
-    order = np.argsort(seeds.run, kind="stable")
-    begin = np.searchsorted(seeds.run[order], np.arange(len(seeds.runs) + 1))
+    hit, run = items.find(hashes)
+    order = np.argsort(items.run, kind="stable")
+    begin = np.searchsorted(items.run[order], np.arange(len(items.runs) + 1))
     times = begin[run + 1] - begin[run]
     occurrence = order[np.repeat(begin[run], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
-    start, doc, item = np.repeat(at[hit], times) - seeds.place[occurrence], np.repeat(owner[at[hit]], times), seeds.item[occurrence]
-    for number in np.unique(item):
-        mine = item == number
+    start, doc, item = np.repeat(at[hit], times) - items.place[occurrence], np.repeat(owner[at[hit]], times), items.item[occurrence]
+    order = np.argsort(item, kind="stable")
+    heads = run_starts(item[order])
+    for mine in np.split(order, heads[1:]) if len(heads) else []:
+        number = item[mine[0]]
         target = items.words[number]
+        known = np.unique(target)
         margin = len(target) // 4 + 4
         docs, steps = np.unique(np.stack([doc[mine], start[mine] // margin]), axis=1)  # the seeds of one passage share few windows
         scores = np.zeros(len(docs))
         for low in range(0, len(docs), 2048):
-            part = slice(low, low + 2048)
+            part = np.arange(low, min(low + 2048, len(docs)))
             index = (steps[part, None] - 1) * margin + np.arange(len(target) + 3 * margin)
             near = np.clip(index, 0, len(words) - 1)
             inside = (near == index) & (owner[near] == docs[part, None])
-            scores[part] = align(np.where(inside, words[near], np.uint64(0)), target)
-        heads = np.unique(docs, return_index=True)[1]
-        yield number, docs[heads], np.maximum.reduceat(scores, heads)
-
-
-def _compare(texts: DataFrame, items: Items, min_score: float, seed_every: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, table in word_tables(batch["text"], ALPHANUMERIC, fold_case=True):
-                at, hashes = table.grams(SEED_WORDS)
-                hit, run = items.find(hashes)
-                pairs = np.unique((table.document_of_word()[at[hit]] << 32) | run)
-                runs, n = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
-                yield pa.record_batch({"run": runs.astype(np.int64), "n": n.astype(np.int64)})
-
-    counts = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(len(items.runs), np.int64)
-    frequency[counts["run"].to_numpy(np.int64)] = counts["n"]
-    seeds = items.seeds(frequency, seed_every)
-
+            passages = np.where(inside, words[near], np.uint64(0))
+            common = known[np.minimum(np.searchsorted(known, passages), len(known) - 1)] == passages
+            possible = common.sum(1) >= min_score * len(target)  # a score is at most the share of words that match
+            scores[part[possible]] = align(passages[possible], target)
+        found = scores >= min_score
+        docs, scores = docs[found], scores[found]
+        if len(docs):
+            heads = run_starts(docs)
+            yield number, docs[heads], np.maximum.reduceat(scores, heads)
+
+
+def _compare(texts: DataFrame, items: Items, min_score: float) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for low, table in word_tables(batch["text"], ALPHANUMERIC, fold_case=True):
-                for number, docs, scores in _copies(table, items, seeds):
-                    docs, scores = docs[scores >= min_score], scores[scores >= min_score]
+                for number, docs, scores in _copies(table, items, min_score):
                     yield pa.record_batch({"doc_id": pa.array(ids[low + docs], pa.int64()), "item_id": pa.array(np.full(len(docs), items.ids[number])), "score": scores})
 
     return texts.mapInArrow(score, "doc_id long, item_id long, score double")
 
 
-def benchmark_copies(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5, seed_every: int = 4, block_rows: int = 20_000) -> DataFrame:
+def benchmark_copies(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5, block_rows: int = 20_000) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited: (doc_id, item_id, score).
 
-    Every item is cut into stretches of ``seed_every`` runs of three words, and the run that the fewest documents hold is the
-    stretch's seed, however frequent it is; so a copy in very many documents is found too. The words around
+    Every run of three words that a text shares with an item is a seed, however frequent it is; so a copy is found
+    wherever three successive words of the item are left, also if it stands in very many documents. The words around
     each seed in a text are aligned with the item. score is the alignment's share of a full match, at least
     ``min_score``. Case and punctuation do not count. Items are compared in blocks of ``block_rows``, each with all documents. Null texts, rows with
     a null id and items of fewer than three words match nothing. Repeated rows give repeated results.
@@ -137,7 +123,7 @@ def benchmark_copies(documents: DataFrame, benchmark: DataFrame, min_score: floa
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().toLocalIterator()
     found = texts.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
     while block := list(islice(rows, block_rows)):
-        found = found.union(_compare(texts, Items.of([r[0] for r in block], [r[1] for r in block]), min_score, seed_every))
+        found = found.union(_compare(texts, Items.of([r[0] for r in block], [r[1] for r in block]), min_score))
     return found
 
 

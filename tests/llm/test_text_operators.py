@@ -193,6 +193,19 @@ def test_benchmark_copies(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [0, 3, 4]
 
 
+def test_benchmark_copies_with_many_edits(spark):
+    """The copies are corrupted on purpose: every fifth or sixth word is replaced."""
+    items = [prose(i + 2000, 36) for i in range(4)]
+
+    def edited(item, every):
+        return " ".join("edit" if k % every == every - 1 else w for k, w in enumerate(item.split()))
+
+    texts = [edited(items[0], 6), items[1], edited(items[1], 6), f"{prose(5, 90)} {edited(items[2], 5)} {prose(6, 90)}", prose(7, 300)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = contamination.benchmark_copies(documents(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 0), (1, 1), (2, 1), (3, 2)]
+
+
 def test_alignment_is_smith_waterman():
     rng = np.random.default_rng(0)
     for _ in range(30):
