@@ -27,20 +27,28 @@ def _marked(table: WordTable, members: bytes) -> np.ndarray:
     return sums[table.ends] > sums[table.starts]
 
 
-def line_templates(table: WordTable, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(document, line number, template, bytes) of each line with at least ``min_words`` words.
+def _line_of_word(table: WordTable) -> np.ndarray:
+    breaks = np.concatenate(([0], np.cumsum(table.data == 10)))
+    return breaks[table.starts] - breaks[table.offsets[table.document_of_word()]]
+
+
+def page_hashes(table: WordTable) -> np.ndarray:
+    """A hash of each document's words and of the lines they stand in."""
+    return hash_runs(mix(table.hashes + _line_of_word(table).astype(np.uint64)), table.first[:-1], table.first[1:])
+
+
+def line_templates(table: WordTable, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, line number, template) of each line with at least ``min_words`` words.
 
     Words with a digit or an @ are variable fields. So are capitalised words after the leading words, unless
     that would leave less than half of the line constant.
     """
-    breaks = np.concatenate(([0], np.cumsum(table.data == 10)))
-    owner = table.document_of_word()
-    line = breaks[table.starts] - breaks[table.offsets[owner]]
+    owner, line = table.document_of_word(), _line_of_word(table)
     heads = run_starts(owner, line)
     ends = np.append(heads, len(line))[1:]
     sizes = ends - heads
     if not len(heads):
-        return heads, heads, heads.astype(np.uint64), heads
+        return heads, heads, heads.astype(np.uint64)
     place = np.arange(len(line)) - np.repeat(heads, sizes)
     fields = _marked(table, b"0123456789@")
     capital = (table.data[table.starts] >= 65) & (table.data[table.starts] <= 90) & (place >= LEADING_WORDS)
@@ -51,15 +59,16 @@ def line_templates(table: WordTable, min_words: int) -> tuple[np.ndarray, np.nda
     rest = hash_runs(words, np.minimum(heads + LEADING_WORDS, ends), ends)
     template = mix(mix(leading + sizes.astype(np.uint64)) + rest)
     keep = sizes >= min_words
-    return owner[heads][keep], line[heads][keep], template[keep], (table.ends[ends - 1] - table.starts[heads])[keep]
+    return owner[heads][keep], line[heads][keep], template[keep]
 
 
-def recurring_lines(documents: DataFrame, min_documents: int = 5, min_words: int = 3, max_share: float = 0.5) -> DataFrame:
+def recurring_lines(documents: DataFrame, min_documents: int = 5, min_words: int = 3) -> DataFrame:
     """(doc_id, lines): numbers, from 0, of the lines to drop in each document that has any.
 
-    A line goes if its template occurs in at least ``min_documents`` documents and this is not the one with the smallest doc_id, which keeps it. Lines of fewer than
-    ``min_words`` words stay. If more than ``max_share`` of a document's text would go, the document is a copy of others
-    and not a page with boilerplate: it stays whole, for near-duplicate removal to judge. Null and empty texts
+    Documents with the same words in the same lines are copies of one page. A line goes if its template occurs on at least
+    ``min_documents`` different pages and this is not the page of the smallest doc_id that has it, which keeps it. So boilerplate goes
+    however much of a document it makes up, also from copies, while text that recurs only because whole pages were copied
+    stays, for near-duplicate removal to judge. Lines of fewer than ``min_words`` words stay. Null and empty texts
     and rows with a null doc_id have no such lines.
     """
 
@@ -67,19 +76,18 @@ def recurring_lines(documents: DataFrame, min_documents: int = 5, min_words: int
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for low, table in word_tables(batch["text"]):
-                owner, line, template, size = line_templates(table, min_words)
+                owner, line, template = line_templates(table, min_words)
+                page = page_hashes(table)[owner]
                 first = np.zeros(len(owner), bool)
                 first[np.unique(mix(template + owner.astype(np.uint64)), return_index=True)[1]] = True
-                yield pa.record_batch({"doc_id": ids[low + owner], "line": line.astype(np.int32), "template": template.view(np.int64), "size": size.astype(np.int32), "first": pa.array(first)})
+                yield pa.record_batch({"doc_id": ids[low + owner], "line": line.astype(np.int32), "template": template.view(np.int64), "page": page.view(np.int64), "first": pa.array(first)})
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).dropna()
-    lines = texts.mapInArrow(parse, "doc_id long, line int, template long, size int, first boolean")
-    common = (lines.where("first").groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("_keeps"))
+    lines = texts.mapInArrow(parse, "doc_id long, line int, template long, page long, first boolean")
+    common = (lines.where("first").groupBy("template").agg(F.count_distinct("page").alias("n"), F.min(F.struct("doc_id", "page"))["page"].alias("_keeps"))
               .where(F.col("n") >= min_documents).select("template", "_keeps"))
-    dropped = lines.select("doc_id", "line", "template", "size").join(common, "template").where("doc_id > _keeps")
-    lengths = documents.select(F.col("doc_id").cast("long"), F.octet_length("text").alias("_length")).dropna().groupBy("doc_id").agg(F.max("_length").alias("_length"))
-    return (dropped.groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.sum("size").alias("_size")).join(lengths, "doc_id")
-            .where(F.col("_size") <= max_share * F.col("_length")).select("doc_id", "lines"))
+    dropped = lines.select("doc_id", "line", "template", "page").join(common, "template").where("page != _keeps")
+    return dropped.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(documents: DataFrame, **options: float) -> DataFrame:
