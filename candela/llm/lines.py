@@ -17,6 +17,8 @@ from candela.llm.tables import run_starts
 from candela.llm.words import WordTable, hash_runs, mix, word_tables
 
 LEADING_WORDS = 2
+CONSTANT_WORDS = 2
+LETTERS = bytes([*range(65, 91), *range(97, 123), *range(128, 256)])
 
 
 def _marked(table: WordTable, members: bytes) -> np.ndarray:
@@ -41,7 +43,8 @@ def line_templates(table: WordTable, min_words: int) -> tuple[np.ndarray, np.nda
     """(document, line number, template) of each line with at least ``min_words`` words.
 
     Words with a digit or an @ are variable fields. So are capitalised words after the leading words, unless
-    that would leave less than half of the line constant.
+    that would leave less than half of the line constant. A line with fewer than CONSTANT_WORDS constant words that have letters,
+    such as a row of a number table, has no fields: it shares a template only with lines of the same words.
     """
     owner, line = table.document_of_word(), _line_of_word(table)
     heads = run_starts(owner, line)
@@ -54,6 +57,8 @@ def line_templates(table: WordTable, min_words: int) -> tuple[np.ndarray, np.nda
     capital = (table.data[table.starts] >= 65) & (table.data[table.starts] <= 90) & (place >= LEADING_WORDS)
     named = np.add.reduceat((fields | capital).astype(np.int64), heads) * 2 <= sizes
     fields |= capital & np.repeat(named, sizes)
+    constant = np.add.reduceat((~fields & _marked(table, LETTERS)).astype(np.int64), heads)
+    fields &= np.repeat(constant >= CONSTANT_WORDS, sizes)
     words = np.where(fields, np.uint64(0), table.hashes)
     leading = hash_runs(words, heads, np.minimum(heads + LEADING_WORDS, ends))
     rest = hash_runs(words, np.minimum(heads + LEADING_WORDS, ends), ends)
