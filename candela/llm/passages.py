@@ -20,7 +20,8 @@ from candela.llm.tables import key_groups, run_starts
 from candela.llm.words import WordTable, mix, word_tables
 
 ANCHOR_WORDS = 4
-ENTRY = "bucket int, anchor array<long>, doc array<long>, start array<int>, n array<int>, windows array<int>"
+ENTRY = "bucket int, doc array<long>, start array<int>, n array<int>, windows array<long>"
+SAMPLE = 16
 
 
 def _seen_earlier(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -46,17 +47,44 @@ def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
 
 
-def _entries(bucket: np.ndarray, anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+def _entries(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
     """One row per bucket; the arrays are sorted by bucket."""
     heads = run_starts(bucket)
     cuts = np.append(heads, len(bucket))
     sums = np.concatenate(([0], np.cumsum(n)))[cuts] if len(windows) else np.zeros(len(cuts), np.int64)
     return pa.record_batch({
-        "bucket": pa.array(bucket[heads], pa.int32()), "anchor": _lists(anchor, cuts if len(anchor) else cuts * 0, pa.int64()), "doc": _lists(doc, cuts, pa.int64()),
-        "start": _lists(start, cuts, pa.int32()), "n": _lists(n, cuts, pa.int32()), "windows": _lists(windows, sums, pa.int32())})
+        "bucket": pa.array(bucket[heads], pa.int32()), "doc": _lists(doc, cuts, pa.int64()),
+        "start": _lists(start, cuts, pa.int32()), "n": _lists(n, cuts, pa.int32()), "windows": _lists(windows, sums, pa.int64())})
 
 
-def _index(table: WordTable, ids: np.ndarray, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _anchors(table: WordTable, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of the anchor of each window that starts at a word of ``at``."""
+    runs = np.full(len(table.hashes), np.iinfo(np.uint64).max)
+    short, short_hashes = table.grams(min(ANCHOR_WORDS, window))
+    runs[short] = short_hashes
+    anchor, where = runs[at], at.copy()
+    for step in range(1, window - min(ANCHOR_WORDS, window) + 1):
+        better = runs[at + step] < anchor
+        anchor = np.where(better, runs[at + step], anchor)
+        where[better] = at[better] + step
+    return anchor, where
+
+
+def _common_anchors(texts: DataFrame, window: int, most: int) -> np.ndarray:
+    """The ``most`` anchors with the most windows in one of SAMPLE documents, sorted. They only decide how windows are dealt out."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, table in word_tables(batch["text"]):
+                anchors, n = np.unique(_anchors(table, table.grams(window)[0], window)[0], return_counts=True)
+                yield pa.record_batch({"anchor": anchors.view(np.int64), "n": n.astype(np.int64)})
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).mapInArrow(count, "anchor long, n long")
+    top = sample.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > window).orderBy(F.desc("n")).limit(most).collect()
+    return np.sort(np.array([r["anchor"] for r in top], np.int64).view(np.uint64))
+
+
+def _index(table: WordTable, ids: np.ndarray, window: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The index entries of one reference block, and the factors already found inside it."""
     at, hashes = table.grams(window)
     if not len(at):
@@ -67,39 +95,25 @@ def _index(table: WordTable, ids: np.ndarray, window: int, buckets: int) -> Iter
     known = _seen_earlier(hashes, docs)
     if known.any():
         doc, start, n = _factors(docs[known], place[known])
-        yield _entries(np.full(len(doc), -1 - int(hashes[0] % np.uint64(buckets))), np.empty(0, np.int64), doc, start, n, np.empty(0, np.int32))
-    runs = np.full(len(table.hashes), np.iinfo(np.uint64).max)
-    short, short_hashes = table.grams(min(ANCHOR_WORDS, window))
-    runs[short] = short_hashes
+        yield _entries(np.full(len(doc), -1 - int(hashes[0] % np.uint64(buckets))), doc, start, n, np.empty(0, np.int64))
     at, hashes, docs, place = at[~known], hashes[~known], docs[~known], place[~known]
-    anchor, where = runs[at], at.copy()
-    for step in range(1, window - min(ANCHOR_WORDS, window) + 1):
-        better = runs[at + step] < anchor
-        anchor = np.where(better, runs[at + step], anchor)
-        where[better] = at[better] + step
-    heads = run_starts(where, at - np.arange(len(at)))
+    anchor, where = _anchors(table, at, window)
+    bucket = (mix(np.where(np.isin(anchor, common), hashes, anchor)) % np.uint64(buckets)).astype(np.int32)
+    heads = run_starts(where, at - np.arange(len(at)), bucket)
     n = np.diff(np.append(heads, len(at)))
-    bucket = (mix(anchor[heads]) % np.uint64(buckets)).astype(np.int32)
+    bucket = bucket[heads]
     order = np.argsort(bucket, kind="stable")
     rows = np.repeat(heads[order], n[order]) + np.arange(n.sum()) - np.repeat(np.cumsum(n[order]) - n[order], n[order])
     first = heads[order]
-    yield _entries(bucket[order], anchor[first].view(np.int64), docs[first], place[first], n[order], hashes[rows].astype(np.uint32).view(np.int32))
+    yield _entries(bucket[order], docs[first], place[first], n[order], hashes[rows].view(np.int64))
 
 
 def _match(rows: pa.Table) -> pa.RecordBatch:
     """Factor the documents of one bucket against all blocks that have entries in it."""
-    anchor, doc, start, n, windows = (rows[c].combine_chunks().flatten().to_numpy() for c in ("anchor", "doc", "start", "n", "windows"))
-    if len(anchor):
-        order = np.argsort(anchor)
-        heads = run_starts(anchor[order])
-        shared = np.empty(len(anchor), bool)
-        sizes = np.diff(np.append(heads, len(anchor)))
-        shared[order] = np.repeat(np.minimum.reduceat(doc[order], heads) < np.maximum.reduceat(doc[order], heads), sizes)
-        in_piece = np.arange(len(windows)) - np.repeat(np.cumsum(n) - n, n)
-        take = np.repeat(shared, n)
-        docs, starts = np.repeat(doc, n)[take], (np.repeat(start, n) + in_piece)[take]
-        keys = mix(np.repeat(anchor.view(np.uint64), n)[take] + windows[take].view(np.uint32).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        known = _seen_earlier(keys, docs)
+    doc, start, n, windows = (rows[c].combine_chunks().flatten().to_numpy() for c in ("doc", "start", "n", "windows"))
+    if len(windows):
+        docs, starts = np.repeat(doc, n), np.repeat(start - np.cumsum(n) + n, n) + np.arange(len(windows))
+        known = _seen_earlier(windows, docs)
         doc, start, n = _factors(docs[known], starts[known])
     return pa.record_batch({"doc_id": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int32()), "n": pa.array(n, pa.int32())})
 
@@ -109,7 +123,8 @@ def repeated_passages(documents: DataFrame, window: int = 13, buckets: int | Non
 
     Words are runs of non-space bytes of the whole text, unchanged. ``buckets`` (by default
     eight for each shuffle partition) sets how finely the index is dealt out; one task
-    holds one bucket at a time. A window that many documents share reaches its bucket once
+    holds one bucket at a time. Windows are dealt out by their anchor, those of the most common anchors by their own hash, so that a
+    phrase in very many documents does not fill one bucket. A window that many documents share reaches its bucket once
     per block, for its smallest doc_id. Texts shorter than a window, null texts and
     rows with a null doc_id have no factors. Repeated rows of one doc_id do not count as other documents.
     """
@@ -119,12 +134,13 @@ def repeated_passages(documents: DataFrame, window: int = 13, buckets: int | Non
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for low, table in word_tables(batch["text"]):
-                yield from _index(table, ids[low : low + len(table.counts)], window, buckets)
+                yield from _index(table, ids[low : low + len(table.counts)], window, buckets, common)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(_match, key_groups(batches, "bucket"))
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).dropna()
+    common = _common_anchors(texts, window, 4 * buckets)
     entries = texts.mapInArrow(index, ENTRY).repartition("bucket").sortWithinPartitions("bucket")
     return entries.mapInArrow(match, "doc_id long, start int, n int")
 
