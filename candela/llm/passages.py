@@ -1,11 +1,9 @@
-"""Repeated passages across documents, by relative Lempel-Ziv parsing.
-
-Every slice of the corpus is a reference block with an index of its word windows, and every
-document is factored against all blocks. A block's index entry is an anchor: the rarest-looking
-short word run (smallest hash) of each window, with the windows around it. Entries meet by anchor, so a document is
-compared only with blocks that hold the same words. Matching windows that follow each other
-are one greedy factor, and where two factors meet each window across the boundary is
-checked on its own, because it may occur in a third document.
+"""Repeated passages across documents, found by hashes of all word windows.
+
+Every slice of the corpus gives an index of its word windows. Windows are kept together by an anchor: the
+rarest-looking short word run (smallest hash) of each window. Equal windows have equal anchors, so they meet, and a
+window that an earlier document also has is a match. Matching windows that follow each other
+are joined into one passage, called a factor.
 """
 
 from __future__ import annotations
@@ -85,7 +83,7 @@ def _common_anchors(texts: DataFrame, window: int, most: int) -> np.ndarray:
 
 
 def _index(table: WordTable, ids: np.ndarray, window: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The index entries of one reference block, and the factors already found inside it."""
+    """The index entries of one slice, and the factors already found inside it."""
     at, hashes = table.grams(window)
     if not len(at):
         return
@@ -109,7 +107,7 @@ def _index(table: WordTable, ids: np.ndarray, window: int, buckets: int, common:
 
 
 def _match(rows: pa.Table) -> pa.RecordBatch:
-    """Factor the documents of one bucket against all blocks that have entries in it."""
+    """Find the windows of one bucket that an earlier document also has, joined into factors."""
     doc, start, n, windows = (rows[c].combine_chunks().flatten().to_numpy() for c in ("doc", "start", "n", "windows"))
     if len(windows):
         docs, starts = np.repeat(doc, n), np.repeat(start - np.cumsum(n) + n, n) + np.arange(len(windows))
@@ -125,7 +123,7 @@ def repeated_passages(documents: DataFrame, window: int = 13, buckets: int | Non
     eight for each shuffle partition) sets how finely the index is dealt out; one task
     holds one bucket at a time. Windows are dealt out by their anchor, those of the most common anchors by their own hash, so that a
     phrase in very many documents does not fill one bucket. A window that many documents share reaches its bucket once
-    per block, for its smallest doc_id. Texts shorter than a window, null texts and
+    per slice, for its smallest doc_id. Texts shorter than a window, null texts and
     rows with a null doc_id have no factors. Repeated rows of one doc_id do not count as other documents.
     """
     buckets = buckets or 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
