@@ -24,6 +24,8 @@ from candela.llm.tables import stored
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 2
+#: Texts that the vocabulary encodes as one id wherever they stand.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 def read_ranks(tokenizer_dir: str | None = None) -> bytes:
@@ -34,7 +36,7 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
 
 def make_encoder(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(word): int(rank) for word, rank in pairs}, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(word): int(rank) for word, rank in pairs}, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = 1024) -> DataFrame:
@@ -49,7 +51,7 @@ def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = 1024) -> Da
         for batch in batches:
             rows = []
             for at, text in enumerate(batch["text"]):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(at, piece, low, high - low, zlib.crc32(ids[low:high].tobytes())) for piece, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False))]
             at, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T

@@ -117,7 +117,6 @@ def test_packing_round_trip(spark, texts, tmp_path_factory):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     texts = [*texts, "It's 12,345 <|endoftext|>  中文 \U0001f600\t\n x"]
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
     rows = packing.pack_documents(documents(spark, texts), folder).collect()
