@@ -46,9 +46,17 @@ PHRASES = [
     Template("apache-2", "apache license version 2", "apache license version 2"),
     Template("cc-by-nc", "cc by nc", "cc by nc"),
 ]
+#: What the file headers of the GPL family say before and after the licence's name.
+_FREE = "is free software you can redistribute it and or modify it under the terms of the"
+_PUBLISHED = "as published by the free software foundation either version 3 of the license or at your option any later version"
 #: Longer notices, recognised also when some of their words differ.
 NOTICES = [
     Template("gpl", "this work is licensed under the gnu general public license version", "gnu general public license"),
+    Template("gpl", f"this program {_FREE} gnu general public license {_PUBLISHED}", "gnu general public license"),
+    Template("gpl", f"this program {_FREE} gnu general public license version 2 as published by the free software foundation", "gnu general public license"),
+    Template("lgpl", f"this library {_FREE} gnu lesser general public license {_PUBLISHED}", "gnu lesser general public license"),
+    Template("lgpl", f"this library {_FREE} gnu library general public license {_PUBLISHED}", "gnu library general public license"),
+    Template("agpl", f"this program {_FREE} gnu affero general public license {_PUBLISHED}", "gnu affero general public license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge"),
     Template("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license", "use this file except in compliance"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
