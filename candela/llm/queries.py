@@ -11,8 +11,10 @@ from candela.llm.lines import drop_recurring_lines
 from candela.llm.packing import pack_documents
 from candela.llm.passages import without_repeats
 from candela.llm.quality import fit_quality, score_quality
+from candela.llm.search import search_documents
 from candela.llm.simhash import simhash_groups
 from candela.llm.tables import held_out
+from candela.llm.tokens import decode_texts, encode_texts, read_vocabulary
 from candela.llm.toxicity import fit_toxicity, score_toxicity
 from candela.llm.warc import read_archives, write_archives
 from candela.sinks.storage import new_run_folder
@@ -81,3 +83,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 13 or more words that an earlier document has."""
     return without_repeats(_table(spark, data_dir, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text that they decode to, as counts and checksums."""
+    vocabulary = read_vocabulary()
+    decoded = decode_texts(encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
+    return decoded.select("doc_id", F.expr("cast(octet_length(ids) / 4 as long)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
