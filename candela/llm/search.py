@@ -136,12 +136,11 @@ class Postings:
         scale = 50 + (50 * sizes.astype(np.int64) * documents) // length
         times = times.astype(np.int64)
         self.value = weights[self.terms[self.term]] * ((1_000_000_000 * times) // (1000 * times + 20 * scale[self.doc]))
-        levels = [self.value << PLACE_BITS | np.arange(len(self.value))]
-        while 2 ** len(levels) <= max(holders, default=0):
-            step = 2 ** (len(levels) - 1)
-            levels.append(levels[-1].copy())
-            np.maximum(levels[-2][:-step], levels[-2][step:], out=levels[-1][:-step])
-        self.levels = np.stack(levels)
+        self.levels = np.empty((max(1, int(max(holders, default=0)).bit_length()), len(self.value)), np.int64)
+        self.levels[0] = self.value << PLACE_BITS | np.arange(len(self.value))
+        for level in range(1, len(self.levels)):
+            step = 2 ** (level - 1)
+            np.maximum(self.levels[level - 1][:-step], self.levels[level - 1][step:], out=self.levels[level][:-step])
 
     def largest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The largest value in each range of postings, with its place in the lowest PLACE_BITS bits."""

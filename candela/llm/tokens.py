@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 #: How byte-level vocabularies split a text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same for texts of ASCII characters only, which the standard library splits faster.
+ASCII_SPLIT = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII)
 PIECE_CHARS = 1 << 20
 SLICE_CHARS = 4 << 20
 CACHED_WORDS = 400_000
@@ -72,11 +76,23 @@ class Vocabulary:
         sound[made] = self.compatible(parts[:, 0], parts[:, 1], 2 * np.arange(len(parts)))
         for token in made:  # parts come before what is made of them
             sound[token] &= sound[self.left[token]] and sound[self.right[token]]
-        self.token = {self.words[t]: int(t) for t in (*self.byte, *made) if sound[t]}
-        lengths: dict[bytes, set[int]] = {}
-        for word in self.token:
-            lengths.setdefault(word[:2], set()).add(len(word))
-        self.lengths = {start: sorted(sizes, reverse=True) for start, sizes in lengths.items()}
+        self._build_trie([int(t) for t in (*self.byte, *made) if sound[t]])
+
+    def _build_trie(self, tokens: list[int]) -> None:
+        """Nodes are prefixes of tokens; edge[i], a node and a byte, leads to target[i]; ending[node] is the token that ends there or -1."""
+        edges, ending = {}, [-1]
+        for token in tokens:
+            word, node = self.words[token], 0
+            for byte in word:
+                following = edges.get(node << 8 | byte)
+                if following is None:
+                    following = edges[node << 8 | byte] = len(ending)
+                    ending.append(-1)
+                node = following
+            ending[node] = token
+        self.edge = np.array(sorted(edges))
+        self.target = np.array([edges[e] for e in self.edge.tolist()])
+        self.ending = np.array(ending)
 
     def merge_rank(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(rank, result) of merging each pair; the rank is NEVER where there is no such merge."""
@@ -105,21 +121,32 @@ class Vocabulary:
             a, b = np.where(undo_a, self.right[a], a), np.where(undo_a, b, self.left[b])
         return good
 
-    def propose(self, word: bytes) -> list[int]:
-        """Tokens of a word, each the longest that fits."""
-        if word in self.token:
-            return [self.token[word]]
-        tokens, at = [], 0
-        while at < len(word):
-            for size in self.lengths.get(word[at : at + 2], (1,)):
-                token = self.token.get(word[at : at + size])
-                if token is not None and at + size <= len(word):
-                    break
-            else:
-                size, token = 1, self.token[word[at : at + 1]]
-            tokens.append(token)
-            at += size
-        return tokens
+    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words one after the other, each the longest that fits, and how many each word has."""
+        data = np.frombuffer(b"".join(words), np.uint8)
+        lengths = np.array([len(w) for w in words])
+        ends = np.cumsum(lengths)
+        stop = np.repeat(ends, lengths)
+        longest, token = np.zeros(len(data), np.int64), np.zeros(len(data), np.int64)
+        start, node, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        while len(start):
+            step = node << 8 | data[start + depth]
+            at = np.minimum(np.searchsorted(self.edge, step), len(self.edge) - 1)
+            go = self.edge[at] == step
+            start, node, depth = start[go], self.target[at[go]], depth + 1
+            ends_here = self.ending[node] >= 0
+            longest[start[ends_here]], token[start[ends_here]] = depth, self.ending[node[ends_here]]
+            inside = start + depth < stop[start]
+            start, node = start[inside], node[inside]
+        places, sizes, jumps = [], [], longest.tolist()
+        at = 0
+        for end in ends.tolist():
+            before = len(places)
+            while at < end:
+                places.append(at)
+                at += jumps[at]
+            sizes.append(len(places) - before)
+        return token[places], np.array(sizes)
 
     def merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Tokens of words by merging: in every word the pair of the lowest rank, from the left, until none is left."""
@@ -164,9 +191,8 @@ class Vocabulary:
         """The ids of each word, packed as little-endian unsigned 32-bit integers."""
         if not words:
             return []
-        proposals = [self.propose(word) for word in words]
-        sizes = np.array([len(p) for p in proposals])
-        tokens, owner = np.array([t for p in proposals for t in p]), np.repeat(np.arange(len(words)), sizes)
+        tokens, sizes = self.propose(words)
+        owner = np.repeat(np.arange(len(words)), sizes)
         pairs = np.flatnonzero(owner[1:] == owner[:-1])
         fails = np.unique(owner[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]])
         packed = tokens.astype("<u4").tobytes()
@@ -190,11 +216,12 @@ class Encoder:
     def _split(self, text: str) -> list[str | bytes]:
         """The words of a text. Characters that Unicode has added lately are letters to some libraries only, so
         the tokenizer's own splitter then decides; its words are bytes."""
-        if not text.isascii():
-            new = set(text) - self.assigned
-            if any(unicodedata.category(c) == "Cn" for c in new):
-                return [bytes(self.letters[c] for c in word) for word, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
-            self.assigned |= new
+        if text.isascii():
+            return ASCII_SPLIT.findall(text)
+        new = set(text) - self.assigned
+        if any(unicodedata.category(c) == "Cn" for c in new):
+            return [bytes(self.letters[c] for c in word) for word, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+        self.assigned |= new
         return SPLIT.findall(text)
 
     def _pieces(self, text: str) -> Iterator[list[str | bytes]]:
@@ -238,6 +265,12 @@ class Encoder:
         return b"".join(map(self.vocabulary.words.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: bytes) -> Encoder:
+    """One encoder per Python process, so that later tasks find the words that earlier ones met."""
+    return Encoder(vocabulary)
+
+
 def _in_slices(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes each."""
     low, held = 0, 0
@@ -275,7 +308,7 @@ def encode_texts(documents: DataFrame, vocabulary: bytes, text: str = "text", id
     """
 
     def make():
-        encoder = Encoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         return lambda texts: encoder.encode(t or "" for t in texts)
 
     return _with_column(documents, text, ids, "binary", make)
@@ -285,7 +318,7 @@ def decode_texts(tokens: DataFrame, vocabulary: bytes, ids: str = "ids", text: s
     """Add the text that packed ids stand for, special tokens included. Null ids give an empty text."""
 
     def make():
-        encoder = Encoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         return lambda values: [encoder.decode(v or b"") for v in values]
 
     return _with_column(tokens, ids, text, "string", make)
