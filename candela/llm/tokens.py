@@ -26,9 +26,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: The same for texts of ASCII characters only, which the standard library splits faster.
 ASCII_SPLIT = re.compile(r"""'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII)
-PIECE_CHARS = 1 << 20
-SLICE_CHARS = 4 << 20
-CACHED_WORDS = 400_000
+PIECE_CHARS = 1 << 19
+SLICE_CHARS = 2 << 20
+#: New words are encoded in portions of this size, and at the latest when so many words wait for them.
+PORTION, WAITING = 30_000, 400_000
+CACHED_WORDS = 200_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -45,6 +47,23 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=1)
+def token_texts(file: bytes) -> list[bytes]:
+    """The bytes of each token of a vocabulary file, by id."""
+    content, letters = json.loads(file), byte_letters()
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    names = content["model"]["vocab"] | special
+    words = [b""] * (max(names.values()) + 1)
+    for name, token in names.items():
+        words[token] = name.encode() if name in special else bytes(letters[c] for c in name)
+    return words
+
+
+def decode(ids: bytes, words: list[bytes]) -> str:
+    """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(words.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 class Vocabulary:
     """Tokens, and the merge that makes each of them.
 
@@ -56,11 +75,7 @@ class Vocabulary:
         letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         names = content["model"]["vocab"]
-        self.words = [b""] * (max([*names.values(), *self.special.values()]) + 1)
-        for name, token in names.items():
-            self.words[token] = bytes(letters[c] for c in name) if name not in self.special else b""
-        for name, token in self.special.items():
-            self.words[token] = name.encode()
+        self.words = token_texts(file)
         self.byte = np.array([names[c] for c in sorted(letters, key=letters.get)])
         self.rank = np.full(len(self.words), -1)
         self.left, self.right = np.zeros_like(self.rank), np.zeros_like(self.rank)
@@ -93,6 +108,13 @@ class Vocabulary:
         self.edge = np.array(sorted(edges))
         self.target = np.array([edges[e] for e in self.edge.tolist()])
         self.ending = np.array(ending)
+        # The node after each pair of bytes, or -1: most walks end here.
+        self.second = np.full(1 << 16, -1)
+        first = self.target[:256]
+        pairs = np.flatnonzero(np.isin(self.edge >> 8, first))
+        byte = np.zeros(len(ending), np.int64)
+        byte[first] = self.edge[:256]
+        self.second[byte[self.edge[pairs] >> 8] << 8 | self.edge[pairs] & 255] = self.target[pairs]
 
     def merge_rank(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(rank, result) of merging each pair; the rank is NEVER where there is no such merge."""
@@ -127,8 +149,14 @@ class Vocabulary:
         lengths = np.array([len(w) for w in words])
         ends = np.cumsum(lengths)
         stop = np.repeat(ends, lengths)
-        longest, token = np.zeros(len(data), np.int64), np.zeros(len(data), np.int64)
-        start, node, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        longest, token = np.ones(len(data), np.int64), self.byte[data]
+        start = np.flatnonzero(stop[:-1] == stop[1:])
+        node, depth = self.second[data[start].astype(np.int64) << 8 | data[start + 1]], 2
+        start, node = start[node >= 0], node[node >= 0]
+        ends_here = self.ending[node] >= 0
+        longest[start[ends_here]], token[start[ends_here]] = 2, self.ending[node[ends_here]]
+        inside = start + 2 < stop[start]
+        start, node = start[inside], node[inside]
         while len(start):
             step = node << 8 | data[start + depth]
             at = np.minimum(np.searchsorted(self.edge, step), len(self.edge) - 1)
@@ -203,6 +231,15 @@ class Vocabulary:
         return out
 
 
+class KnownWords(dict):
+    """Packed ids by word. ``latest`` holds the words of the current texts that came after the table was full."""
+
+    latest: dict[str | bytes, bytes] = {}
+
+    def __missing__(self, word: str | bytes) -> bytes:
+        return self.latest[word]
+
+
 class Encoder:
     """Encodes texts with a vocabulary and remembers the words it has seen, up to a fixed number."""
 
@@ -210,7 +247,7 @@ class Encoder:
         self.vocabulary = Vocabulary(file)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.vocabulary.special)) + ")") if self.vocabulary.special else None
         self.letters = byte_letters()
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords((name, np.array([token], "<u4").tobytes()) for name, token in self.vocabulary.special.items())
         self.assigned: set[str] = set()
 
     def _split(self, text: str) -> list[str | bytes]:
@@ -241,28 +278,34 @@ class Encoder:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The packed ids of each text."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        if not self.known:
-            self.known = {name: np.array([token], "<u4").tobytes() for name, token in self.vocabulary.special.items()}
-        out, waiting, new = [], [], set()
-        for at, text in enumerate(texts):
-            pieces = list(self._pieces(text))
-            try:
-                out.append(b"".join([b"".join(map(self.known.__getitem__, words)) for words in pieces]))
-            except KeyError:
-                out.append(b"")
-                waiting.append((at, pieces))
-                new.update(*pieces)
-        words = [w for w in new if w not in self.known]
-        self.known.update(zip(words, self.vocabulary.encode_words([w if isinstance(w, bytes) else w.encode() for w in words]), strict=True))
-        for at, pieces in waiting:
-            out[at] = b"".join([b"".join(map(self.known.__getitem__, words)) for words in pieces])
-        return out
-
-    def decode(self, ids: bytes) -> str:
-        """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.vocabulary.words.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        out, waiting, size = [], [], 0
+        for text in texts:
+            out.append([])
+            for words in self._pieces(text):
+                try:
+                    out[-1].append(b"".join(map(self.known.__getitem__, words)))
+                except KeyError:
+                    waiting.append((out[-1], len(out[-1]), words))
+                    out[-1].append(b"")
+                    size += len(words)
+                    if size > WAITING:
+                        self._encode_waiting(waiting)
+                        waiting, size = [], 0
+        self._encode_waiting(waiting)
+        return [b"".join(parts) for parts in out]
+
+    def _encode_waiting(self, waiting: list[tuple[list[bytes], int, list[str | bytes]]]) -> None:
+        """Encode word lists with new words, each into its place in a list of packed ids."""
+        new = [w for w in set().union(*(words for _, _, words in waiting)) if w not in self.known]
+        packed = []
+        for low in range(0, len(new), PORTION):
+            packed += self.vocabulary.encode_words([w if isinstance(w, bytes) else w.encode() for w in new[low : low + PORTION]])
+        room = max(0, CACHED_WORDS - len(self.known))
+        self.known.latest = dict(zip(new[room:], packed[room:], strict=True))
+        self.known.update(zip(new[:room], packed, strict=False))
+        for parts, at, words in waiting:
+            parts[at] = b"".join(map(self.known.__getitem__, words))
+        self.known.latest = {}
 
 
 @lru_cache(maxsize=1)
@@ -318,7 +361,7 @@ def decode_texts(tokens: DataFrame, vocabulary: bytes, ids: str = "ids", text: s
     """Add the text that packed ids stand for, special tokens included. Null ids give an empty text."""
 
     def make():
-        encoder = shared_encoder(vocabulary)
-        return lambda values: [encoder.decode(v or b"") for v in values]
+        words = token_texts(vocabulary)
+        return lambda values: [decode(v or b"", words) for v in values]
 
     return _with_column(tokens, ids, text, "string", make)

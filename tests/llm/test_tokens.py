@@ -9,7 +9,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
-from candela.llm.tokens import Encoder, decode_texts, encode_texts, read_vocabulary
+from candela.llm.tokens import Encoder, decode, decode_texts, encode_texts, read_vocabulary, token_texts
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def test_ids_equal_the_library_and_decode_back(library, encoder):
     texts = list(odd_texts())
     for text, packed in zip(texts, encoder.encode(texts), strict=True):
         assert ids(packed) == library.encode(text, add_special_tokens=False).ids, text[:80]
-        assert encoder.decode(packed) == text
+        assert decode(packed, encoder.vocabulary.words) == text
 
 
 def test_long_texts_are_cut_only_between_words(library, encoder, monkeypatch):
@@ -58,11 +58,12 @@ def test_a_million_of_one_character(library, encoder):
         assert ids(encoder.encode([text])[0]) == library.encode(text, add_special_tokens=False).ids
 
 
-def test_part_of_a_character_decodes_as_in_the_library(library, encoder):
+def test_part_of_a_character_decodes_as_in_the_library(library):
+    words = token_texts(read_vocabulary())
     for text in ("漢字", "😀"):
         tokens = library.encode(text).ids
         for cut in range(len(tokens)):
-            assert encoder.decode(struct.pack(f"<{cut}I", *tokens[:cut])) == library.decode(tokens[:cut], skip_special_tokens=False)
+            assert decode(struct.pack(f"<{cut}I", *tokens[:cut]), words) == library.decode(tokens[:cut], skip_special_tokens=False)
 
 
 def test_nulls_other_columns_and_an_empty_table(spark):
