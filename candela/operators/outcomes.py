@@ -20,20 +20,22 @@ from candela.operators.series import DEFAULT_CHUNK_DAYS, filled_name, windowed_o
 
 OUTCOME_LABELS = [*L.LABEL_COLUMNS_RULE_ORDER, L.TRADE_SIGNAL]
 FORWARD_RETURN = "forward_return"
+SIGNAL_TIME, OUTCOME_TIME = "signal_time", "outcome_time"
 
 
 def forward_returns(series: DataFrame, horizons: Sequence[int] = (1, 5, 20), *,
-                    params: RuleParams = DEFAULT_PARAMS,
+                    columns: Sequence[str] = OUTCOME_LABELS, params: RuleParams = DEFAULT_PARAMS,
                     chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]) -> DataFrame:
-    """One row per series row and horizon: its labels, its class and the return after ``horizon`` bars.
+    """One row per series row and horizon: the return after ``horizon`` bars, both bars' times and the first one's ``columns``.
 
+    ``columns`` are labels, scores or classes, by default its labels and its class.
     The later bar looks back at the labels and the close of the earlier one, so
     rules and returns share one windowed pass. Pairs with a missing, zero or
     negative close have no return and no row.
     """
     def compute(df, w):
         scored = add_scores(add_labels(df, w, params))
-        signal = F.struct("close_price", *OUTCOME_LABELS)
+        signal = F.struct("close_price", F.col(L.DATETIME).alias(SIGNAL_TIME), *columns)
         return scored.select("*", *[F.lag(signal, h).over(w).alias(f"_before_{h}") for h in horizons])
 
     # The labels of the earliest bar looked back at need their own look-back.
@@ -42,10 +44,10 @@ def forward_returns(series: DataFrame, horizons: Sequence[int] = (1, 5, 20), *,
     pairs = F.explode(F.array(*[
         F.struct(F.lit(h).alias("horizon"), F.col(f"_before_{h}").alias("signal")) for h in horizons]))
     return (
-        rows.select(F.col("close_price").alias("_later"), pairs.alias("_pair"))
-        .select("_later", "_pair.horizon", "_pair.signal.*")
+        rows.select(F.col("close_price").alias("_later"), F.col(L.DATETIME).alias(OUTCOME_TIME), pairs.alias("_pair"))
+        .select("_later", OUTCOME_TIME, "_pair.horizon", "_pair.signal.*")
         .where((F.col("close_price") > 0) & (F.col("_later") > 0))
-        .select("horizon", *OUTCOME_LABELS, (F.col("_later") / F.col("close_price") - 1).alias(FORWARD_RETURN))
+        .select("horizon", SIGNAL_TIME, OUTCOME_TIME, *columns, (F.col("_later") / F.col("close_price") - 1).alias(FORWARD_RETURN))
     )
 
 

@@ -211,3 +211,27 @@ def class_counts_per_day(rows: DataFrame) -> DataFrame:
         .groupBy(F.to_date(L.DATETIME).alias("trade_date"), L.TRADE_SIGNAL)
         .agg(F.count(F.lit(1)).alias("bars"))
     )
+
+
+MIX_LEVELS = {
+    "all": (), "month": ("month",), "market": (L.MARKET,), "market_month": (L.MARKET, "month"),
+    "symbol": (L.MARKET, L.SYMBOL), "symbol_month": (L.MARKET, L.SYMBOL, "month"),
+}
+
+
+def signal_mix_totals(rows: DataFrame) -> DataFrame:
+    """Count and share of each trade class by market, symbol and month, with all subtotals in one table.
+
+    ``level`` names what a row is grouped by, so that the NULL of a subtotal is not taken for a value. Bars are counted at the
+    finest level first; the subtotals add up those counts.
+    """
+    keys = [L.MARKET, L.SYMBOL, "month"]
+    counts = rows.groupBy(L.MARKET, L.SYMBOL, F.trunc(L.DATETIME, "month").alias("month"), L.TRADE_SIGNAL).agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupingSets([[*level, L.TRADE_SIGNAL] for level in MIX_LEVELS.values()], *keys, L.TRADE_SIGNAL).agg(
+        F.sum("_n").alias("bars"), *[F.grouping(c).alias(f"_no_{c}") for c in keys])
+    level = F.coalesce(*[
+        F.when(F.concat(*[F.col(f"_no_{c}") for c in keys]) == "".join("0" if c in held else "1" for c in keys), F.lit(name))
+        for name, held in MIX_LEVELS.items()])
+    group = Window.partitionBy("level", *keys)
+    return totals.withColumn("level", level).select(
+        "level", *keys, L.TRADE_SIGNAL, "bars", _pct(F.col("bars"), F.sum("bars").over(group)).alias("pct"))
