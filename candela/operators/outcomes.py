@@ -39,7 +39,7 @@ def forward_returns(series: DataFrame, horizons: Sequence[int] = (1, 5, 20), *,
         return scored.select("*", *[F.lag(signal, h).over(w).alias(f"_before_{h}") for h in horizons])
 
     # The labels of the earliest bar looked back at need their own look-back.
-    rows = windowed_over_chunks(series, compute, chunk_days=chunk_days, materialize=False,
+    rows = windowed_over_chunks(series, compute, chunk_days=chunk_days,
                                 halo=max(horizons) + params.lookback_rows)
     pairs = F.explode(F.array(*[
         F.struct(F.lit(h).alias("horizon"), F.col(f"_before_{h}").alias("signal")) for h in horizons]))
@@ -127,7 +127,7 @@ def signal_trades(signals: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]
             "held": F.lag(filled_name("side")).over(w),
             "previous_opened_at": F.lag(filled_name("opened_at")).over(w),
         }),
-        chunk_days=chunk_days, halo=1, fill_cols=("side", "opened_at"), materialize=False)
+        chunk_days=chunk_days, halo=1, fill_cols=("side", "opened_at"))
 
     # The next tradable bar after a signal is the one whose predecessor among
     # tradable bars is the signal's last tradable bar: an equality, not a range.
@@ -144,7 +144,7 @@ def signal_trades(signals: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]
     order = F.struct(L.DATETIME, "side", "at", "price")
     paired = windowed_over_chunks(
         orders, lambda df, w: df.withColumn("buy", F.lag(order).over(w)),
-        chunk_days=chunk_days, halo=1, fill_cols=(), materialize=False)
+        chunk_days=chunk_days, halo=1, fill_cols=())
     closed = paired.where(F.col("side") == "sell").select(L.SYMBOL, "buy", order.alias("sell"))
     last = orders.groupBy(L.SYMBOL).agg(F.max_by(order, L.DATETIME).alias("buy")).where(F.col("buy.side") == "buy")
     trades = closed.unionByName(last, allowMissingColumns=True)
@@ -176,7 +176,7 @@ def confirmed_by_daily_trend(signals: DataFrame, daily: DataFrame,
         L.SYMBOL, F.col(L.DATETIME).alias("at"), L.TRADE_SIGNAL)
     both = wanted.unionByName(finished, allowMissingColumns=True).checkpoint()
     carried = windowed_over_chunks(both, lambda df, w: df, chunk_days=chunk_days, order="at", halo=1,
-                                   fill_cols=("bar",), materialize=False)
+                                   fill_cols=("bar",))
     last = F.col(filled_name("bar"))
     trend = last[L.TREND]
     agrees = (is_buy() & (trend == F.lit(L.TREND_BULLISH))) | (is_sell() & (trend == F.lit(L.TREND_BEARISH)))

@@ -67,7 +67,7 @@ def find_patterns(series: DataFrame, patterns: Sequence[Pattern] = TURN_PATTERNS
         return df.withColumn("_matches", F.array(*[
             F.struct(F.lit(p.name).alias("pattern"), F.col(starts[p.steps, p.within]).alias("start")) for p in patterns]))
 
-    rows = windowed_over_chunks(series, compute, chunk_days=chunk_days, materialize=False, fill_cols=(),
+    rows = windowed_over_chunks(series, compute, chunk_days=chunk_days, fill_cols=(),
                                 halo=max(p.reach for p in patterns) + params.lookback_rows)
     return (
         rows.select(L.SYMBOL, L.DATETIME, "_row", F.explode("_matches").alias("_m")).where("_m.start is not null")

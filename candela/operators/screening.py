@@ -45,8 +45,7 @@ def price_outliers(series: DataFrame, reach: int = 10, threshold: float = 3.0, *
             "*", F.lag(F.struct(L.DATETIME, "close_price"), reach).over(w).alias("_bar"),
             F.collect_list("close_price").over(w.rowsBetween(-2 * reach, 0)).alias("_near"))
 
-    rows = windowed_over_chunks(prices.unionByName(after), compute, chunk_days=chunk_days, halo=2 * reach,
-                                fill_cols=(), materialize=False)
+    rows = windowed_over_chunks(prices.unionByName(after), compute, chunk_days=chunk_days, halo=2 * reach, fill_cols=())
     close = F.col("close_price")
     judged = (
         rows.select(L.SYMBOL, "_bar.*", "_near").where(close.isNotNull())

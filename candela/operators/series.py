@@ -9,26 +9,17 @@ rows of one slice is bounded by its length divided by the bar period, so task
 size stays bounded however skewed the table is.
 
 A slice also needs the bars just before it. For every slice, the ``halo`` most
-recent earlier bars of the same symbol are attached as read-only rows. They are
-found without touching the big table again:
-
-1. one pass over the bars (partitioned by symbol and slice) yields each slice's
-   size, its last ``halo`` bars (its *tail*) and its last non-NULL value of each
-   carried column;
-2. on the small per-slice table, running sums give, for every slice, how many
-   tail rows precede it, so its halo is a contiguous range of tail positions;
-3. that range is generated (``halo`` keys per slice) and joined to the tails.
-
-The big table is shuffled once (by symbol and slice) and written once, as a
-table bucketed the same way, below the shared checkpoint folder: every later
-branch reads that copy (no branch re-scans or re-deduplicates the bars), the
-lineage is cut so a lost executor costs a re-read rather than a
-recomputation, and the bucketed scan keeps the hash partitioning. The halo rows are hashed the same way, and Spark
-keeps that partitioning through the union, so the windowed pass adds no
-further exchange of the bars. Results are exact: the
+recent earlier bars of the same symbol are attached as read-only rows:
+
+1. the bars are shuffled once, by symbol and slice;
+2. each slice's last ``halo`` bars (its *tail*) are laid end to end along the
+   symbol, a few rows per slice; there each bar finds the slices that begin within the
+   next ``halo`` bars;
+3. copies of these bars join the slices that need them, and the windows run.
+
+Both uses of the bars read the same shuffle, so they are scanned once. Results are exact: the
 halo holds every bar a window can reach, and values carried forward over gaps
-of any length (a close filled from its last known value) come from the
-per-slice table, not from the halo.
+of any length (a close filled from its last known value) travel along the tails.
 """
 
 from __future__ import annotations
@@ -40,7 +31,6 @@ from pyspark.sql import functions as F
 
 from candela.functions import labels as L
 from candela.functions.exprs import CHUNK, is_presliced, time_chunk
-from candela.sinks.storage import append_bucketed, new_run_folder, stage_bucketed
 
 HALO_FLAG = "_halo"
 
@@ -72,7 +62,6 @@ def windowed_over_chunks(
     order: str = L.DATETIME,
     halo: int = HALO_ROWS,
     fill_cols: Sequence[str] = ("close_price",),
-    materialize: bool = True,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Apply ``compute(df, w)`` with row windows over each key's series.
@@ -84,9 +73,7 @@ def windowed_over_chunks(
     Returns one row per input row, with ``_chunk`` (the slice index) kept.
 
     ``chunk_days=None`` puts each key's whole series into one partition, for
-    inputs known to be small per key. ``materialize=False`` skips staging the
-    input and checkpointing the tails (the plan then recomputes the input in
-    each branch).
+    inputs known to be small per key.
     ``num_partitions`` (default ``spark.sql.shuffle.partitions``) is fixed for
     both the bars and the halo rows, so their union stays hash-partitioned.
     A ``series`` from ``bar_series(slice_days=chunk_days)`` with the same
@@ -119,66 +106,27 @@ def windowed_over_chunks(
                     *[F.col(c).alias(f"_src_{c}") for c in fill_cols])
             .repartition(n_parts, *k, CHUNK)
         )
-    stage_name = None
-    if materialize:
-        stage_name = stage_bucketed(sliced, [*k, CHUNK], n_parts, new_run_folder(spark, "series"))
-        sliced = spark.table(stage_name)
-
-    # Pass 1: per-slice size, position and last non-NULL carried values.
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    p1 = sliced.select(
-        *k, CHUNK, order, *value_cols,
-        F.row_number().over(w).alias("_slice_rn"),
-        F.count(F.lit(1)).over(whole).alias("_slice_n"),
-        *[F.last(c, ignorenulls=True).over(frame_to_now).alias(f"_lf_{c}") for c in fill_cols],
-    )
 
-    # Tails: each slice's last `halo` rows (at most `halo` rows per slice).
-    tails = p1.where(F.col("_slice_rn") > F.col("_slice_n") - halo)
-    if materialize:
-        tails = tails.checkpoint(eager=True)
-
-    # Per-slice table, one row per (key, slice), read off the tails: the last
-    # row of a slice is always in its tail, so the bars are not read again.
-    wc = Window.partitionBy(*k).orderBy(CHUNK)
-    before = wc.rowsBetween(Window.unboundedPreceding, -1)
-    slices = (
-        tails.where(F.col("_slice_rn") == F.col("_slice_n"))
-        .select(*k, CHUNK, "_slice_n", *[F.col(f"_lf_{c}").alias(f"_last_{c}") for c in fill_cols])
-        .withColumn("_slice_tail_n", F.least(F.col("_slice_n"), F.lit(halo)))
-        .withColumn("_tails_before", F.coalesce(F.sum("_slice_tail_n").over(before), F.lit(0)).cast("long"))
+    # Tails: each slice's last `halo` rows, with their carried values as far as the slice knows them.
+    tails = sliced.select(
+        *k, CHUNK, order, *value_cols, F.lead(F.lit(True), halo).over(w).isNull().alias("_tail"),
+        *[F.last(c, ignorenulls=True).over(frame_to_now).alias(f"_fill_{c}") for c in fill_cols],
+    ).where("_tail")
+
+    # Along the key's tails, the slices that begin within the next `halo` rows need the row.
+    along = Window.partitionBy(*k).orderBy(order)
+    begins = F.when(~F.lag(CHUNK).over(along).eqNullSafe(F.col(CHUNK)), F.col(CHUNK))
+    halo_rows = (
+        tails.withColumn("_begins", begins)
         .withColumns({
-            f"_carry_{c}": F.last(f"_last_{c}", ignorenulls=True).over(before) for c in fill_cols
+            f"_fill_{c}": F.last(f"_fill_{c}", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            for c in fill_cols
         })
+        .withColumn("_wanted", F.collect_list("_begins").over(along.rowsBetween(1, halo)))
+        .select(*k, order, *value_cols, F.explode("_wanted").alias(CHUNK), F.lit(True).alias(HALO_FLAG),
+                *[F.col(f"_fill_{c}").alias(f"_src_{c}") for c in fill_cols])
     )
-
-    # Tail rows numbered along the key's sequence of tail rows, with their
-    # carried values completed from earlier slices.
-    tails = (
-        tails.join(slices.select(*k, CHUNK, "_tails_before", "_slice_tail_n", *[f"_carry_{c}" for c in fill_cols]), [*k, CHUNK])
-        .select(
-            *k, order, *value_cols,
-            (F.col("_tails_before") + F.col("_slice_tail_n") - F.col("_slice_n") + F.col("_slice_rn")).alias("_tail_pos"),
-            *[F.coalesce(F.col(f"_lf_{c}"), F.col(f"_carry_{c}")).alias(f"_fill_{c}") for c in fill_cols],
-        )
-    )
-
-    # Halo requests: slice s needs tail positions q(s)-halo+1 .. q(s).
-    requests = slices.where(F.col("_tails_before") > 0).select(
-        *k, F.col(CHUNK),
-        F.explode(F.sequence(F.greatest(F.col("_tails_before") - halo + 1, F.lit(1)).cast("long"), F.col("_tails_before"))).alias("_tail_pos"),
-    )
-    halo_rows = requests.join(tails, [*k, "_tail_pos"]).select(
-        *k, order, *value_cols, CHUNK, F.lit(True).alias(HALO_FLAG),
-        *[F.col(f"_fill_{c}").alias(f"_src_{c}") for c in fill_cols],
-    )
-    if stage_name is not None:
-        # The halo rows join the bars in the bucketed table: the windowed pass
-        # then reads one table already partitioned by (key, slice).
-        append_bucketed(halo_rows, stage_name, [*k, CHUNK], n_parts)
-        united = spark.table(stage_name)
-    else:
-        united = sliced.unionByName(halo_rows.repartition(n_parts, *k, CHUNK))
+    united = sliced.unionByName(halo_rows.repartition(n_parts, *k, CHUNK))
     united = united.withColumns({
         filled_name(c): F.last(f"_src_{c}", ignorenulls=True).over(frame_to_now) for c in fill_cols
     })

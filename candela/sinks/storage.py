@@ -47,24 +47,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
 
-
-def stage_bucketed(df: DataFrame, key: list[str], num_buckets: int, folder: str) -> str:
-    """Write ``df`` once as a bucketed Parquet table in ``folder``; returns the table name.
-
-    ``df`` should already be hash-partitioned by ``key`` into ``num_buckets``
-    partitions, so each task writes exactly one bucket file. A scan of the
-    table reports that hash partitioning, so joins, windows and aggregates on
-    ``key`` need no further exchange, and the written copy cuts the lineage:
-    a lost executor re-reads files instead of recomputing the input.
-    """
-    name = f"candela_stage_{uuid.uuid4().hex[:16]}"
-    (df.write.bucketBy(num_buckets, *key).format("parquet")
-       .option("path", folder).mode("errorifexists").saveAsTable(name))
-    return name
-
-
-def append_bucketed(df: DataFrame, name: str, key: list[str], num_buckets: int) -> None:
-    """Append rows to a table made by ``stage_bucketed``, bucketed the same way."""
-    (df.repartition(num_buckets, *key).write.bucketBy(num_buckets, *key).format("parquet")
-       .mode("append").saveAsTable(name))
-    df.sparkSession.catalog.refreshTable(name)

@@ -29,3 +29,12 @@ def test_sliced_series_is_marked_and_deduplicated(spark):
     assert not is_presliced(series, 7, n)
     assert series.groupBy("symbol", "datetime").count().where("count > 1").isEmpty()
     assert not is_presliced(clean_series(bars, "1d", chunk_days=None), 30, n)
+
+
+def test_bars_are_read_and_shuffled_once(spark, sf001):
+    """With several slices per symbol, both uses of the bars read one shuffle of one scan."""
+    frame = analyze_bars(read_bars(spark, sf001, "1d"), "1d", chunk_days=365)
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
