@@ -108,6 +108,39 @@ def fitted_weights(returns: DataFrame, penalty: float = 1.0) -> DataFrame:
     return returns.sparkSession.createDataFrame(rows, "weight_key string, bars bigint, coefficient double")
 
 
+def _with_last_open(rows: DataFrame, carried: Sequence[str], chunk_days: int) -> DataFrame:
+    """Add each row's last tradable bar (``slot``), that of the row before it, and ``held_<c>``, the last value of ``c`` before the row."""
+    opened = F.when(F.col("open_price") > 0, F.col(L.DATETIME))
+    return windowed_over_chunks(
+        rows.withColumn("opened_at", opened).checkpoint(),
+        lambda df, w: df.withColumns({
+            "slot": F.col(filled_name("opened_at")), "previous_slot": F.lag(filled_name("opened_at")).over(w),
+            **{f"held_{c}": F.lag(filled_name(c)).over(w) for c in carried}}),
+        chunk_days=chunk_days, halo=1, fill_cols=(*carried, "opened_at"))
+
+
+def _at_next_open(orders: DataFrame, marked: DataFrame) -> DataFrame:
+    """``orders``, rows of ``marked``, with time and price of the next tradable bar, NULL while there is none.
+
+    The next tradable bar after an order is the one whose predecessor among tradable bars is the
+    order's last tradable bar: an equality, not a range.
+    """
+    tradable = marked.where(F.col("opened_at").isNotNull()).select(
+        F.col(L.SYMBOL).alias("_symbol"), F.col("previous_slot").alias("_next_to"),
+        F.col(L.DATETIME).alias("at"), F.col("open_price").alias("price"))
+    return orders.join(tradable, (F.col(L.SYMBOL) == F.col("_symbol")) & F.col("slot").eqNullSafe(F.col("_next_to")), "left")
+
+
+def signal_fills(signals: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1m"]) -> DataFrame:
+    """Each trade signal with the next bar that has an opening price above 0, where it would be carried out.
+
+    ``signals`` has symbol, datetime, open_price and the trade class of every bar.
+    """
+    marked = _with_last_open(signals.select(L.SYMBOL, L.DATETIME, "open_price", L.TRADE_SIGNAL), (), chunk_days)
+    return _at_next_open(marked.where(F.col(L.TRADE_SIGNAL) != F.lit(L.NO_SIGNAL)), marked).select(
+        L.SYMBOL, L.DATETIME, L.TRADE_SIGNAL, F.col("at").alias("fill_at"), F.col("price").alias("fill_price"))
+
+
 def signal_trades(signals: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]) -> DataFrame:
     """The trades of someone who buys on buy signals and sells on sell signals, one position at a time.
 
@@ -119,26 +152,10 @@ def signal_trades(signals: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]
     rows = signals.select(
         L.SYMBOL, L.DATETIME, "open_price",
         F.when(is_buy(), "buy").when(is_sell(), "sell").alias("side"),
-        F.when(F.col("open_price") > 0, F.col(L.DATETIME)).alias("opened_at"),
-    ).checkpoint()
-    marked = windowed_over_chunks(
-        rows,
-        lambda df, w: df.withColumns({
-            "held": F.lag(filled_name("side")).over(w),
-            "previous_opened_at": F.lag(filled_name("opened_at")).over(w),
-        }),
-        chunk_days=chunk_days, halo=1, fill_cols=("side", "opened_at"))
-
-    # The next tradable bar after a signal is the one whose predecessor among
-    # tradable bars is the signal's last tradable bar: an equality, not a range.
-    turns = marked.where(F.col("side") != F.coalesce("held", F.lit("sell"))).select(
-        L.SYMBOL, L.DATETIME, "side", F.col(filled_name("opened_at")).alias("_slot"))
-    tradable = marked.where(F.col("opened_at").isNotNull()).select(
-        F.col(L.SYMBOL).alias("_symbol"), F.col("previous_opened_at").alias("_next_to"),
-        F.col(L.DATETIME).alias("at"), F.col("open_price").alias("price"))
-    orders = turns.join(
-        tradable, (F.col(L.SYMBOL) == F.col("_symbol")) & F.col("_slot").eqNullSafe(F.col("_next_to")), "left",
-    ).select(L.SYMBOL, L.DATETIME, "side", "at", "price").checkpoint()
+    )
+    marked = _with_last_open(rows, ("side",), chunk_days)
+    turns = marked.where(F.col("side") != F.coalesce("held_side", F.lit("sell")))
+    orders = _at_next_open(turns, marked).select(L.SYMBOL, L.DATETIME, "side", "at", "price").checkpoint()
 
     # Orders alternate, so a sale closes the purchase just before it.
     order = F.struct(L.DATETIME, "side", "at", "price")

@@ -36,6 +36,12 @@ SELECT symbol, datetime AS buy_signal_at, done_at AS entry_at, price AS entry_pr
   exit_at, exit_price, exit_price / price - 1 AS trade_return
 FROM p WHERE side = 'b' AND done_at IS NOT NULL"""
 
+SIGNAL_FILLS = signals_sql("bars_1m") + """, n AS (
+  SELECT *, min(CASE WHEN open_price > 0 THEN datetime END) OVER (PARTITION BY symbol ORDER BY datetime ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS at
+  FROM scored)
+SELECT n.symbol, n.datetime, n.Trade_Signal, n.at AS fill_at, b.open_price AS fill_price
+FROM n LEFT JOIN scored b ON b.symbol = n.symbol AND b.datetime = n.at WHERE n.Trade_Signal <> ''"""
+
 DAILY_TREND_CONFIRMATION = (
     "WITH h AS (" + signals_sql("bars_1h", text_time=True)
     + "SELECT symbol, datetime, Trade_Signal FROM scored WHERE Trade_Signal <> ''),\nd AS (" + DAILY

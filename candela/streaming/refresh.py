@@ -8,12 +8,15 @@ Streaming reads them in micro-batches and hands each batch to
    time), the latest delivery wins however late it arrives), rewriting only
    the month partitions the batch touches;
 2. recomputes the signals of the touched symbols from their earliest changed
-   bar (their whole history still feeds the windows and carried closes);
+   bar. A symbol whose bars arrive in order needs no history for that: its last
+   20 bars and its last known close are kept as state. Only where a bar is late or
+   corrected, the symbol's stored bars feed the windows;
 3. merges the recomputed rows into the month-partitioned signal table: rows
    keep their ids, new rows get ids above every existing id, later rows that
    a late or corrected bar changes are updated, never duplicated;
-4. refreshes two small derived tables: each symbol's latest row and per-day
-   counts of each trade class (only the touched symbols and days).
+4. refreshes derived tables: each symbol's latest row, per-day counts of
+   each trade class (only the touched symbols and days), and the bar at whose opening price each signal
+   is carried out. A signal waits for that bar however long it takes, and a late bar can take its place.
 
 The streaming checkpoint records which files were consumed. A batch that stopped
 halfway is replayed from the staged copies it had completed, so the stream
@@ -28,10 +31,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from candela.functions import labels as L
 from candela.operators import reports
+from candela.operators.outcomes import signal_fills
+from candela.operators.series import DEFAULT_CHUNK_DAYS, last_rows
 from candela.plans.signal_run import signal_frame
 from candela.sinks.partitioned import (
     MONTH,
@@ -50,6 +55,11 @@ LATEST_COLUMNS = [L.SYMBOL, L.DATETIME, "close_price", L.TRADE_SIGNAL, L.SIGNAL_
                   L.BUY_SIGNALS, L.SELL_SIGNALS]
 
 
+FILLS_SCHEMA = StructType([
+    StructField(L.SYMBOL, StringType()), StructField(L.DATETIME, TimestampNTZType()), StructField(L.TRADE_SIGNAL, StringType()),
+    StructField("fill_at", TimestampNTZType()), StructField("fill_price", DoubleType())])
+
+
 @dataclass(frozen=True)
 class StreamTables:
     """Folders of the tables an incremental job maintains below ``root``."""
@@ -73,6 +83,14 @@ class StreamTables:
     def counts(self) -> str:
         return f"{self.root}/signal_counts_{self.period}"
 
+    @property
+    def fills(self) -> str:
+        return f"{self.root}/signal_fills_{self.period}"
+
+    @property
+    def tails(self) -> str:
+        return f"{self.root}/last_bars_{self.period}"
+
 
 class SignalRefresh:
     """``foreachBatch`` handler that folds a batch of bar deliveries into the tables.
@@ -82,12 +100,13 @@ class SignalRefresh:
     """
 
     def __init__(self, tables: StreamTables, staging: str, signals: bool = True, latest: bool = True,
-                 counts: bool = True):
+                 counts: bool = True, fills: bool = False):
         self.tables = tables
         self.staging = staging
         self.signals = signals
         self.latest = latest
         self.counts = counts
+        self.fills = fills
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -111,19 +130,28 @@ class SignalRefresh:
         if not self.signals:
             return
 
-        # 2. Touched symbols and their earliest changed bar.
-        since = incoming.groupBy(L.SYMBOL).agg(F.min(L.DATETIME).alias("_since"))
-        since = self._stage(since, batch_id, "since")
-        bars_now = read_partitioned(spark, t.bars, schema).drop(MONTH)
-        scoped = bars_now.join(since.select(L.SYMBOL), L.SYMBOL, "left_semi")
-
-        # 3. Recompute those symbols; keep rows from the earliest changed bar on.
-        frame = signal_frame(bar_series(scoped), t.period)
+        # 2. Touched symbols, their earliest changed bar, and whether it is later than all their bars so far.
+        empty = bar_series(spark.createDataFrame([], schema))
+        tails = self._read_small(spark, t.tails, empty.schema)
+        tails = empty if tails is None else tails
+        last = tails.groupBy(L.SYMBOL).agg(F.max(L.DATETIME).alias("_last"))
+        since = incoming.groupBy(L.SYMBOL).agg(F.min(L.DATETIME).alias("_since")).join(last, L.SYMBOL, "left")
+        since = self._stage(since.select(L.SYMBOL, "_since", F.coalesce(F.col("_since") <= F.col("_last"), F.lit(False)).alias("_late")), batch_id, "since")
+        late, in_order = since.where("_late"), since.where("not _late")
+        any_late = bool(late.take(1))
+
+        # 3. Recompute those symbols from their last bars, or from all where one is late; keep rows from the earliest changed bar on.
+        series = tails.join(in_order, L.SYMBOL, "left_semi").unionByName(bar_series(incoming.drop(MONTH)).join(in_order, L.SYMBOL, "left_semi"))
+        if any_late:
+            bars_now = read_partitioned(spark, t.bars, schema).drop(MONTH)
+            series = series.unionByName(bar_series(bars_now.join(late, L.SYMBOL, "left_semi")))
+        frame = signal_frame(series, t.period)
         fresh = (
             frame.join(since, L.SYMBOL).where(F.col(L.DATETIME) >= F.col("_since"))
             .select(*L.STORED_COLUMNS)
         )
         fresh = self._stage(fresh, batch_id, "fresh")
+        new_tails = self._stage(last_rows(series, chunk_days=DEFAULT_CHUNK_DAYS[t.period]), batch_id, "last_rows")
 
         # 4. Merge into the signal table, month partitions touched by the fresh rows only.
         sig_schema = signal_table_schema(with_id=True)
@@ -141,6 +169,10 @@ class SignalRefresh:
             self._refresh_latest(spark, signals_now, since, batch_id)
         if self.counts:
             self._refresh_counts(spark, signals_now, fresh, batch_id)
+        if self.fills:
+            self._refresh_fills(spark, signals_now, fresh, incoming, late if any_late else None, batch_id)
+        # Last, since an attempt that stops before needs the old state.
+        replace_table(tails.join(since, L.SYMBOL, "left_anti").unionByName(new_tails), t.tails, self._staged(batch_id, "tails"))
 
     def _refresh_latest(self, spark: SparkSession, signals_now: DataFrame, since: DataFrame, batch_id: int) -> None:
         t = self.tables
@@ -165,6 +197,38 @@ class SignalRefresh:
         replace_table(counts_new.select("trade_date", L.TRADE_SIGNAL, "bars"), t.counts,
                       self._staged(batch_id, "counts"))
 
+    def _refresh_fills(self, spark: SparkSession, signals_now: DataFrame, fresh: DataFrame, incoming: DataFrame,
+                       late: DataFrame | None, batch_id: int) -> None:
+        """Carry out signals at the next opening price, and correct earlier fills that a late bar changes.
+
+        Signals still waiting are the only earlier ones that bars in order can fill. A signal that
+        a correction took back stays in the table without a class, see signal_fills.
+        """
+        t = self.tables
+        keys, price = [L.SYMBOL, L.DATETIME], "open_price"
+        table = read_partitioned(spark, t.fills, FILLS_SCHEMA)
+        waiting = table.where(F.col("fill_at").isNull() & (F.col(L.TRADE_SIGNAL) != F.lit(L.NO_SIGNAL))).join(
+            incoming.select(L.SYMBOL).distinct(), L.SYMBOL, "left_semi")
+        prices = bar_series(incoming.drop(MONTH), [price])
+        rows = fresh.select(*keys, L.TRADE_SIGNAL).join(prices, keys)
+        if late is not None:
+            bars_now = read_partitioned(spark, t.bars, bar_schema()).drop(MONTH)
+            history = bar_series(bars_now.join(late, L.SYMBOL, "left_semi"), [price])
+            rows = rows.join(late, L.SYMBOL, "left_anti").unionByName(signals_now.select(*keys, L.TRADE_SIGNAL).join(history, keys))
+            waiting = waiting.join(late, L.SYMBOL, "left_anti")
+            before = table.join(late, L.SYMBOL, "left_semi").unionByName(waiting)
+        else:
+            before = waiting
+        rows = rows.unionByName(waiting.select(*keys, L.TRADE_SIGNAL, F.lit(None).cast("double").alias(price)))
+        columns = [f.name for f in FILLS_SCHEMA]
+        before = before.select(*columns)
+        now = signal_fills(rows, DEFAULT_CHUNK_DAYS[t.period]).select(*columns)
+        gone = before.join(now, keys, "left_anti").select(*keys, F.lit(L.NO_SIGNAL).alias(L.TRADE_SIGNAL), *[F.lit(None).cast(FILLS_SCHEMA[c].dataType).alias(c) for c in ("fill_at", "fill_price")])
+        changed = self._stage(now.unionByName(gone).exceptAll(before), batch_id, "changed_fills")
+        months = changed.select(bar_month().alias(MONTH)).distinct()
+        content = touched(table, months).drop(MONTH).join(changed, keys, "left_anti").unionByName(changed)
+        replace_partitions(content.withColumn(MONTH, bar_month()), t.fills, self._staged(batch_id, "fills"))
+
     def _stage(self, df: DataFrame, batch_id: int, what: str) -> DataFrame:
         return staged_once(df, self._staged(batch_id, what))
 
@@ -179,14 +243,14 @@ class SignalRefresh:
 
 
 def start_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str, *, period: str = "1m",
-                  signals: bool = True, latest: bool = True, counts: bool = True,
+                  signals: bool = True, latest: bool = True, counts: bool = True, fills: bool = False,
                   files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start consuming bar files from ``landing`` into the tables below ``root``.
 
     Landed files carry timestamp bar times (the schema of ``bars_1d`` and
     ``bars_1m``); feeds with text times are validated first (``bar_validation``).
 
-    ``signals``, ``latest`` and ``counts`` choose which tables beyond the
+    ``signals``, ``latest``, ``counts`` and ``fills`` choose which tables beyond the
     current bars are kept. ``available_now`` consumes what has landed (in batches of
     ``files_per_batch`` files, oldest first) and stops; otherwise the stream
     keeps running and picks up new files as they land.
@@ -196,7 +260,7 @@ def start_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str,
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    refresh = SignalRefresh(StreamTables(root, period), f"{checkpoint}/staged", signals, latest, counts)
+    refresh = SignalRefresh(StreamTables(root, period), f"{checkpoint}/staged", signals, latest, counts, fills)
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -216,3 +280,9 @@ def latest_signals(spark: SparkSession, root: str, period: str = "1m") -> DataFr
 
 def signal_counts(spark: SparkSession, root: str, period: str = "1m") -> DataFrame:
     return spark.read.parquet(StreamTables(root, period).counts).select("trade_date", L.TRADE_SIGNAL, "bars")
+
+
+def filled_signals(spark: SparkSession, root: str, period: str = "1m") -> DataFrame:
+    """Each current trade signal with the bar at whose opening price it was carried out, if there is one yet."""
+    table = read_partitioned(spark, StreamTables(root, period).fills, FILLS_SCHEMA).drop(MONTH)
+    return table.where(F.col(L.TRADE_SIGNAL) != F.lit(L.NO_SIGNAL))
