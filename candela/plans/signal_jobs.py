@@ -200,28 +200,24 @@ def late_bar_recompute(spark: SparkSession, data_dir: str, cutoff: str = "2026-1
     """Rows of the full daily run that are new or changed since the run as of ``cutoff``.
 
     Only symbols with rows ingested at or after the cut-off can change, and
-    only from their earliest changed bar on; both runs are computed for those
-    symbols alone (with their whole history feeding the windows) and compared
-    column by column. The changed rows are upserted into the table the old
-    run left, which then equals the full run's table.
+    only from their earliest changed bar on; these are computed anew (with their whole history
+    feeding the windows) and compared with what the table ``trade_signals_1d`` in ``warehouse`` holds from the run
+    before. The changed rows are upserted into that table, which then equals the full
+    run's. Where there is no such table yet, the run as of the cut-off is made up for first.
     """
     c = F.lit(cutoff).cast("timestamp_ntz")
     bars = read_bars(spark, data_dir, "1d")
+    table = SignalTable(spark, _default_warehouse(spark, warehouse), signal_table_name("bars_1d"))
+    if not table.exists():
+        table.upsert(stored_rows(analyze_bars(as_of(bars, cutoff), "1d")))
     touched = (
         bars.where((F.col(L.INGESTED_AT) >= c) & F.col(L.DATETIME).isNotNull())
         .groupBy(L.SYMBOL).agg(F.min(L.DATETIME).alias("_since"))
     )
-    scoped = bars.join(touched.select(L.SYMBOL), L.SYMBOL, "left_semi")
-    old = stored_rows(analyze_bars(as_of(scoped, cutoff), "1d"))
-    full = stored_rows(analyze_bars(scoped, "1d"))
+    full = stored_rows(analyze_bars(bars.join(touched.select(L.SYMBOL), L.SYMBOL, "left_semi"), "1d"))
     full_recent = (
         full.join(touched, L.SYMBOL).where(F.col(L.DATETIME) >= F.col("_since")).select(*L.STORED_COLUMNS))
-    changed = full_recent.exceptAll(old)
-    # Keep the previous run's table current: upsert only what changed.
-    root = _default_warehouse(spark, warehouse)
-    table = SignalTable(spark, root, signal_table_name("bars_1d"))
-    table.create_if_absent()
-    staged = table.stage(changed)
+    staged = table.stage(full_recent.exceptAll(table.read().select(*L.STORED_COLUMNS)))
     table.upsert_staged(staged)
     return staged
 

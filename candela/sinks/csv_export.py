@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.functions import labels as L
+from candela.sinks.storage import new_run_folder
 
 BOM = "\ufeff"  # UTF-8 byte-order mark, written before the first header name
 SYMBOL_DIR = "symbol_dir"
@@ -74,13 +75,16 @@ def export_csv_by_symbol(wide: DataFrame, path: str, num_partitions: int | None
     ``XXXX.B`` and ``XXXX-B`` stay apart; the symbol also stays a column
     inside every file. Rows are range-partitioned by (symbol, datetime): a
     long series is written by several tasks, each a contiguous time range,
-    and part files in name order follow time order.
+    and part files in name order follow time order. Finding the ranges and writing them
+    both read a stored copy of the rows, so the rows are computed once.
     """
     spark = wide.sparkSession
     schema = wide_schema(wide)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staging = new_run_folder(spark, "csv-rows")
+    wide.write.parquet(staging)
     ordered = (
-        wide.withColumn(SYMBOL_DIR, F.col(L.SYMBOL))
+        spark.read.schema(schema).parquet(staging).withColumn(SYMBOL_DIR, F.col(L.SYMBOL))
         .repartitionByRange(n, L.SYMBOL, L.DATETIME)
         .sortWithinPartitions(SYMBOL_DIR, L.DATETIME)  # the order a write partitioned by folder needs
     )

@@ -6,7 +6,7 @@ columns, so an upsert here is:
 
 1. stage the new rows (a written copy: the pipeline runs once and lineage is cut),
 2. check that their keys are unique and non-NULL,
-3. full-outer-join the current version with the staged rows on the key:
+3. join the current version with the staged rows on the key:
    matched rows take the new values and keep their ``id``; target-only rows
    stay as they are; new rows get fresh ids above every existing id,
 4. write the result as a new version folder. A version counts only once its
@@ -22,7 +22,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
@@ -83,13 +83,17 @@ def check_unique_keys(df: DataFrame, key: list[str] = KEY) -> None:
                          f"{dup_count} repeated keys")
 
 
-def assign_new_ids(rows: DataFrame, base_id: int, id_col: str = L.SIGNAL_ID) -> DataFrame:
-    """Give ``rows`` unique ids above ``base_id``.
+def number_rows(staged: DataFrame, base_id: int, id_col: str = L.SIGNAL_ID) -> DataFrame:
+    """Give rows that were read from stored files the ids above ``base_id``, one after the other.
 
-    Each partition numbers its own rows, so nothing is shuffled or ordered. The
-    ids hold once the result is written; until then a rerun may deal them anew.
+    A row's number is its place in its file after the rows of the files before it, so only
+    row counts per file are added up, and a rerun deals the same ids.
     """
-    return rows.withColumn(id_col, F.lit(base_id + 1).cast("long") + F.monotonically_increasing_id())
+    placed = staged.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = files.select("_file", (F.sum("_rows").over(Window.orderBy("_file")) - F.col("_rows")).alias("_before"))
+    return placed.join(before, "_file").withColumn(
+        id_col, (F.lit(base_id + 1) + F.col("_before") + F.col("_row")).cast("long")).drop("_file", "_row", "_before")
 
 
 def merge_signals(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,14 +103,12 @@ def merge_signals(target: DataFrame, source: DataFrame) -> tuple[DataFrame, Data
     updated (ids kept; a key present twice in the target updates both), and
     source rows without a target row, still without ids.
     """
-    t = target.select(L.SIGNAL_ID, *L.STORED_COLUMNS).withColumn("_t", F.lit(True))
-    s = source.select(*L.STORED_COLUMNS).withColumn("_s", F.lit(True))
-    j = t.alias("t").join(s.alias("s"), on=KEY, how="full_outer")
+    t = target.select(L.SIGNAL_ID, *L.STORED_COLUMNS).alias("t")
+    s = source.select(*L.STORED_COLUMNS).withColumn("_s", F.lit(True)).alias("s")
     matched = F.col("_s").isNotNull()
     values = [F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in L.REPLACED_COLUMNS]
-    merged = j.select(F.col(f"t.{L.SIGNAL_ID}").alias(L.SIGNAL_ID), *KEY, *values, "_t")
-    kept = merged.where(F.col("_t").isNotNull()).drop("_t")
-    inserted = merged.where(F.col("_t").isNull()).drop("_t", L.SIGNAL_ID)
+    kept = t.join(s, KEY, "left").select(L.SIGNAL_ID, *KEY, *values)
+    inserted = source.join(target.select(*KEY), KEY, "left_anti")
     return kept.select(L.SIGNAL_ID, *L.STORED_COLUMNS), inserted.select(*L.STORED_COLUMNS)
 
 
@@ -186,13 +188,11 @@ class SignalTable:
         target = self.read()
         if target.isEmpty():
             # First load: every row is new; no join against an empty target.
-            merged = assign_new_ids(staged.select(*L.STORED_COLUMNS), 0)
+            merged = number_rows(staged, 0).select(L.SIGNAL_ID, *L.STORED_COLUMNS)
         else:
             base = target.agg(F.max(L.SIGNAL_ID).alias("m")).first()["m"] or 0
             kept, inserted = merge_signals(target, staged)
-            new_rows = assign_new_ids(inserted, int(base))
-            merged = kept.unionByName(new_rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS))
-        merged = merged.select(L.SIGNAL_ID, *L.STORED_COLUMNS)
+            merged = kept.unionByName(number_rows(self.stage(inserted), int(base)).select(L.SIGNAL_ID, *L.STORED_COLUMNS))
         self._write_version(merged)
         return self.read()
 

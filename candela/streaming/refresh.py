@@ -47,7 +47,7 @@ from candela.sinks.partitioned import (
     staged_once,
     touched,
 )
-from candela.sinks.signal_table import assign_new_ids, merge_signals
+from candela.sinks.signal_table import merge_signals, number_rows
 from candela.sinks.storage import path_exists
 from candela.sources.bars import bar_schema, bar_series, current_deliveries, signal_table_schema
 
@@ -159,7 +159,7 @@ class SignalRefresh:
         base = table.agg(F.max(L.SIGNAL_ID).alias("m")).first()["m"] or 0
         fresh_months = fresh.select(bar_month().alias(MONTH)).distinct()
         kept, inserted = merge_signals(touched(table, fresh_months).drop(MONTH), fresh)
-        new_rows = assign_new_ids(inserted, int(base))
+        new_rows = number_rows(self._stage(inserted, batch_id, "inserted"), int(base))
         content = kept.unionByName(new_rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS)).withColumn(MONTH, bar_month())
         replace_partitions(content, t.signals, self._staged(batch_id, "signals"))
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
+from candela.plans.signal_jobs import late_bar_recompute
 from candela.plans.signal_run import analyze_bars, stored_rows
 from candela.sinks.csv_export import export_csv, export_csv_by_symbol
 from candela.sinks.signal_table import SignalTable, change_summary, signal_table_name
@@ -77,7 +78,7 @@ def test_real_run_twice_changes_nothing(spark, sf0001):
     table = SignalTable(spark, root, "trade_signals_1d")
     first = table.upsert(rows)
     ids = first.select("id").distinct().count()
-    assert ids == first.count() == rows.count()
+    assert ids == first.count() == rows.count() == first.agg(F.max("id")).first()[0]
     second = table.upsert(rows)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     summary = change_summary(second, rows).agg(*[F.sum(c).alias(c) for c in
@@ -115,3 +116,12 @@ def test_csv_keeps_fractions_of_a_second_and_outer_white_space(spark):
     assert sorted(map(tuple, export_csv_by_symbol(df, f"{out}/by_symbol").collect())) == sorted(rows)
     text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{out}/all/part-*.csv"))
     assert "2024-01-01 09:00:00.25," in text and "2024-01-01 09:00:00," in text
+
+
+def test_changed_rows_complete_the_table_of_the_run_before(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="candela-late-")
+    changed = late_bar_recompute(spark, sf0001, warehouse=root)
+    full = stored_rows(analyze_bars(read_bars(spark, sf0001, "1d"), "1d"))
+    now = SignalTable(spark, root, "trade_signals_1d").read().select(*L.STORED_COLUMNS)
+    assert 0 < changed.count() < full.count()
+    assert full.exceptAll(now).count() == 0 == now.exceptAll(full).count()
