@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
@@ -175,6 +175,43 @@ def signal_trades(signals: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]
     )
 
 
+def portfolio_equity(series: DataFrame, trades: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]) -> DataFrame:
+    """What the trades earned as one portfolio that spreads its capital evenly over all open trades anew at each bar time.
+
+    ``series`` has symbol, datetime and close_price; ``trades`` come from signal_trades. A trade is valued at the close, at its
+    exit price on its last row, and as before where there is no close above 0. An open trade is carried forward to the rows
+    after its entry, so trades and rows meet by equality. Only one row per bar time is left for the running product.
+    """
+    columns = ["entry_at", "entry_price", "exit_at", "exit_price"]
+    entries = trades.groupBy(L.SYMBOL, F.col("entry_at").alias(L.DATETIME)).agg(
+        F.array_sort(F.collect_list(F.struct("buy_signal_at", *columns))).alias("entered"))
+    rows = series.select(L.SYMBOL, L.DATETIME, "close_price").join(entries, [L.SYMBOL, L.DATETIME], "left").select(
+        L.SYMBOL, L.DATETIME, "close_price", "entered", F.try_element_at("entered", F.lit(-1)).alias("trade"),
+        F.when(F.col("close_price") > 0, F.struct(L.DATETIME, "close_price")).alias("priced")).checkpoint()
+    held = windowed_over_chunks(rows, lambda df, w: df.withColumns({
+        "held": F.lag(filled_name("trade")).over(w), "last_price": F.lag(filled_name("priced")).over(w),
+    }), chunk_days=chunk_days, halo=1, fill_cols=("trade", "priced"))
+
+    def gain(trade: Column, before: Column) -> Column:
+        value = F.when(trade["exit_at"] == F.col(L.DATETIME), trade["exit_price"]).when(F.col("close_price") > 0, F.col("close_price"))
+        return F.coalesce(value, before) / before - 1
+
+    trade, last = F.col("held"), F.col("last_price")
+    before = F.when(last[L.DATETIME] >= trade["entry_at"], last["close_price"]).otherwise(trade["entry_price"])
+    still_open = trade.isNotNull() & (trade["exit_at"].isNull() | (trade["exit_at"] >= F.col(L.DATETIME)))
+    gains = F.concat(
+        F.when(still_open, F.array(gain(trade, before))).otherwise(F.array().cast("array<double>")),
+        F.coalesce(F.transform("entered", lambda t: gain(t, t["entry_price"])), F.array().cast("array<double>")))
+    total = F.aggregate("_gains", F.lit(0.0), lambda a, b: a + b)
+    days = held.withColumn("_gains", gains).groupBy(L.DATETIME).agg(
+        F.sum(F.size("_gains")).cast("long").alias("open_trades"), F.sum(total).alias("_total"))
+    so_far = Window.orderBy(L.DATETIME).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("day_return", F.coalesce(F.try_divide("_total", "open_trades"), F.lit(0.0)))
+    days = days.withColumn("equity", F.product(1 + F.col("day_return")).over(so_far))
+    return days.select(L.DATETIME, "open_trades", "day_return", "equity",
+                       (1 - F.col("equity") / F.greatest(F.max("equity").over(so_far), F.lit(1.0))).alias("drawdown"))
+
+
 def confirmed_by_daily_trend(signals: DataFrame, daily: DataFrame,
                              chunk_days: int = DEFAULT_CHUNK_DAYS["1h"]) -> DataFrame:
     """Each trade signal with its symbol's last finished daily bar, and whether that bar's trend agrees.

@@ -49,6 +49,14 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.signal_trades(analyze_bars(bars, "1d", columns=["open_price", *L.RULE_INPUT_COLUMNS]))
 
 
+def portfolio_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, growth and drawdown of a portfolio that follows the daily signals, for each bar time."""
+    bars = read_bars(spark, data_dir, "1d")
+    rows = analyze_bars(bars, "1d", columns=["open_price", *L.RULE_INPUT_COLUMNS]).select(
+        L.SYMBOL, L.DATETIME, "open_price", "close_price", L.TRADE_SIGNAL).checkpoint()
+    return outcomes.portfolio_equity(rows, outcomes.signal_trades(rows))
+
+
 def daily_trend_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly trade signal against its symbol's last finished daily bar."""
     hourly, daily = (analyze_bars(read_bars(spark, data_dir, p), p) for p in ("1h", "1d"))

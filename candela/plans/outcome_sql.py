@@ -59,3 +59,16 @@ MINUTE_BAR_ROLLUP = "WITH m AS (" + _series("bars_1m") + ")\n" + "\nUNION ALL\n"
   arg_min(open_price, datetime) FILTER (open_price IS NOT NULL), max(high_price), min(low_price),
   arg_max(close_price, datetime) FILTER (close_price IS NOT NULL), sum(volume), count(*)::BIGINT
 FROM m GROUP BY symbol, start""" for period, unit in (("1h", "hour"), ("1d", "day")))
+
+# Each open trade on each of its rows, valued at the last price so far.
+PORTFOLIO_EQUITY = "WITH trades AS (" + SIGNAL_BACKTEST + "),\nrows AS (" + DAILY + """SELECT symbol, datetime, close_price FROM scored),
+v AS (SELECT t.symbol, t.buy_signal_at, r.datetime, t.entry_price,
+    CASE WHEN r.datetime = t.exit_at THEN t.exit_price WHEN r.close_price > 0 THEN r.close_price END AS price
+  FROM trades t JOIN rows r ON r.symbol = t.symbol AND r.datetime >= t.entry_at AND (t.exit_at IS NULL OR r.datetime <= t.exit_at)),
+f AS (SELECT *, coalesce(last_value(price IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), entry_price) AS value
+  FROM v WINDOW w AS (PARTITION BY symbol, buy_signal_at ORDER BY datetime)),
+g AS (SELECT datetime, value / coalesce(lag(value) OVER (PARTITION BY symbol, buy_signal_at ORDER BY datetime), entry_price) - 1 AS gain FROM f),
+d AS (SELECT r.datetime, count(gain)::BIGINT AS open_trades, coalesce(avg(gain), 0) AS day_return
+  FROM (SELECT DISTINCT datetime FROM rows) r LEFT JOIN g USING (datetime) GROUP BY r.datetime),
+e AS (SELECT *, product(1 + day_return) OVER (ORDER BY datetime) AS equity FROM d)
+SELECT *, 1 - equity / greatest(1, max(equity) OVER (ORDER BY datetime)) AS drawdown FROM e"""

@@ -154,13 +154,16 @@ def all_period_signal_run(spark: SparkSession, data_dir: str, warehouse: str | N
     return out.select("period", *L.STORED_COLUMNS)
 
 
-def requested_signals(spark: SparkSession, data_dir: str, requests: DataFrame, period: str) -> DataFrame:
+def requested_signals(spark: SparkSession, data_dir: str, requests: DataFrame, period: str,
+                      ingested_before: str | None = None) -> DataFrame:
     """Signal rows, with their market, of every symbol that a watchlist of ``period`` names.
 
     Each symbol is analysed once, over its full history, however many watchlists ask for it.
+    ``ingested_before`` leaves out bars that arrived at that time or later.
     """
     wanted = requests.where(F.col("period") == F.lit(period)).select(L.SYMBOL).distinct()
     bars = read_bars(spark, data_dir, period).join(wanted, L.SYMBOL, "left_semi")
+    bars = as_of(bars, ingested_before) if ingested_before else bars
     return analyze_bars(bars, period, columns=[L.MARKET] + L.RULE_INPUT_COLUMNS)
 
 
@@ -195,6 +198,26 @@ def watchlist_signal_run(spark: SparkSession, data_dir: str, warehouse: str | No
     return out
 
 
+def watchlist_alerts(spark: SparkSession, data_dir: str, since: str = "2026-12-01 00:00:00") -> DataFrame:
+    """For each watchlist, the bars whose trade signal appeared, changed or vanished through bars that arrived from ``since`` on.
+
+    Signals are compared once per symbol and bar; only the differences meet the watchlists.
+    """
+    requests = requested_symbols(read_table(spark, data_dir, "watchlists", WATCHLISTS_SCHEMA))
+    key, out = [L.SYMBOL, L.DATETIME], None
+    for period in L.PERIOD_TABLES:
+        new, old = (requested_signals(spark, data_dir, requests, period, before).select(
+            *key, L.MARKET, L.TRADE_SIGNAL, L.SIGNAL_STRENGTH) for before in (None, since))
+        before, now, strength = (F.coalesce(c, F.lit(L.NO_SIGNAL)) for c in (
+            f"old.{L.TRADE_SIGNAL}", f"new.{L.TRADE_SIGNAL}", f"new.{L.SIGNAL_STRENGTH}"))
+        changed = new.alias("new").join(old.alias("old"), key, "full_outer").where(before != now).select(
+            *key, F.coalesce(f"new.{L.MARKET}", f"old.{L.MARKET}").alias(L.MARKET),
+            before.alias("old_signal"), now.alias("new_signal"), strength.alias("new_strength"))
+        part = for_watchlists(requests, changed, period).select("watchlist_id", *key, "old_signal", "new_signal", "new_strength")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def late_bar_recompute(spark: SparkSession, data_dir: str, cutoff: str = "2026-12-01 00:00:00",
                        warehouse: str | None = None) -> DataFrame:
     """Rows of the full daily run that are new or changed since the run as of ``cutoff``.

@@ -51,6 +51,7 @@ CASES = {
     "watchlist_parse": (feed_jobs.watchlist_parse, reference_sql.WATCHLIST_PARSE),
     "label_forward_returns": (outcome_jobs.label_forward_returns, outcome_sql.LABEL_FORWARD_RETURNS),
     "signal_backtest": (outcome_jobs.signal_backtest, outcome_sql.SIGNAL_BACKTEST),
+    "portfolio_equity": (outcome_jobs.portfolio_equity, outcome_sql.PORTFOLIO_EQUITY),
     "daily_trend_confirmation": (outcome_jobs.daily_trend_confirmation, outcome_sql.DAILY_TREND_CONFIRMATION),
     "minute_bar_rollup": (outcome_jobs.minute_bar_rollup, outcome_sql.MINUTE_BAR_ROLLUP),
 }

@@ -8,8 +8,10 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from candela.plans import analysis_jobs, reference_sql, signal_jobs
+from candela.sinks.storage import new_run_folder
 from candela.sources.bars import WATCHLISTS_SCHEMA
 from tests.conftest import normalise
 
@@ -52,3 +54,18 @@ def test_report_counts_the_same_rows(spark, folder, expected):
         assert r.requested == 3 and r.bars == len(rows)
         assert r.signal_bars == sum(e[4] != "" for e in rows) == r.buy_bars + r.sell_bars
         assert (r.found > 0) == (len(rows) > 0)
+
+
+def test_alerts_are_the_differences_between_two_runs(spark, odd_dir):
+    since = dt.datetime(2025, 1, 1)
+    folder = new_run_folder(spark, "before")
+    for table in ("bars_1d", "bars_1h", "bars_1m", "watchlists"):
+        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        rows = rows if table == "watchlists" else rows.where(F.col("ingested_at") < F.lit(since).cast("timestamp_ntz"))
+        rows.write.parquet(f"{folder}/{table}.parquet")
+    old, new = ({(r.watchlist_id, r.symbol, r.datetime): (r.Trade_Signal, r.Signal_Strength) for r in signal_jobs.watchlist_signal_run(spark, d).collect()}
+                for d in (folder, odd_dir))
+    none = ("", "")
+    expected = {(*k, old.get(k, none)[0], *new.get(k, none)) for k in old.keys() | new.keys() if old.get(k, none)[0] != new.get(k, none)[0]}
+    found = [tuple(r) for r in signal_jobs.watchlist_alerts(spark, odd_dir, str(since)).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 0
