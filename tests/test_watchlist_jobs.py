@@ -56,16 +56,16 @@ def test_report_counts_the_same_rows(spark, folder, expected):
         assert (r.found > 0) == (len(rows) > 0)
 
 
-def test_alerts_are_the_differences_between_two_runs(spark, odd_dir):
+def test_alerts_are_the_differences_between_two_runs(spark, folder):
     since = dt.datetime(2025, 1, 1)
-    folder = new_run_folder(spark, "before")
+    earlier = new_run_folder(spark, "before")
     for table in ("bars_1d", "bars_1h", "bars_1m", "watchlists"):
-        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        rows = spark.read.parquet(f"{folder}/{table}.parquet")
         rows = rows if table == "watchlists" else rows.where(F.col("ingested_at") < F.lit(since).cast("timestamp_ntz"))
-        rows.write.parquet(f"{folder}/{table}.parquet")
+        rows.write.parquet(f"{earlier}/{table}.parquet")
     old, new = ({(r.watchlist_id, r.symbol, r.datetime): (r.Trade_Signal, r.Signal_Strength) for r in signal_jobs.watchlist_signal_run(spark, d).collect()}
-                for d in (folder, odd_dir))
+                for d in (earlier, folder))
     none = ("", "")
     expected = {(*k, old.get(k, none)[0], *new.get(k, none)) for k in old.keys() | new.keys() if old.get(k, none)[0] != new.get(k, none)[0]}
-    found = [tuple(r) for r in signal_jobs.watchlist_alerts(spark, odd_dir, str(since)).collect()]
+    found = [tuple(r) for r in signal_jobs.watchlist_alerts(spark, folder, str(since)).collect()]
     assert set(found) == expected and len(found) == len(expected) > 0
