@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from candela.llm.tables import run_starts
 from candela.llm.words import WordTable, hash_runs, mix, word_tables
@@ -100,9 +100,16 @@ def drop_recurring_lines(documents: DataFrame, **options: float) -> DataFrame:
 
     Other lines keep their text and order. A column n_chars is set to the new length.
     """
-    found = recurring_lines(documents, **options).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    joined = documents.join(found.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)
-    changed = {"text": text} | ({"n_chars": F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length(kept).cast("long"))} if "n_chars" in documents.columns else {})
-    return joined.withColumns(changed).select(*documents.columns)
+    found = recurring_lines(documents, **options).select(F.col("doc_id").alias("id"), F.col("lines").alias("dropped"))
+    rows = documents.select(F.col("doc_id").alias("id"), F.struct(*documents.columns).alias("row"))
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+
+    # The one-element array holds the split lines, so they are split once per text.
+    kept = F.transform(F.array(F.split("row.text", "\n")), without_dropped)[0]
+    joined = rows.join(found.hint("shuffle_hash"), "id", "left").withColumn("kept", F.when(F.col("dropped").isNotNull(), kept))
+    changed = {"text": F.coalesce("kept", "row.text"), "n_chars": F.when(F.col("kept").isNull(), F.col("row")["n_chars"]).otherwise(F.length("kept").cast("long"))
+               if "n_chars" in documents.columns else None}
+    return joined.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in documents.columns])
