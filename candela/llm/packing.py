@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window, functions as F
 
 from candela.llm.tables import stored
+from candela.llm.tokens import read_vocabulary, shared_encoder
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,19 +40,28 @@ def make_encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(word): int(rank) for word, rank in pairs}, special_tokens=SPECIAL_TOKENS)
 
 
-def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = 1024) -> DataFrame:
+def token_pieces(documents: DataFrame, ranks: bytes, vocabulary: bytes, capacity: int = 1024) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of each document's token ids and the end id.
 
     A document of more than ``capacity`` ids is cut into pieces of ``capacity`` ids, of which the first may be shorter. A
     null text counts as empty: its only id is the end id. The checksum is over little-endian unsigned 32-bit ids.
+    ``vocabulary`` is the same vocabulary with its merges, for texts that the fast encoder gives up on, such as
+    those with a million spaces in a row.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = make_encoder(ranks)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoder.encode(text, allowed_special="all")
+            except ValueError:
+                return np.frombuffer(shared_encoder(vocabulary).encode([text])[0], "<u4").tolist()
+
         for batch in batches:
             rows = []
             for at, text in enumerate(batch["text"]):
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(at, piece, low, high - low, zlib.crc32(ids[low:high].tobytes())) for piece, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False))]
             at, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
@@ -155,4 +165,4 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, parts: int | None = Non
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024) -> DataFrame:
     """Tokenise whole documents and pack them into few sequences: one row per piece, see token_pieces and pack_pieces."""
-    return pack_pieces(stored(token_pieces(documents, read_ranks(tokenizer_dir), capacity), "pieces"), capacity)
+    return pack_pieces(stored(token_pieces(documents, read_ranks(tokenizer_dir), read_vocabulary(tokenizer_dir), capacity), "pieces"), capacity)
