@@ -185,7 +185,7 @@ def test_benchmark_copies(spark):
     texts = [prose(1, 200), f"{prose(2, 50)} {items[0].upper()}. {prose(3, 50)}", " ".join(edited), None, "", items[3], prose(4, 5000) + " " + items[4]]
     benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, "a b"), (None, items[5])], "item_id long, text string")
     frame = documents(spark, texts)
-    got = contamination.benchmark_copies(frame, benchmark, block_rows=7).collect()
+    got = contamination.benchmark_copies(frame, benchmark, block_bytes=1500).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(1, 0), (2, 1), (5, 3), (6, 4)]
     left = contamination.drop_contaminated(frame, benchmark)
     assert left.columns == frame.columns
