@@ -37,6 +37,11 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(full).parquet(path)
 
 
+def dealt_by(rows: DataFrame, part: str) -> DataFrame:
+    """``rows`` dealt out so that few tasks write each value of ``part``; adaptive execution splits a large one over several."""
+    return rows.hint("rebalance", F.col(part))
+
+
 def touched(table: DataFrame, months: DataFrame) -> DataFrame:
     """Rows of ``table`` in the months listed in ``months``; only their folders are read."""
     names = [row[0] for row in months.select(MONTH).distinct().collect()]
@@ -57,7 +62,7 @@ def staged_once(content: DataFrame, staging: str) -> DataFrame:
 
 def replace_partitions(content: DataFrame, path: str, staging: str) -> None:
     """Replace the month partitions present in ``content`` with it; others stay."""
-    (staged_once(content, staging).repartition(MONTH).write.mode("overwrite")
+    (dealt_by(staged_once(content, staging), MONTH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
 

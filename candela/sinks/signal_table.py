@@ -6,13 +6,17 @@ columns, so an upsert here is:
 
 1. stage the new rows (a written copy: the pipeline runs once and lineage is cut),
 2. check that their keys are unique and non-NULL,
-3. join the current version with the staged rows on the key:
+3. join the years that the staged rows fall in with these rows on the key:
    matched rows take the new values and keep their ``id``; target-only rows
    stay as they are; new rows get fresh ids above every existing id,
-4. write the result as a new version folder. A version counts only once its
+4. write these years as a new version folder. A version counts only once its
    write has committed (``_SUCCESS``), so a failed merge leaves the previous
    version current, and readers always see a complete table.
 
+A version holds either the whole table or only the years that it changed. Each
+year is read from the newest version that has it. Of other years only the ids are
+read, and their files stay as they are.
+
 One writer per table is assumed.
 """
 
@@ -26,11 +30,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.functions import labels as L
+from candela.sinks.partitioned import dealt_by
 from candela.sinks.storage import list_children, path_exists
 from candela.sources.bars import signal_table_schema
 
 KEY = [L.SYMBOL, L.DATETIME]
-VERSION_PREFIX = "v="
+YEAR = "bar_year"
+VERSION = re.compile(r"v=(\d+)(-years)?")  # with the suffix: only the years that changed
 
 
 def signal_table_name(source_table: str | None) -> str:
@@ -124,47 +130,56 @@ class SignalTable:
     def path(self) -> str:
         return f"{self.root.rstrip('/')}/{self.name}"
 
+    def _version_folders(self) -> dict[int, str]:
+        """Name of each committed version's folder, oldest first."""
+        found = {int(m[1]): m[0] for m in map(VERSION.fullmatch, list_children(self.spark, self.path)) if m}
+        return {v: found[v] for v in sorted(found) if path_exists(self.spark, f"{self.path}/{found[v]}/_SUCCESS")}
+
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        out = []
-        for child in list_children(self.spark, self.path):
-            m = re.fullmatch(re.escape(VERSION_PREFIX) + r"(\d+)", child)
-            if m and path_exists(self.spark, f"{self.path}/{child}/_SUCCESS"):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def version_path(self, v: int) -> str:
-        return f"{self.path}/{VERSION_PREFIX}{v:06d}"
+        return list(self._version_folders())
+
+    def year_folders(self, version: int | None = None) -> dict[str, str]:
+        """Where each year of the current (or a given) version is stored."""
+        years: dict[str, str] = {}
+        for v, name in reversed(self._version_folders().items()):
+            if version is not None and v > version:
+                continue
+            for child in list_children(self.spark, f"{self.path}/{name}"):
+                if child.startswith(f"{YEAR}="):
+                    years.setdefault(child.removeprefix(f"{YEAR}="), f"{self.path}/{name}/{child}")
+            if not name.endswith("-years"):
+                break
+        return years
 
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        schema = signal_table_schema(with_id=True)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The current (or a given) version; an empty table if none was written yet."""
-        vs = self.versions()
-        schema = signal_table_schema(with_id=True)
-        if not vs:
-            return self.spark.createDataFrame([], schema)
-        v = version if version is not None else vs[-1]
-        return self.spark.read.schema(schema).parquet(self.version_path(v))
+        return self._read_folders(list(self.year_folders(version).values()))
 
     def create_if_absent(self) -> None:
         """Create the table as an empty first version unless it already exists."""
         if not self.exists():
-            self._write_version(self.spark.createDataFrame([], signal_table_schema(with_id=True)))
+            self.load(self.spark.createDataFrame([], signal_table_schema(with_id=True)))
 
     def load(self, rows: DataFrame) -> None:
-        """Write ``rows`` (id plus the 21 columns) as the next version, as they are."""
-        self._write_version(rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS))
-
-    def _write_version(self, df: DataFrame) -> int:
-        vs = self.versions()
-        nxt = (vs[-1] + 1) if vs else 1
-        # A folder left by a failed attempt has no _SUCCESS; start past it.
-        while path_exists(self.spark, self.version_path(nxt)):
-            nxt += 1
-        df.write.mode("errorifexists").parquet(self.version_path(nxt))
-        return nxt
+        """Write ``rows`` (id plus the 21 columns) as the next version, as they are, in place of the whole table.
+
+        Loading what ``read`` returns gathers a table of many small versions in one.
+        """
+        self._write_version(rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS), "")
+
+    def _write_version(self, df: DataFrame, suffix: str) -> None:
+        # A folder left by a failed attempt has no _SUCCESS; its number is passed over.
+        taken = [int(m[1]) for m in map(VERSION.fullmatch, list_children(self.spark, self.path)) if m]
+        path = f"{self.path}/v={max(taken, default=0) + 1:06d}{suffix}"
+        dealt_by(df.withColumn(YEAR, F.year(L.DATETIME)), YEAR).write.mode("errorifexists").partitionBy(YEAR).parquet(path)
 
     def stage(self, rows: DataFrame, conform: bool = True) -> DataFrame:
         """Write rows to be merged into a staging folder of the table and read them back.
@@ -179,21 +194,23 @@ class SignalTable:
     def upsert_staged(self, staged: DataFrame) -> DataFrame:
         """Merge staged rows (the 21 stored columns) into the table; returns the new version.
 
-        Re-applying the same rows writes a version equal to the previous one;
-        if anything fails before the new version commits, the previous one
+        Only the years of the staged rows are merged and written again. Re-applying the same rows writes
+        these years as they were; if anything fails before the new version commits, the previous one
         stays current.
         """
         self.create_if_absent()
         check_unique_keys(staged)
-        target = self.read()
-        if target.isEmpty():
-            # First load: every row is new; no join against an empty target.
-            merged = number_rows(staged, 0).select(L.SIGNAL_ID, *L.STORED_COLUMNS)
-        else:
-            base = target.agg(F.max(L.SIGNAL_ID).alias("m")).first()["m"] or 0
-            kept, inserted = merge_signals(target, staged)
+        stored = self.year_folders()
+        years = {row[0] for row in staged.select(F.year(L.DATETIME).cast("string")).distinct().collect()}
+        base = self.read().agg(F.max(L.SIGNAL_ID)).first()[0] or 0 if stored else 0
+        touched = [folder for year, folder in stored.items() if year in years]
+        if touched:
+            kept, inserted = merge_signals(self._read_folders(touched), staged)
             merged = kept.unionByName(number_rows(self.stage(inserted), int(base)).select(L.SIGNAL_ID, *L.STORED_COLUMNS))
-        self._write_version(merged)
+        else:  # every row is new
+            merged = number_rows(staged, int(base)).select(L.SIGNAL_ID, *L.STORED_COLUMNS)
+        if years:
+            self._write_version(merged, "-years")
         return self.read()
 
     def upsert(self, source: DataFrame) -> DataFrame:

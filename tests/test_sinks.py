@@ -63,6 +63,36 @@ def test_upsert_rejects_repeated_source_keys(spark):
     assert table.read().count() == 0
 
 
+def test_upsert_leaves_the_files_of_other_years_alone(spark):
+    table = SignalTable(spark, tempfile.mkdtemp(prefix="candela-table-"), "trade_signals_1d")
+    times = [dt.datetime(y, 1, 5) for y in (2021, 2022, 2023)]
+    undated = dict(stored_row("A", None, 9.0), id=9)
+    table.load(frame(spark, [undated, *[dict(stored_row("A", t, 1.0), id=i) for i, t in enumerate(times)]], with_id=True))
+    before = table.year_folders()
+    table.upsert(frame(spark, [stored_row("A", times[1], 5.0), stored_row("B", dt.datetime(2024, 4, 1), 6.0)]))
+    after = table.year_folders()
+    assert {y for y in after if after[y] != before.get(y)} == {"2022", "2024"}
+    want = {(9, None, 9.0), (0, times[0], 1.0), (1, times[1], 5.0), (2, times[2], 1.0), (10, dt.datetime(2024, 4, 1), 6.0)}
+    assert {(r["id"], r[L.DATETIME], r["close_price"]) for r in table.read().collect()} == want
+    assert table.read(1).count() == 4
+    table.load(table.read())
+    assert {(r["id"], r[L.DATETIME], r["close_price"]) for r in table.read().collect()} == want
+    assert len({folder.rpartition("/")[0] for folder in table.year_folders().values()}) == 1
+
+
+def test_a_large_year_is_written_by_several_tasks(spark):
+    table = SignalTable(spark, tempfile.mkdtemp(prefix="candela-table-"), "trade_signals_1m")
+    rows = spark.range(200_000).select(F.col("id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in signal_table_schema(False).fields if f.name not in ("symbol", "datetime")],
+                                       F.sha2(F.col("id").cast("string"), 256).alias("symbol"), F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("datetime"))
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        table.load(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    assert len(table.read().inputFiles()) > 1 and table.read().count() == 200_000
+
+
 def test_upsert_updates_every_copy_of_a_repeated_target_key(spark):
     root = tempfile.mkdtemp(prefix="candela-table-")
     t1 = dt.datetime(2024, 1, 1)
