@@ -244,7 +244,7 @@ class SignalRefresh:
 
 def start_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str, *, period: str = "1m",
                   signals: bool = True, latest: bool = True, counts: bool = True, fills: bool = False,
-                  files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                  files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
     """Start consuming bar files from ``landing`` into the tables below ``root``.
 
     Landed files carry timestamp bar times (the schema of ``bars_1d`` and
@@ -252,14 +252,13 @@ def start_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str,
 
     ``signals``, ``latest``, ``counts`` and ``fills`` choose which tables beyond the
     current bars are kept. ``available_now`` consumes what has landed (in batches of
-    ``files_per_batch`` files, oldest first) and stops; otherwise the stream
+    ``files_per_batch`` files, oldest first; ``None``: all at once) and stops; otherwise the stream
     keeps running and picks up new files as they land.
     """
-    stream = (
-        spark.readStream.schema(bar_schema())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(bar_schema())
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing)
     refresh = SignalRefresh(StreamTables(root, period), f"{checkpoint}/staged", signals, latest, counts, fills)
     writer = stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
