@@ -134,18 +134,15 @@ def windowed_over_chunks(
     return out.where(~F.col(HALO_FLAG)).drop(HALO_FLAG, *[f"_src_{c}" for c in fill_cols])
 
 
-def last_rows(series: DataFrame, n: int = HALO_ROWS, *, chunk_days: int, value: str = "close_price") -> DataFrame:
-    """Each symbol's last ``n`` rows, and the last row with a ``value`` if that is an earlier one.
+def last_rows(series: DataFrame, n: int = HALO_ROWS, *, key: Sequence[str] = (L.SYMBOL,), value: str = "close_price") -> DataFrame:
+    """Each key's last ``n`` rows, and the last row with a ``value`` if that is an earlier one.
 
-    These rows are all that windows over later bars can reach. Every slice is cut down first, so no symbol is ranked whole in one task.
+    These rows are all that windows over later bars can reach. Every input part is cut down to them first, so no key is ranked whole in one task.
     """
-    rows = series.withColumn(CHUNK, time_chunk(L.DATETIME, chunk_days))
-    for key in ([L.SYMBOL, CHUNK], [L.SYMBOL]):
-        recent = Window.partitionBy(*key).orderBy(F.desc(L.DATETIME))
-        later_values = F.count(value).over(recent.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        rows = rows.withColumn("_n", F.row_number().over(recent)).withColumn("_values", later_values).where(
-            (F.col("_n") <= n) | (F.col(value).isNotNull() & (F.col("_values") == 1))).drop("_n", "_values")
-    return rows.select(*[c for c in series.columns if c != CHUNK])
+    def newest(rows: DataFrame, count: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(L.DATETIME)))
+        return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+    return newest(series, n).unionByName(newest(series.where(F.col(value).isNotNull()), 1)).distinct()
 
 
 def chunk_sizes(df: DataFrame, key: Sequence[str] = (L.SYMBOL,)) -> DataFrame:

@@ -48,15 +48,17 @@ def touched(table: DataFrame, months: DataFrame) -> DataFrame:
     return table.where(F.col(MONTH).isin(names))
 
 
-def staged_once(content: DataFrame, staging: str) -> DataFrame:
+def staged_once(content: DataFrame, staging: str, *folders: str) -> DataFrame:
     """``content`` written to ``staging`` and read back; a copy that an earlier attempt completed is kept.
 
+    Rows that differ in the columns ``folders`` are kept in different files.
+
     An attempt that stops while it replaces a table leaves that table incomplete. The next one
     must not derive the content from it again, but finish with the copy made before.
     """
     spark = content.sparkSession
     if not path_exists(spark, f"{staging}/_SUCCESS"):
-        content.write.mode("overwrite").parquet(staging)
+        content.write.mode("overwrite").partitionBy(*folders).parquet(staging)
     return spark.read.schema(content.schema).parquet(staging)
 
 

@@ -189,11 +189,12 @@ def bar_series(bars: DataFrame, columns: list[str] | None = None,
     wanted = columns if columns is not None else L.RULE_INPUT_COLUMNS
     wanted = [*k, L.DATETIME] + [c for c in wanted if c not in (*k, L.DATETIME, CHUNK)]
     cur = current_deliveries(bars, wanted, key=tuple(k), slice_days=slice_days, num_partitions=num_partitions)
-    numeric = set(L.BAR_NUMERIC_COLUMNS)
-    tail = [CHUNK] if slice_days is not None else []
-    return cur.select(*[
-        nan_to_null(c).alias(c) if c in numeric else F.col(c) for c in wanted
-    ], *tail)
+    return rule_values(cur, [*wanted, CHUNK] if slice_days is not None else wanted)
+
+
+def rule_values(bars: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of current deliveries as the rules read them: NaN is NULL."""
+    return bars.select(*[nan_to_null(c).alias(c) if c in L.BAR_NUMERIC_COLUMNS else F.col(c) for c in columns])
 
 
 def time_range(bars: DataFrame, lo: str, hi: str) -> DataFrame:

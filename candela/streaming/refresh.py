@@ -8,9 +8,9 @@ Streaming reads them in micro-batches and hands each batch to
    time), the latest delivery wins however late it arrives), rewriting only
    the month partitions the batch touches;
 2. recomputes the signals of the touched symbols from their earliest changed
-   bar. A symbol whose bars arrive in order needs no history for that: its last
-   20 bars and its last known close are kept as state. Only where a bar is late or
-   corrected, the symbol's stored bars feed the windows;
+   bar. Of older months their windows need only the last 20 bars and the last known
+   close, which are kept as state for every symbol and month, so a late or corrected
+   bar costs no look at the whole history of its symbol;
 3. merges the recomputed rows into the month-partitioned signal table: rows
    keep their ids, new rows get ids above every existing id, later rows that
    a late or corrected bar changes are updated, never duplicated;
@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from candela.functions import labels as L
+from candela.functions.exprs import CHUNK
 from candela.operators import reports
 from candela.operators.outcomes import signal_fills
 from candela.operators.series import DEFAULT_CHUNK_DAYS, last_rows
@@ -47,9 +48,9 @@ from candela.sinks.partitioned import (
     staged_once,
     touched,
 )
-from candela.sinks.signal_table import merge_signals, number_rows
+from candela.sinks.signal_table import KEY, number_rows
 from candela.sinks.storage import path_exists
-from candela.sources.bars import bar_schema, bar_series, current_deliveries, signal_table_schema
+from candela.sources.bars import bar_schema, current_deliveries, rule_values, signal_table_schema
 
 LATEST_COLUMNS = [L.SYMBOL, L.DATETIME, "close_price", L.TRADE_SIGNAL, L.SIGNAL_STRENGTH,
                   L.BUY_SIGNALS, L.SELL_SIGNALS]
@@ -88,8 +89,8 @@ class StreamTables:
         return f"{self.root}/signal_fills_{self.period}"
 
     @property
-    def tails(self) -> str:
-        return f"{self.root}/last_bars_{self.period}"
+    def month_ends(self) -> str:
+        return f"{self.root}/month_ends_{self.period}"
 
 
 class SignalRefresh:
@@ -109,128 +110,107 @@ class SignalRefresh:
         self.fills = fills
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         t = self.tables
-        schema = bar_schema()
+        chunk_days = DEFAULT_CHUNK_DAYS[t.period]
 
         # 1. Current deliveries: merge the batch into the touched months.
-        incoming = current_deliveries(batch).withColumn(MONTH, bar_month())
-        months = incoming.select(MONTH).distinct()
-        existing = touched(read_partitioned(spark, t.bars, schema), months)
-        incoming_raw = batch.where(F.col(L.DATETIME).isNotNull())
-        merged = current_deliveries(existing.drop(MONTH).unionByName(incoming_raw)).withColumn(MONTH, bar_month())
-        replace_partitions(merged, t.bars, self._staged(batch_id, "bars"))
+        incoming = batch.where(F.col(L.DATETIME).isNotNull())
+        changes = self._stage(
+            incoming.groupBy(L.SYMBOL, bar_month().alias(MONTH)).agg(F.min(L.DATETIME).alias("_since")), batch_id, "changes")
+        existing = touched(read_partitioned(spark, t.bars, bar_schema()), changes)
+        merged = current_deliveries(existing.drop(MONTH).unionByName(incoming), slice_days=chunk_days)
+        replace_partitions(merged.drop(CHUNK).withColumn(MONTH, bar_month()), t.bars, self._staged(batch_id, "bars"))
         if not self.signals:
             return
 
         # 2. Touched symbols, their earliest changed bar, and whether it is later than all their bars so far.
-        empty = bar_series(spark.createDataFrame([], schema))
-        tails = self._read_small(spark, t.tails, empty.schema)
-        tails = empty if tails is None else tails
-        last = tails.groupBy(L.SYMBOL).agg(F.max(L.DATETIME).alias("_last"))
-        since = incoming.groupBy(L.SYMBOL).agg(F.min(L.DATETIME).alias("_since")).join(last, L.SYMBOL, "left")
+        bars = read_partitioned(spark, t.bars, bar_schema())
+        values = [L.SYMBOL, L.DATETIME, *L.RULE_INPUT_COLUMNS]
+        month_ends = read_partitioned(spark, t.month_ends, rule_values(bars, values).schema)
+        last = month_ends.groupBy(L.SYMBOL).agg(F.max(L.DATETIME).alias("_last"))
+        since = changes.groupBy(L.SYMBOL).agg(F.min("_since").alias("_since")).join(last, L.SYMBOL, "left")
         since = self._stage(since.select(L.SYMBOL, "_since", F.coalesce(F.col("_since") <= F.col("_last"), F.lit(False)).alias("_late")), batch_id, "since")
-        late, in_order = since.where("_late"), since.where("not _late")
-        any_late = bool(late.take(1))
-
-        # 3. Recompute those symbols from their last bars, or from all where one is late; keep rows from the earliest changed bar on.
-        series = tails.join(in_order, L.SYMBOL, "left_semi").unionByName(bar_series(incoming.drop(MONTH)).join(in_order, L.SYMBOL, "left_semi"))
-        if any_late:
-            bars_now = read_partitioned(spark, t.bars, schema).drop(MONTH)
-            series = series.unionByName(bar_series(bars_now.join(late, L.SYMBOL, "left_semi")))
-        frame = signal_frame(series, t.period)
-        fresh = (
-            frame.join(since, L.SYMBOL).where(F.col(L.DATETIME) >= F.col("_since"))
-            .select(*L.STORED_COLUMNS)
-        )
-        fresh = self._stage(fresh, batch_id, "fresh")
-        new_tails = self._stage(last_rows(series, chunk_days=DEFAULT_CHUNK_DAYS[t.period]), batch_id, "last_rows")
+
+        # 3. Recompute those symbols from the month of that bar on, after the ends of their earlier months; keep rows from that bar on.
+        first_month = bar_month("_since")
+        oldest = since.agg(F.min(first_month)).first()[0] or ""
+        recent = bars.where(F.col(MONTH) >= oldest).join(since, L.SYMBOL).where(F.col(MONTH) >= first_month)
+        before = month_ends.join(since, L.SYMBOL).where(F.col(MONTH) < first_month)
+        series = rule_values(recent, [*values, "open_price"]).unionByName(before.select(*values), allowMissingColumns=True)
+        table = read_partitioned(spark, t.signals, signal_table_schema(with_id=True))
+        known = self._stage(self._from_since(table.where(F.col(MONTH) >= oldest), since.where("_late")).select(L.SIGNAL_ID, *KEY), batch_id, "known")
+        fresh = self._from_since(signal_frame(series, t.period), since).join(known, KEY, "left").select(
+            L.SIGNAL_ID, *L.STORED_COLUMNS, "open_price", F.col(L.SIGNAL_ID).isNull().alias("_new"))
+        fresh = self._stage(fresh, batch_id, "fresh", "_new")
 
         # 4. Merge into the signal table, month partitions touched by the fresh rows only.
-        sig_schema = signal_table_schema(with_id=True)
-        table = read_partitioned(spark, t.signals, sig_schema)
+        columns = [L.SIGNAL_ID, *L.STORED_COLUMNS]
         base = table.agg(F.max(L.SIGNAL_ID).alias("m")).first()["m"] or 0
-        fresh_months = fresh.select(bar_month().alias(MONTH)).distinct()
-        kept, inserted = merge_signals(touched(table, fresh_months).drop(MONTH), fresh)
-        new_rows = number_rows(self._stage(inserted, batch_id, "inserted"), int(base))
-        content = kept.unionByName(new_rows.select(L.SIGNAL_ID, *L.STORED_COLUMNS)).withColumn(MONTH, bar_month())
-        replace_partitions(content, t.signals, self._staged(batch_id, "signals"))
-
-        # 5. Derived tables: latest row per touched symbol, counts per touched day.
-        signals_now = read_partitioned(spark, t.signals, sig_schema).drop(MONTH)
+        months = fresh.select(bar_month().alias(MONTH)).distinct()
+        kept = touched(table, months).join(since, L.SYMBOL, "left").where(F.col("_since").isNull() | (F.col(L.DATETIME) < F.col("_since")))
+        new_rows = number_rows(fresh.where("_new").drop(L.SIGNAL_ID), int(base))
+        content = kept.select(*columns).unionByName(fresh.where("not _new").select(*columns)).unionByName(new_rows.select(*columns))
+        replace_partitions(content.withColumn(MONTH, bar_month()), t.signals, self._staged(batch_id, "signals"))
+
+        # 5. Derived tables: latest row per touched symbol, counts per touched day, fills.
         if self.latest:
-            self._refresh_latest(spark, signals_now, since, batch_id)
+            self._refresh_latest(spark, fresh, since, batch_id)
         if self.counts:
-            self._refresh_counts(spark, signals_now, fresh, batch_id)
+            self._refresh_counts(spark, fresh, months, batch_id)
         if self.fills:
-            self._refresh_fills(spark, signals_now, fresh, incoming, late if any_late else None, batch_id)
+            self._refresh_fills(spark, fresh, since, batch_id)
         # Last, since an attempt that stops before needs the old state.
-        replace_table(tails.join(since, L.SYMBOL, "left_anti").unionByName(new_tails), t.tails, self._staged(batch_id, "tails"))
+        ends = last_rows(rule_values(touched(bars, changes), [*values, MONTH]), key=(L.SYMBOL, MONTH))
+        replace_partitions(ends, t.month_ends, self._staged(batch_id, "month_ends"))
 
-    def _refresh_latest(self, spark: SparkSession, signals_now: DataFrame, since: DataFrame, batch_id: int) -> None:
+    @staticmethod
+    def _from_since(rows: DataFrame, since: DataFrame) -> DataFrame:
+        """Rows of the symbols in ``since`` from their earliest changed bar on."""
+        return rows.join(since, L.SYMBOL).where(F.col(L.DATETIME) >= F.col("_since"))
+
+    def _refresh_latest(self, spark: SparkSession, fresh: DataFrame, since: DataFrame, batch_id: int) -> None:
         t = self.tables
-        latest_new = reports.latest_row_per_key(
-            signals_now.join(since.select(L.SYMBOL), L.SYMBOL, "left_semi"), LATEST_COLUMNS)
+        latest_new = reports.latest_row_per_key(fresh, LATEST_COLUMNS)  # fresh rows reach to the end of their series
         latest_old = self._read_small(spark, t.latest, latest_new.schema)
         if latest_old is not None:
             latest_new = latest_old.join(since.select(L.SYMBOL), L.SYMBOL, "left_anti").unionByName(latest_new)
         replace_table(latest_new.select(*LATEST_COLUMNS), t.latest, self._staged(batch_id, "latest"))
 
-    def _refresh_counts(self, spark: SparkSession, signals_now: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+    def _refresh_counts(self, spark: SparkSession, fresh: DataFrame, months: DataFrame, batch_id: int) -> None:
         t = self.tables
         days = fresh.select(F.to_date(L.DATETIME).alias("trade_date")).distinct()
-        day_rows = (
-            signals_now.withColumn("trade_date", F.to_date(L.DATETIME))
-            .join(days, "trade_date", "left_semi")
-        )
-        counts_new = reports.class_counts_per_day(day_rows)
+        signals_now = touched(read_partitioned(spark, t.signals, signal_table_schema(with_id=True)), months)
+        counts_new = reports.class_counts_per_day(signals_now).join(days, "trade_date", "left_semi")
         counts_old = self._read_small(spark, t.counts, counts_new.schema)
         if counts_old is not None:
             counts_new = counts_old.join(days, "trade_date", "left_anti").unionByName(counts_new)
         replace_table(counts_new.select("trade_date", L.TRADE_SIGNAL, "bars"), t.counts,
                       self._staged(batch_id, "counts"))
 
-    def _refresh_fills(self, spark: SparkSession, signals_now: DataFrame, fresh: DataFrame, incoming: DataFrame,
-                       late: DataFrame | None, batch_id: int) -> None:
+    def _refresh_fills(self, spark: SparkSession, fresh: DataFrame, since: DataFrame, batch_id: int) -> None:
         """Carry out signals at the next opening price, and correct earlier fills that a late bar changes.
 
-        Signals still waiting are the only earlier ones that bars in order can fill. A signal that
-        a correction took back stays in the table without a class, see signal_fills.
+        Of the signals before the earliest changed bar, only those not carried out before it can change. A signal that
+        a correction took back stays in the table without a class, see filled_signals.
         """
         t = self.tables
-        keys, price = [L.SYMBOL, L.DATETIME], "open_price"
-        table = read_partitioned(spark, t.fills, FILLS_SCHEMA)
-        waiting = table.where(F.col("fill_at").isNull() & (F.col(L.TRADE_SIGNAL) != F.lit(L.NO_SIGNAL))).join(
-            incoming.select(L.SYMBOL).distinct(), L.SYMBOL, "left_semi")
-        prices = bar_series(incoming.drop(MONTH), [price])
-        rows = fresh.select(*keys, L.TRADE_SIGNAL).join(prices, keys)
-        if late is not None:
-            bars_now = read_partitioned(spark, t.bars, bar_schema()).drop(MONTH)
-            history = bar_series(bars_now.join(late, L.SYMBOL, "left_semi"), [price])
-            rows = rows.join(late, L.SYMBOL, "left_anti").unionByName(signals_now.select(*keys, L.TRADE_SIGNAL).join(history, keys))
-            waiting = waiting.join(late, L.SYMBOL, "left_anti")
-            before = table.join(late, L.SYMBOL, "left_semi").unionByName(waiting)
-        else:
-            before = waiting
-        rows = rows.unionByName(waiting.select(*keys, L.TRADE_SIGNAL, F.lit(None).cast("double").alias(price)))
         columns = [f.name for f in FILLS_SCHEMA]
-        before = before.select(*columns)
-        now = signal_fills(rows, DEFAULT_CHUNK_DAYS[t.period]).select(*columns)
-        gone = before.join(now, keys, "left_anti").select(*keys, F.lit(L.NO_SIGNAL).alias(L.TRADE_SIGNAL), *[F.lit(None).cast(FILLS_SCHEMA[c].dataType).alias(c) for c in ("fill_at", "fill_price")])
-        changed = self._stage(now.unionByName(gone).exceptAll(before), batch_id, "changed_fills")
+        table = read_partitioned(spark, t.fills, FILLS_SCHEMA)
+        is_open = F.col("fill_at").isNull() | (F.col("fill_at") >= F.col("_since"))
+        before = table.where(F.col(L.TRADE_SIGNAL) != F.lit(L.NO_SIGNAL)).join(since, L.SYMBOL).where(is_open)
+        before = self._stage(before.select(*columns, (F.col(L.DATETIME) < F.col("_since")).alias("_earlier")), batch_id, "open_fills")
+        rows = fresh.select(*KEY, L.TRADE_SIGNAL, "open_price").unionByName(
+            before.where("_earlier").select(*KEY, L.TRADE_SIGNAL), allowMissingColumns=True)
+        now = self._stage(signal_fills(rows, DEFAULT_CHUNK_DAYS[t.period]).select(*columns), batch_id, "new_fills")
+        gone = before.join(now, KEY, "left_anti").select(*KEY, F.lit(L.NO_SIGNAL).alias(L.TRADE_SIGNAL), *[F.lit(None).cast(FILLS_SCHEMA[c].dataType).alias(c) for c in ("fill_at", "fill_price")])
+        changed = self._stage(now.unionByName(gone).exceptAll(before.select(*columns)), batch_id, "changed_fills")
         months = changed.select(bar_month().alias(MONTH)).distinct()
-        content = touched(table, months).drop(MONTH).join(changed, keys, "left_anti").unionByName(changed)
+        content = touched(table, months).drop(MONTH).join(changed, KEY, "left_anti").unionByName(changed)
         replace_partitions(content.withColumn(MONTH, bar_month()), t.fills, self._staged(batch_id, "fills"))
 
-    def _stage(self, df: DataFrame, batch_id: int, what: str) -> DataFrame:
-        return staged_once(df, self._staged(batch_id, what))
+    def _stage(self, df: DataFrame, batch_id: int, what: str, *folders: str) -> DataFrame:
+        return staged_once(df, self._staged(batch_id, what), *folders)
 
     def _staged(self, batch_id: int, what: str) -> str:
         return f"{self.staging}/{batch_id:09d}/{what}"
