@@ -134,11 +134,17 @@ def _at_next_open(orders: DataFrame, marked: DataFrame) -> DataFrame:
 def signal_fills(signals: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1m"]) -> DataFrame:
     """Each trade signal with the next bar that has an opening price above 0, where it would be carried out.
 
-    ``signals`` has symbol, datetime, open_price and the trade class of every bar.
+    ``signals`` has symbol, datetime, open_price and the trade class of every bar. The series is
+    walked backwards in time, so each tradable bar is carried to the signals before it.
     """
-    marked = _with_last_open(signals.select(L.SYMBOL, L.DATETIME, "open_price", L.TRADE_SIGNAL), (), chunk_days)
-    return _at_next_open(marked.where(F.col(L.TRADE_SIGNAL) != F.lit(L.NO_SIGNAL)), marked).select(
-        L.SYMBOL, L.DATETIME, L.TRADE_SIGNAL, F.col("at").alias("fill_at"), F.col("price").alias("fill_price"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    opened = F.when(F.col("open_price") > 0, F.struct(F.col(L.DATETIME).alias("at"), F.col("open_price").alias("price")))
+    rows = signals.select(L.SYMBOL, L.DATETIME, L.TRADE_SIGNAL, opened.alias("opened"), (epoch + (epoch - F.col(L.DATETIME))).alias("backwards"))
+    marked = windowed_over_chunks(
+        rows, lambda df, w: df.withColumn("fill", F.lag(filled_name("opened")).over(w)),
+        chunk_days=chunk_days, order="backwards", halo=1, fill_cols=("opened",))
+    return marked.where(F.col(L.TRADE_SIGNAL) != F.lit(L.NO_SIGNAL)).select(
+        L.SYMBOL, L.DATETIME, L.TRADE_SIGNAL, F.col("fill.at").alias("fill_at"), F.col("fill.price").alias("fill_price"))
 
 
 def signal_trades(signals: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]) -> DataFrame:

@@ -27,7 +27,7 @@ def made_up_bars(spark):
         *[v.alias(c) for c, v in values.items()], at.alias(L.INGESTED_AT))
 
 
-@pytest.mark.parametrize("kept", ["signals", "latest", "counts"])
+@pytest.mark.parametrize("kept", ["signals", "latest", "counts", "fills"])
 def test_late_bar_after_older_months_are_unreadable(spark, kept):
     root = new_run_folder(spark, "late").removeprefix("file:")
     bars = made_up_bars(spark)
