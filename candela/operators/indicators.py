@@ -90,21 +90,18 @@ def _run_slice(specs: list[tuple], start: int, key_cols: list[str]):
     return run
 
 
-def seeded_recurrences(rows: DataFrame, recs: Sequence[Recurrence], start: int,
+def seeded_recurrences(rows: DataFrame, seeds: DataFrame, recs: Sequence[Recurrence], start: int,
                        keep: Sequence[str] = (L.DATETIME,), chunk_days: int = DEFAULT_CHUNK_DAYS["1d"]) -> DataFrame:
     """Run ``recs`` along each symbol's rows (ordered by ``_pos``, 1-based).
 
-    ``rows`` carries ``symbol``, ``_pos``, each recurrence's source and seed
-    columns and ``keep``; the result has ``symbol``, ``keep`` and one column per
+    ``rows`` carries ``symbol``, ``_pos``, each recurrence's source and ``keep``. It is read
+    twice, so callers pass stored rows. ``seeds`` has the seed columns of each symbol; symbols
+    without a row there have no result. The result has ``symbol``, ``keep`` and one column per
     recurrence (NULL before position ``start``).
     """
     key_cols = [L.SYMBOL, *keep]
-    # The input feeds three passes; a reliable checkpoint computes it once and
-    # keeps chained recurrences (one feeding the next) from recomputing.
-    rows = rows.checkpoint(eager=True)
     src = rows.withColumn(CHUNK, time_chunk(L.DATETIME, chunk_days))
     value_cols = sorted({r.source for r in recs})
-    seed_cols = sorted({r.seed for r in recs})
 
     summary_schema = T.StructType(
         [T.StructField(L.SYMBOL, T.StringType()), T.StructField(CHUNK, T.LongType())]
@@ -114,7 +111,6 @@ def seeded_recurrences(rows: DataFrame, recs: Sequence[Recurrence], start: int,
         src.select(L.SYMBOL, CHUNK, "_pos", *value_cols)
         .groupBy(L.SYMBOL, CHUNK).applyInPandas(_slice_response(specs, start, L.SYMBOL, CHUNK), summary_schema)
     )
-    seeds = rows.select(L.SYMBOL, *seed_cols).distinct()
     entering_schema = T.StructType(
         [T.StructField(L.SYMBOL, T.StringType()), T.StructField(CHUNK, T.LongType())]
         + [T.StructField(f"_in_{r.out}", T.DoubleType()) for r in recs])
@@ -130,14 +126,21 @@ def seeded_recurrences(rows: DataFrame, recs: Sequence[Recurrence], start: int,
     )
 
 
-def _positioned_closes(series: DataFrame, chunk_days: int) -> DataFrame:
-    """Rows with a close, numbered 1, 2, ... along each symbol's series of closes."""
-    closes = (
-        series.where(F.col("close_price").isNotNull())
-        .select(L.SYMBOL, L.DATETIME, "close_price")
+def _positioned(series: DataFrame, value: str, chunk_days: int, first: int = 1) -> DataFrame:
+    """Rows with a ``value``, numbered from ``first`` along each symbol's series of values; stored, so that all later passes read them."""
+    rows = (
+        series.where(F.col(value).isNotNull())
+        .select(L.SYMBOL, L.DATETIME, value)
         .withColumn(CHUNK, time_chunk(L.DATETIME, chunk_days))
     )
-    return series_position(closes, name="_idx").withColumn("_pos", F.col("_idx") + 1).drop("_idx", CHUNK)
+    return series_position(rows, name="_idx").withColumn("_pos", F.col("_idx") + first).drop("_idx", CHUNK).checkpoint()
+
+
+def _smoothed_from_first(pos: DataFrame, value: str, spans: dict[str, int], chunk_days: int) -> DataFrame:
+    """Exponential averages of ``value``, named and sized by ``spans``, that start at each symbol's first value."""
+    seeds = pos.where(F.col("_pos") == 1).select(L.SYMBOL, F.col(value).alias("_seed"))
+    recs = [Recurrence(name, value, 2 / (n + 1), "_seed") for name, n in spans.items()]
+    return seeded_recurrences(pos, seeds, recs, start=1, chunk_days=chunk_days)
 
 
 def ema_from_close(series: DataFrame, spans: Sequence[int] = (12, 26),
@@ -146,10 +149,8 @@ def ema_from_close(series: DataFrame, spans: Sequence[int] = (12, 26),
 
     Rows without a close get NULL and do not advance the recursion.
     """
-    pos = _positioned_closes(series, chunk_days)
-    first = pos.where(F.col("_pos") == 1).select(L.SYMBOL, F.col("close_price").alias("_seed"))
-    recs = [Recurrence(f"ema{n}_calc", "close_price", 2 / (n + 1), "_seed") for n in spans]
-    out = seeded_recurrences(pos.join(first, L.SYMBOL), recs, start=1, chunk_days=chunk_days)
+    pos = _positioned(series, "close_price", chunk_days)
+    out = _smoothed_from_first(pos, "close_price", {f"ema{n}_calc": n for n in spans}, chunk_days)
     return series.select(L.SYMBOL, L.DATETIME).join(out, [L.SYMBOL, L.DATETIME], "left")
 
 
@@ -162,7 +163,11 @@ def wilder_rsi_from_close(series: DataFrame, n: int = 14,
     losses; then ``avg = ((n-1)*avg + current)/n``. RSI is 100 when only the
     average loss is 0 and 50 when both are.
     """
-    pos = _positioned_closes(series, chunk_days)
+    out = _wilder_rsi(_positioned(series, "close_price", chunk_days), n, chunk_days)
+    return series.select(L.SYMBOL, L.DATETIME).join(out, [L.SYMBOL, L.DATETIME], "left")
+
+
+def _wilder_rsi(pos: DataFrame, n: int, chunk_days: int) -> DataFrame:
     # The previous close along the series of closes, also across slices.
     prev = windowed_over_chunks(
         pos, lambda df, w: df.withColumn("_prev", F.lag("close_price").over(w)),
@@ -171,7 +176,7 @@ def wilder_rsi_from_close(series: DataFrame, n: int = 14,
         prev.withColumn("_d", F.col("close_price") - F.col("_prev"))
         .withColumn("_gain", F.greatest(F.col("_d"), F.lit(0.0)))
         .withColumn("_loss", F.greatest(-F.col("_d"), F.lit(0.0)))
-        .drop(CHUNK)
+        .drop(CHUNK).checkpoint()
     )
     # Seeds: means of the first n gains and losses, summed in series order.
     first = moves.where((F.col("_pos") >= 2) & (F.col("_pos") <= n + 1)).groupBy(L.SYMBOL).agg(
@@ -184,7 +189,7 @@ def wilder_rsi_from_close(series: DataFrame, n: int = 14,
     )
     recs = [Recurrence("_avg_gain", "_gain", 1 / n, "_seed_gain"),
             Recurrence("_avg_loss", "_loss", 1 / n, "_seed_loss")]
-    avgs = seeded_recurrences(moves.join(seeds, L.SYMBOL), recs, start=n + 1, chunk_days=chunk_days)
+    avgs = seeded_recurrences(moves, seeds, recs, start=n + 1, chunk_days=chunk_days)
     g, lo = F.col("_avg_gain"), F.col("_avg_loss")
     rsi = (
         F.when(g.isNull() | lo.isNull(), None)
@@ -192,8 +197,7 @@ def wilder_rsi_from_close(series: DataFrame, n: int = 14,
         .when(lo == 0, F.lit(100.0))
         .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo))
     )
-    out = avgs.select(L.SYMBOL, L.DATETIME, rsi.alias("rsi_calc"))
-    return series.select(L.SYMBOL, L.DATETIME).join(out, [L.SYMBOL, L.DATETIME], "left")
+    return avgs.select(L.SYMBOL, L.DATETIME, rsi.alias("rsi_calc"))
 
 
 def _full_window_avg(c, n: int, w):
@@ -237,9 +241,9 @@ def indicators_from_bars(series: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS
             "mom": close - F.lag(close, 10).over(w),
         })
 
+    series = series.select(L.SYMBOL, L.DATETIME, "high_price", "low_price", "close_price").checkpoint()
     base = windowed_over_chunks(
-        series.select(L.SYMBOL, L.DATETIME, "high_price", "low_price", "close_price", "volume"),
-        windows, chunk_days=chunk_days, halo=20, fill_cols=())
+        series, windows, chunk_days=chunk_days, halo=20, fill_cols=())
     mean_dev = F.aggregate("_tps", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_tp_ma"))) / 20
     base = base.withColumns({
         "bb_upper": F.col("ma20") + 2 * F.col("_sd20"),
@@ -247,34 +251,24 @@ def indicators_from_bars(series: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS
         "cci": F.when(F.size("_tps") == 20, F.try_divide(F.col("_tp") - F.col("_tp_ma"), F.lit(0.015) * mean_dev)),
     }).drop("_sd20", "_tp", "_tp_ma", "_tps", CHUNK)
 
-    emas = ema_from_close(series, (12, 26), chunk_days).select(
-        L.SYMBOL, L.DATETIME, F.col("ema12_calc").alias("ema12"), F.col("ema26_calc").alias("ema26"))
-    rsi = wilder_rsi_from_close(series, 14, chunk_days).select(L.SYMBOL, L.DATETIME, F.col("rsi_calc").alias("rsi_14"))
+    closes = _positioned(series, "close_price", chunk_days)
+    emas = _smoothed_from_first(closes, "close_price", {"ema12": 12, "ema26": 26}, chunk_days)
+    rsi = _wilder_rsi(closes, 14, chunk_days).withColumnRenamed("rsi_calc", "rsi_14")
     out = base.join(emas, [L.SYMBOL, L.DATETIME], "left").join(rsi, [L.SYMBOL, L.DATETIME], "left")
     out = out.withColumn("dif", F.col("ema12") - F.col("ema26")).checkpoint(eager=True)
 
     # MACD signal line: 9-bar EMA of dif along rows that have a dif.
-    difs = out.where(F.col("dif").isNotNull()).select(L.SYMBOL, L.DATETIME, "dif").withColumn(
-        CHUNK, time_chunk(L.DATETIME, chunk_days))
-    difs = series_position(difs, name="_idx").withColumn("_pos", F.col("_idx") + 1).drop("_idx", CHUNK)
-    dif_seed = difs.where(F.col("_pos") == 1).select(L.SYMBOL, F.col("dif").alias("_seed"))
-    macd = seeded_recurrences(difs.join(dif_seed, L.SYMBOL),
-                              [Recurrence("macd", "dif", 2 / 10, "_seed")],
-                              start=1, chunk_days=chunk_days)
+    macd = _smoothed_from_first(_positioned(out, "dif", chunk_days), "dif", {"macd": 9}, chunk_days)
 
     # Stochastic K and D: K = (2*K' + RSV)/3 and D = (2*D' + K)/3 from 50, along rows with an RSV.
-    rsvs = out.where(F.col("_rsv").isNotNull()).select(L.SYMBOL, L.DATETIME, "_rsv").withColumn(
-        CHUNK, time_chunk(L.DATETIME, chunk_days))
-    rsvs = series_position(rsvs, name="_idx").withColumn("_pos", F.col("_idx") + 2).drop("_idx", CHUNK)
-    rsvs = rsvs.withColumn("_fifty", F.lit(50.0))
-    k_rows = seeded_recurrences(rsvs, [Recurrence("k_value", "_rsv", 1 / 3, "_fifty")],
-                                start=1, keep=(L.DATETIME,), chunk_days=chunk_days)
     # Position 1 is a virtual seed row; with start=1 the seed is taken at the
     # (absent) position 1, so the first real row (position 2) already steps.
-    ks = rsvs.join(k_rows, [L.SYMBOL, L.DATETIME]).select(L.SYMBOL, L.DATETIME, "_pos", "k_value", "_fifty")
-    d_rows = seeded_recurrences(ks, [Recurrence("d_value", "k_value", 1 / 3, "_fifty")],
-                                start=1, keep=(L.DATETIME,), chunk_days=chunk_days)
-    kd = k_rows.join(d_rows, [L.SYMBOL, L.DATETIME])
+    rsvs = _positioned(out, "_rsv", chunk_days, first=2)
+    fifty = rsvs.select(L.SYMBOL, F.lit(50.0).alias("_fifty")).distinct()
+    ks = seeded_recurrences(rsvs, fifty, [Recurrence("k_value", "_rsv", 1 / 3, "_fifty")],
+                            start=1, keep=(L.DATETIME, "_pos"), chunk_days=chunk_days).checkpoint()
+    kd = seeded_recurrences(ks, fifty, [Recurrence("d_value", "k_value", 1 / 3, "_fifty")],
+                            start=1, keep=(L.DATETIME, "k_value"), chunk_days=chunk_days)
 
     out = (
         out.join(macd, [L.SYMBOL, L.DATETIME], "left")
