@@ -1,9 +1,10 @@
 """Tables partitioned by bar month, rewritten one touched partition at a time.
 
 Incremental jobs change a few months of a large table per batch. Each batch
-writes the full new content of the touched month partitions to a staging
-folder, then replaces exactly those partitions (dynamic partition overwrite);
-untouched months are never read or written. A batch that is replayed after a
+copies the rows it keeps of the touched month partitions to a staging folder,
+then replaces exactly those partitions (dynamic partition overwrite) with these
+and its new rows; untouched months are never read or written. New rows are thus
+written once, and only old ones twice. A batch that is replayed after a
 failure goes on with the staged copies its first attempt completed, so months
 that were being replaced at that moment are written whole again.
 """
@@ -42,10 +43,14 @@ def dealt_by(rows: DataFrame, part: str) -> DataFrame:
     return rows.hint("rebalance", F.col(part))
 
 
-def touched(table: DataFrame, months: DataFrame) -> DataFrame:
-    """Rows of ``table`` in the months listed in ``months``; only their folders are read."""
-    names = [row[0] for row in months.select(MONTH).distinct().collect()]
-    return table.where(F.col(MONTH).isin(names))
+def month_names(rows: DataFrame) -> list[str]:
+    """The months that occur in the column ``bar_month`` of ``rows``."""
+    return [row[0] for row in rows.select(MONTH).distinct().collect()]
+
+
+def touched(table: DataFrame, months: list[str]) -> DataFrame:
+    """Rows of ``table`` in ``months``; only their folders are read."""
+    return table.where(F.col(MONTH).isin(months))
 
 
 def staged_once(content: DataFrame, staging: str, *folders: str) -> DataFrame:
@@ -63,8 +68,14 @@ def staged_once(content: DataFrame, staging: str, *folders: str) -> DataFrame:
 
 
 def replace_partitions(content: DataFrame, path: str, staging: str) -> None:
-    """Replace the month partitions present in ``content`` with it; others stay."""
-    (dealt_by(staged_once(content, staging), MONTH).write.mode("overwrite")
+    """Replace the month partitions present in ``content`` with it; others stay.
+
+    An attempt that stops here is replayed, so ``content`` may depend on the table only through copies that
+    ``staged_once`` made before. If a whole copy of the content itself is in ``staging``, that one is used.
+    """
+    if path_exists(content.sparkSession, f"{staging}/_SUCCESS"):
+        content = staged_once(content, staging)
+    (dealt_by(content, MONTH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
 

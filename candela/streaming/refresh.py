@@ -42,6 +42,7 @@ from candela.plans.signal_run import signal_frame
 from candela.sinks.partitioned import (
     MONTH,
     bar_month,
+    month_names,
     read_partitioned,
     replace_partitions,
     replace_table,
@@ -118,8 +119,9 @@ class SignalRefresh:
         incoming = batch.where(F.col(L.DATETIME).isNotNull())
         changes = self._stage(
             incoming.groupBy(L.SYMBOL, bar_month().alias(MONTH)).agg(F.min(L.DATETIME).alias("_since")), batch_id, "changes")
-        existing = touched(read_partitioned(spark, t.bars, bar_schema()), changes)
-        merged = current_deliveries(existing.drop(MONTH).unionByName(incoming), slice_days=chunk_days)
+        changed_months = month_names(changes)
+        existing = self._stage(touched(read_partitioned(spark, t.bars, bar_schema()), changed_months).drop(MONTH), batch_id, "old_bars")
+        merged = current_deliveries(existing.unionByName(incoming), slice_days=chunk_days)
         replace_partitions(merged.drop(CHUNK).withColumn(MONTH, bar_month()), t.bars, self._staged(batch_id, "bars"))
         if not self.signals:
             return
@@ -146,11 +148,12 @@ class SignalRefresh:
 
         # 4. Merge into the signal table, month partitions touched by the fresh rows only.
         columns = [L.SIGNAL_ID, *L.STORED_COLUMNS]
-        base = table.agg(F.max(L.SIGNAL_ID).alias("m")).first()["m"] or 0
-        months = fresh.select(bar_month().alias(MONTH)).distinct()
+        base = self._stage(table.agg(F.max(L.SIGNAL_ID).alias("m")), batch_id, "last_id").first()["m"] or 0
+        months = month_names(fresh.select(bar_month().alias(MONTH)))
         kept = touched(table, months).join(since, L.SYMBOL, "left").where(F.col("_since").isNull() | (F.col(L.DATETIME) < F.col("_since")))
+        kept = self._stage(kept.select(*columns), batch_id, "old_signals")
         new_rows = number_rows(fresh.where("_new").drop(L.SIGNAL_ID), int(base))
-        content = kept.select(*columns).unionByName(fresh.where("not _new").select(*columns)).unionByName(new_rows.select(*columns))
+        content = kept.unionByName(fresh.where("not _new").select(*columns)).unionByName(new_rows.select(*columns))
         replace_partitions(content.withColumn(MONTH, bar_month()), t.signals, self._staged(batch_id, "signals"))
 
         # 5. Derived tables: latest row per touched symbol, counts per touched day, fills.
@@ -161,7 +164,7 @@ class SignalRefresh:
         if self.fills:
             self._refresh_fills(spark, fresh, since, batch_id)
         # Last, since an attempt that stops before needs the old state.
-        ends = last_rows(rule_values(touched(bars, changes), [*values, MONTH]), key=(L.SYMBOL, MONTH))
+        ends = last_rows(rule_values(touched(bars, changed_months), [*values, MONTH]), key=(L.SYMBOL, MONTH))
         replace_partitions(ends, t.month_ends, self._staged(batch_id, "month_ends"))
 
     @staticmethod
@@ -177,7 +180,7 @@ class SignalRefresh:
             latest_new = latest_old.join(since.select(L.SYMBOL), L.SYMBOL, "left_anti").unionByName(latest_new)
         replace_table(latest_new.select(*LATEST_COLUMNS), t.latest, self._staged(batch_id, "latest"))
 
-    def _refresh_counts(self, spark: SparkSession, fresh: DataFrame, months: DataFrame, batch_id: int) -> None:
+    def _refresh_counts(self, spark: SparkSession, fresh: DataFrame, months: list[str], batch_id: int) -> None:
         t = self.tables
         days = fresh.select(F.to_date(L.DATETIME).alias("trade_date")).distinct()
         signals_now = touched(read_partitioned(spark, t.signals, signal_table_schema(with_id=True)), months)
@@ -205,8 +208,9 @@ class SignalRefresh:
         now = self._stage(signal_fills(rows, DEFAULT_CHUNK_DAYS[t.period]).select(*columns), batch_id, "new_fills")
         gone = before.join(now, KEY, "left_anti").select(*KEY, F.lit(L.NO_SIGNAL).alias(L.TRADE_SIGNAL), *[F.lit(None).cast(FILLS_SCHEMA[c].dataType).alias(c) for c in ("fill_at", "fill_price")])
         changed = self._stage(now.unionByName(gone).exceptAll(before.select(*columns)), batch_id, "changed_fills")
-        months = changed.select(bar_month().alias(MONTH)).distinct()
-        content = touched(table, months).drop(MONTH).join(changed, KEY, "left_anti").unionByName(changed)
+        months = month_names(changed.select(bar_month().alias(MONTH)))
+        kept = self._stage(touched(table, months).drop(MONTH).join(changed, KEY, "left_anti"), batch_id, "old_fills")
+        content = kept.unionByName(changed)
         replace_partitions(content.withColumn(MONTH, bar_month()), t.fills, self._staged(batch_id, "fills"))
 
     def _stage(self, df: DataFrame, batch_id: int, what: str, *folders: str) -> DataFrame:

@@ -49,3 +49,19 @@ def test_late_bar_after_older_months_are_unreadable(spark, kept):
     }[kept]()
     assert expected.count() > 0
     assert normalise(got.select(*expected.columns).collect()) == normalise(expected.collect())
+
+
+def test_new_rows_are_written_once_and_old_ones_keep_their_ids(spark):
+    root = new_run_folder(spark, "once").removeprefix("file:")
+    bars = made_up_bars(spark)
+    late = F.col("id").isin(1700, 1999)
+    handler = refresh.SignalRefresh(refresh.StreamTables(root), f"{root}/staged", latest=False, counts=False)
+    handler(bars.where(~late).drop("id"), 0)
+    for table in ("bars", "signals"):
+        copies = [str(folder) for folder in Path(root).glob(f"staged/000000000/*{table}")]
+        assert spark.read.parquet(*copies).count() == 0
+    ids = refresh.signal_table(spark, root).select(L.SIGNAL_ID, L.SYMBOL, L.DATETIME).collect()
+    handler(bars.where(late).drop("id"), 1)
+    now = refresh.signal_table(spark, root).select(L.SIGNAL_ID, L.SYMBOL, L.DATETIME).collect()
+    assert set(ids) < set(now)
+    assert len({row[L.SIGNAL_ID] for row in now}) == len(now) == len(ids) + 2
