@@ -132,7 +132,7 @@ class SignalRefresh:
         month_ends = read_partitioned(spark, t.month_ends, rule_values(bars, values).schema)
         last = month_ends.groupBy(L.SYMBOL).agg(F.max(L.DATETIME).alias("_last"))
         since = changes.groupBy(L.SYMBOL).agg(F.min("_since").alias("_since")).join(last, L.SYMBOL, "left")
-        since = self._stage(since.select(L.SYMBOL, "_since", F.coalesce(F.col("_since") <= F.col("_last"), F.lit(False)).alias("_late")), batch_id, "since")
+        since = self._stage(since.select(L.SYMBOL, "_since", "_last", F.coalesce(F.col("_since") <= F.col("_last"), F.lit(False)).alias("_late")), batch_id, "since")
 
         # 3. Recompute those symbols from the month of that bar on, after the ends of their earlier months; keep rows from that bar on.
         first_month = bar_month("_since")
@@ -141,10 +141,10 @@ class SignalRefresh:
         before = month_ends.join(since, L.SYMBOL).where(F.col(MONTH) < first_month)
         series = rule_values(recent, [*values, "open_price"]).unionByName(before.select(*values), allowMissingColumns=True)
         table = read_partitioned(spark, t.signals, signal_table_schema(with_id=True))
-        known = self._stage(self._from_since(table.where(F.col(MONTH) >= oldest), since.where("_late")).select(L.SIGNAL_ID, *KEY), batch_id, "known")
-        fresh = self._from_since(signal_frame(series, t.period), since).join(known, KEY, "left").select(
-            L.SIGNAL_ID, *L.STORED_COLUMNS, "open_price", F.col(L.SIGNAL_ID).isNull().alias("_new"))
-        fresh = self._stage(fresh, batch_id, "fresh", "_new")
+        known = self._stage(self._from_since(table.where(F.col(MONTH) >= oldest), since.where("_late")).select(F.col(L.SIGNAL_ID).alias("_known_id"), *KEY), batch_id, "known")
+        after_all = F.coalesce(F.col(L.DATETIME) > F.col("_last"), F.lit(True))
+        fresh = self._from_since(signal_frame(series, t.period), since).select(*L.STORED_COLUMNS, "open_price", after_all.alias("_appended"))
+        fresh = self._stage(fresh, batch_id, "fresh")
 
         # 4. Merge into the signal table, month partitions touched by the fresh rows only.
         columns = [L.SIGNAL_ID, *L.STORED_COLUMNS]
@@ -152,8 +152,10 @@ class SignalRefresh:
         months = month_names(fresh.select(bar_month().alias(MONTH)))
         kept = touched(table, months).join(since, L.SYMBOL, "left").where(F.col("_since").isNull() | (F.col(L.DATETIME) < F.col("_since")))
         kept = self._stage(kept.select(*columns), batch_id, "old_signals")
-        new_rows = number_rows(fresh.where("_new").drop(L.SIGNAL_ID), int(base))
-        content = kept.unionByName(fresh.where("not _new").select(*columns)).unionByName(new_rows.select(*columns))
+        # Every fresh row gets a new id; rows known before keep theirs. Only those up to their symbol's last bar so far can be known.
+        numbered = number_rows(fresh, int(base))
+        again = numbered.where("not _appended").join(known, KEY, "left").withColumn(L.SIGNAL_ID, F.coalesce("_known_id", L.SIGNAL_ID))
+        content = kept.unionByName(numbered.where("_appended").select(*columns)).unionByName(again.select(*columns))
         replace_partitions(content.withColumn(MONTH, bar_month()), t.signals, self._staged(batch_id, "signals"))
 
         # 5. Derived tables: latest row per touched symbol, counts per touched day, fills.
@@ -213,8 +215,8 @@ class SignalRefresh:
         content = kept.unionByName(changed)
         replace_partitions(content.withColumn(MONTH, bar_month()), t.fills, self._staged(batch_id, "fills"))
 
-    def _stage(self, df: DataFrame, batch_id: int, what: str, *folders: str) -> DataFrame:
-        return staged_once(df, self._staged(batch_id, what), *folders)
+    def _stage(self, df: DataFrame, batch_id: int, what: str) -> DataFrame:
+        return staged_once(df, self._staged(batch_id, what))
 
     def _staged(self, batch_id: int, what: str) -> str:
         return f"{self.staging}/{batch_id:09d}/{what}"
